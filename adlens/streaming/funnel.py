@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.funnel import MEASURE_INPUTS, funnel
 from adlens.session import scratch_path, table_path
+from adlens.streaming.source import read_parquet_stream
 
 KEYS = ["provincename", "cityname"]
 
@@ -28,11 +29,8 @@ def start_location_report(
     available_now: bool = True,
 ):
     """Start the streaming report over Parquet files arriving at ``log_path``."""
-    schema = spark.read.parquet(log_path).schema
     rows = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(log_path)
+        read_parquet_stream(spark, log_path, files_per_batch)
         .select(*KEYS, *MEASURE_INPUTS)
     )
     report = funnel(rows, KEYS)

@@ -15,6 +15,7 @@ from adlens.plans.common import app_dict, stopwords
 from adlens.plans.geo import refreshed_area_cache
 from adlens.plans.tagging import TAG_INPUTS
 from adlens.session import scratch_path, table_path
+from adlens.streaming.source import read_parquet_stream
 
 
 def start_tagging(
@@ -28,11 +29,8 @@ def start_tagging(
     available_now: bool = True,
 ):
     """Start appending (sessionid, tag, weight) rows for log files arriving at ``log_path``."""
-    schema = spark.read.parquet(log_path).schema
     rows = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(log_path)
+        read_parquet_stream(spark, log_path, files_per_batch)
         .select("sessionid", *TAG_INPUTS)
     )
     tagged = T.apply_taggers(rows, taggers, stopwords=stop)
