@@ -16,11 +16,9 @@ _DECIMAL_TEXT = (
 
 
 def finite_or_zero(x: Column) -> Column:
-    """Null, NaN and infinite doubles become 0.0."""
-    return (
-        F.when(x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(0.0))
-        .otherwise(x)
-    )
+    """Null, NaN and infinite doubles become 0.0 (NaN fails every comparison)."""
+    y = F.coalesce(x, F.lit(0.0))
+    return F.when(F.abs(y) < F.lit(float("inf")), y).otherwise(F.lit(0.0))
 
 
 def parse_int(c: Column) -> Column:
@@ -35,6 +33,16 @@ def parse_double(c: Column) -> Column:
     return finite_or_zero(c.try_cast("double"))
 
 
+def decimal_text(c: Column) -> Column:
+    """The number inside plain decimal text, or '' when the text is not one."""
+    return F.regexp_extract(c, _DECIMAL_TEXT, 1)
+
+
+def decimal_value(text: Column) -> Column:
+    """A finite double from ``decimal_text`` output; '' and out-of-range values are 0.0."""
+    return finite_or_zero(F.when(text != F.lit(""), text.try_cast("double")))
+
+
 def parse_decimal(c: Column) -> Column:
     """Plain decimal text (sign, fraction, exponent, white space around) to a
     finite double; anything else, NaN or infinity is 0.0."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.operators.joins import bounded_broadcast
 
 # Placeholder app names ("other", "unknown") that are replaced by the dictionary name.
 PLACEHOLDER_NAMES = ["其他", "未知"]
@@ -17,9 +16,7 @@ def with_resolved_app_name(log: DataFrame, app_dict: DataFrame, out: str = "reso
 
     The dictionary has one row per ``appid``, so log rows never multiply.
     """
-    d, _ = bounded_broadcast(
-        app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
-    )
+    d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     placeholder = F.coalesce(F.col("appname").isin(PLACEHOLDER_NAMES), F.lit(False))
     joined = log.join(d, (F.col("appid") == F.col("_dict_appid")) & placeholder, "left")
     resolved: Column = F.when(placeholder, F.col("_dict_name")).otherwise(F.col("appname"))

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import with_geohash
-from adlens.functions.numbers import parse_decimal
-from adlens.operators.joins import bounded_broadcast
+from adlens.functions.numbers import decimal_text, decimal_value
 from adlens.sources.geo import business_areas
 
 # The service bounding box in degrees (inclusive).
@@ -27,9 +26,18 @@ def in_box(lon: Column, lat: Column) -> Column:
 
 
 def with_point(log: DataFrame) -> DataFrame:
-    """Add ``lon_deg``/``lat_deg`` parsed from the text columns (bad text is 0)."""
-    return log.withColumn("lon_deg", parse_decimal(F.col("long"))).withColumn(
-        "lat_deg", parse_decimal(F.col("lat"))
+    """Add ``lon_deg``/``lat_deg`` parsed from the text columns (bad text is 0).
+
+    The number text is extracted in one projection and converted in the next,
+    so each pattern match runs once per value.
+    """
+    staged = log.withColumn("_lon_text", decimal_text(F.col("long"))).withColumn(
+        "_lat_text", decimal_text(F.col("lat"))
+    )
+    return (
+        staged.withColumn("lon_deg", decimal_value(F.col("_lon_text")))
+        .withColumn("lat_deg", decimal_value(F.col("_lat_text")))
+        .drop("_lon_text", "_lat_text")
     )
 
 
@@ -55,9 +63,7 @@ def geohash_cells(log: DataFrame) -> DataFrame:
 
 
 def _cache_side(area_cache: DataFrame, out: str) -> DataFrame:
-    side = area_cache.select(F.col("geohash").alias("_cache_cell"), F.col("areas").alias(out))
-    hinted, _ = bounded_broadcast(side)
-    return hinted
+    return area_cache.select(F.col("geohash").alias("_cache_cell"), F.col("areas").alias(out))
 
 
 def join_areas(log: DataFrame, area_cache: DataFrame, out: str = "areas") -> DataFrame:
@@ -93,7 +99,6 @@ def cells_to_resolve(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     answered = area_cache.where(F.col("areas").isNotNull()).select(
         F.col("geohash").alias("_cache_cell")
     )
-    answered, _ = bounded_broadcast(answered)
     missing = per_cell.join(answered, F.col("geohash") == F.col("_cache_cell"), "left_anti")
     return missing.select(
         "geohash",

@@ -17,6 +17,7 @@ order).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,15 @@ class ComponentsDidNotConverge(RuntimeError):
 
 def _normalize(edges: DataFrame, src: str, dst: str) -> DataFrame:
     s, d = F.col(src), F.col(dst)
-    return (
-        edges.where(s.isNotNull() & d.isNotNull() & (s != d))
-        .select(F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"))
-        .distinct()
+    pairs = edges.where(s.isNotNull() & d.isNotNull() & (s != d)).select(
+        F.greatest(s, d).alias("hi"), F.least(s, d).alias("lo"), F.lit(True).alias("changed")
     )
+    return _dedupe(pairs)
+
+
+def _dedupe(e: DataFrame) -> DataFrame:
+    # Partitioned by ``hi``: the next round groups and joins on ``hi`` without a new shuffle.
+    return e.repartition("hi").groupBy("hi", "lo").agg(F.max("changed").alias("changed"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -43,33 +48,41 @@ def _large_star(e: DataFrame) -> DataFrame:
     # u's closed neighbourhood. Edges (v, u) with v > u are exactly those where
     # u is the ``lo`` side, and m(u) is the smallest ``lo`` among u's own edges.
     mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    out = e.join(mins, F.col("lo") == F.col("u"), "left").select(
-        "hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo")
+    return e.join(mins, F.col("lo") == F.col("u"), "left").select(
+        "hi",
+        F.coalesce(F.col("m"), F.col("lo")).alias("lo"),
+        F.col("m").isNotNull().alias("changed"),
     )
-    return out.distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    # Each node u links itself and its smaller neighbours to the smallest of them.
-    mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    # Each node u links itself and its smaller neighbours to the smallest of
+    # them. A leaf link is a change; the centre link keeps any change flag of
+    # u's edges, so one flag per round tells whether either step changed anything.
+    mins = e.groupBy(F.col("hi").alias("u")).agg(
+        F.min("lo").alias("m"), F.max("changed").alias("c")
+    )
     leaves = (
         e.join(mins, F.col("hi") == F.col("u"))
         .where(F.col("lo") != F.col("m"))
-        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        .select(F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("changed"))
     )
-    centres = mins.select(F.col("u").alias("hi"), F.col("m").alias("lo"))
-    return leaves.unionByName(centres).distinct()
+    centres = mins.select(F.col("u").alias("hi"), F.col("m").alias("lo"), F.col("c").alias("changed"))
+    return _dedupe(leaves.unionByName(centres))
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    # Converged when every node has at most one smaller neighbour and no node
-    # is both a leaf (has a smaller neighbour) and a centre (has a larger one).
-    roles = e.select(F.col("hi").alias("n"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
-        e.select(F.col("lo").alias("n"), F.lit(0).alias("o"), F.lit(1).alias("i"))
-    )
-    per_node = roles.groupBy("n").agg(F.sum("o").alias("o"), F.sum("i").alias("i"))
-    bad = per_node.where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1)))
-    return bad.limit(1).count() == 0
+def _round(e: DataFrame) -> DataFrame:
+    # The large-star links feed three parts of the small-star step, so they are
+    # kept for the round; losing them only recomputes from the last checkpoint.
+    stars = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _small_star(stars).checkpoint(eager=True)
+    finally:
+        stars.unpersist()
+
+
+def _changed(e: DataFrame) -> bool:
+    return e.where("changed").limit(1).count() > 0
 
 
 def component_edges(
@@ -78,15 +91,20 @@ def component_edges(
     dst: str = "dst",
     max_rounds: int = DEFAULT_MAX_ROUNDS,
 ) -> DataFrame:
-    """Star forest (hi, lo): every non-root vertex with its component's smallest id."""
+    """Star forest (hi, lo): every non-root vertex with its component's smallest id.
+
+    A round that changes no link (large-star rewires nothing and small-star
+    adds no leaf link) leaves a star forest: every link joins a root, which is
+    the smallest id of its component, and each other vertex has one link.
+    """
     checkpoint_dir(edges.sparkSession)
     e = _normalize(edges, src, dst).checkpoint(eager=True)
     for _ in range(max_rounds):
-        if _is_star_forest(e):
-            return e
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-    if _is_star_forest(e):
-        return e
+        if not _changed(e):
+            return e.select("hi", "lo")
+        e = _round(e)
+    if not _changed(e):
+        return e.select("hi", "lo")
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
 

@@ -1,21 +1,11 @@
-"""Join helpers for the small, fixed dimension tables."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension (in rows) that is shipped whole to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Mark ``dim`` for a broadcast join only if it is proven small.
-
-    Counts the rows (a cheap job on a dimension table) and returns the hinted
-    table with ``True`` when it holds at most ``max_rows``; otherwise the table
-    unchanged with ``False``, leaving the planner to shuffle both sides.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim), True
-    return dim, False
+"""How joins with the small dimension tables are planned.
+
+No join carries a broadcast hint. The dictionary, stop words and area cache
+are joined plainly, and Spark broadcasts them only after checking their size:
+the planner compares the table's estimated size (from file statistics) with
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the
+measured size of the shuffled side at run time. A dimension that has grown
+past the threshold therefore falls back to a sort-merge join, where adaptive
+skew handling splits the partitions of hot keys (a dominant app id, a popular
+cell, the many rows without a stop key).
+"""

@@ -17,10 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.geohash import with_geohash
 from adlens.functions.text import non_blank, split_tokens
 from adlens.operators.apps import with_resolved_app_name
-from adlens.operators.joins import bounded_broadcast
 
 TAG_TYPE = "array<struct<tag:string,weight:int,stop_key:string>>"
 
@@ -194,12 +192,5 @@ def apply_taggers(
 
 
 def _drop_stop_words(tags: DataFrame, stopwords: DataFrame) -> DataFrame:
-    words, small = bounded_broadcast(stopwords.select(F.col("word").alias("_stop_word")))
-    if small:
-        return tags.join(words, F.col("stop_key") == F.col("_stop_word"), "left_anti")
-    # Without a broadcast, only the rows that can match take part in the shuffle;
-    # the many rows without a stop key would otherwise all land in one task.
-    keyed = tags.where(F.col("stop_key").isNotNull()).join(
-        words, F.col("stop_key") == F.col("_stop_word"), "left_anti"
-    )
-    return keyed.unionByName(tags.where(F.col("stop_key").isNull()))
+    words = stopwords.select(F.col("word").alias("_stop_word"))
+    return tags.join(words, F.col("stop_key") == F.col("_stop_word"), "left_anti")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from adlens.functions.text import split_tokens
 from adlens.operators import tags as T
-from adlens.operators.joins import bounded_broadcast
 from adlens.plans.common import ad_log, app_dict, stopwords
 from adlens.plans.geo import refreshed_area_cache
 
@@ -32,8 +31,7 @@ def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = _log(spark, data_dir, "keywords").select(
         "sessionid", F.explode(split_tokens(F.col("keywords"), "|")).alias("token")
     )
-    words, _ = bounded_broadcast(stopwords(spark, data_dir))
-    return tokens.join(words, F.col("token") == F.col("word"), "left_anti")
+    return tokens.join(stopwords(spark, data_dir), F.col("token") == F.col("word"), "left_anti")
 
 
 def tag_ad_slot(spark: SparkSession, data_dir: str) -> DataFrame:
