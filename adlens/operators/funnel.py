@@ -40,7 +40,9 @@ def _won() -> Column:
 
 
 MONEY_MEASURES = {"ad_consume": "winprice", "ad_cost": "adpayment"}
-COUNT_MEASURES = list(measure_conditions().keys())
+COUNT_MEASURES = [
+    "org_num", "val_num", "ad_num", "bid_num", "bidwin_num", "show_num", "click_num",
+]
 MEASURES = COUNT_MEASURES + list(MONEY_MEASURES)
 MEASURE_COLUMNS = (
     "org_num bigint, val_num bigint, ad_num bigint, bid_num bigint, bidwin_num bigint, "

@@ -63,11 +63,3 @@ def publish_app_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app lookup after upserting the dictionary's id-to-name pairs."""
     lookup = read_table(spark, data_dir, "app_lookup").select("appid", "appname")
     return upsert_lookup(lookup, load_app_dict(spark, data_dir))
-
-
-def write_lookup_version(lookup: DataFrame, root: str, version: str) -> str:
-    """Write an upserted lookup as version ``version`` under ``root``; an
-    existing version is never replaced."""
-    path = f"{root.rstrip('/')}/version={version}"
-    lookup.write.mode("errorifexists").parquet(path)
-    return path

@@ -9,6 +9,7 @@ from adlens.operators import identity as I
 from adlens.operators import profiles as PR
 from adlens.plans.common import ad_log, stopwords, write_version
 from adlens.plans.tagging import TAG_INPUTS, standard_taggers
+from adlens.sources.sinks import write_partitions
 
 
 class ProfileInputs:
@@ -45,12 +46,7 @@ def profile_cells(spark: SparkSession, data_dir: str, snapshot: str = "snapshot"
 
 def write_profile_cells(cells: DataFrame, root: str) -> None:
     """Write cells partitioned by qualifier, replacing only the snapshots present in ``cells``."""
-    (
-        cells.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("qualifier")
-        .parquet(root)
-    )
+    write_partitions(cells, root, "qualifier")
 
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:

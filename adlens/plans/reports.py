@@ -26,6 +26,7 @@ from adlens.operators.funnel import (
     row_measures as _row_measures,
 )
 from adlens.plans.common import ad_log, app_dict
+from adlens.sources.sinks import write_json_lines
 
 # Report names, in the order the combined report lists them.
 REPORTS = ["location", "carrier", "network", "device", "os", "platform", "app"]
@@ -185,17 +186,12 @@ def city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_city_counts_json(counts: DataFrame, path: str) -> None:
-    """Write the counts as a folder of JSON-lines files, one object per row."""
-    counts.write.mode("errorifexists").json(path)
-
-
 def city_counts_json(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the city counts as JSON lines and read the export back."""
     from adlens.session import scratch_path
 
     target = path or scratch_path(spark, "city_counts_json")
-    write_city_counts_json(city_counts(spark, data_dir), target)
+    write_json_lines(city_counts(spark, data_dir), target)
     return spark.read.schema("ct bigint, provincename string, cityname string").json(target)
 
 
