@@ -12,51 +12,53 @@ _BITS = 20  # bits per axis for an 8-character (40-bit) cell
 _SCALE = float(1 << _BITS)
 _TOP = (1 << _BITS) - 1
 
-# Shift and mask pairs that move the low 32 bits of a word to the even bit
-# positions (bit i goes to bit 2i).
-_SPREAD_STEPS = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-
-
-def _spread(v: Column) -> Column:
-    for shift, mask in _SPREAD_STEPS:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
-
 
 def _axis(v: Column, lo: float, span: float) -> Column:
     cell = F.floor((v - F.lit(lo)) / F.lit(span) * F.lit(_SCALE)).cast("long")
     return F.least(cell, F.lit(_TOP).cast("long"))
 
 
-def with_geohash(df: DataFrame, lon: str, lat: str, out: str = "geohash") -> DataFrame:
+def _char_index_sql(x: str, y: str, j: int) -> str:
+    """SQL for the alphabet index of character ``j``: bits 39-5j .. 35-5j of the
+    interleaved code, where odd positions hold longitude bits and even positions
+    latitude bits."""
+    bits = []
+    for t in range(5):
+        p = 39 - 5 * j - t
+        src, k = (x, (p - 1) // 2) if p % 2 else (y, p // 2)
+        bits.append(f"(((`{src}` >> {k}) & 1) << {4 - t})")
+    return " | ".join(bits)
+
+
+def _cell_sql(x: str, y: str) -> str:
+    chars = [
+        f"substring('{GEOHASH_ALPHABET}', CAST(({_char_index_sql(x, y, j)}) + 1 AS INT), 1)"
+        for j in range(8)
+    ]
+    return "concat(" + ", ".join(chars) + ")"
+
+
+def with_geohash(
+    df: DataFrame, lon: str, lat: str, out: str = "geohash", where: Column | None = None
+) -> DataFrame:
     """Add the 8-character geohash of columns ``lon``/``lat`` (degrees) as ``out``.
 
     Each axis is cut into 2^20 cells (the top edge joins the last cell), the
     bits are interleaved longitude first and every 5 bits become one alphabet
-    character. Points off the globe get null. The work is staged over a few
-    projections so every step stays small enough for whole-stage codegen.
+    character. Points off the globe, and rows failing ``where`` if given, get
+    null. The cell numbers are computed in one projection and the characters
+    in the next, so every expression stays small enough for whole-stage code
+    generation.
     """
-    x, y, code = f"_{out}_x", f"_{out}_y", f"_{out}_code"
+    x, y = f"_{out}_x", f"_{out}_y"
     lon_c, lat_c = F.col(lon), F.col(lat)
-    inside = lon_c.between(-180.0, 180.0) & lat_c.between(-90.0, 90.0)
-    staged = df.withColumn(x, _axis(lon_c, -180.0, 360.0)).withColumn(
-        y, _axis(lat_c, -90.0, 180.0)
-    )
-    staged = staged.withColumn(
-        code, F.shiftleft(_spread(F.col(x)), 1).bitwiseOR(_spread(F.col(y)))
+    keep = df.columns
+    staged = df.select(
+        *keep, _axis(lon_c, -180.0, 360.0).alias(x), _axis(lat_c, -90.0, 180.0).alias(y)
     )
-    chars = [
-        F.substring(
-            F.lit(GEOHASH_ALPHABET),
-            (F.shiftright(F.col(code), 35 - 5 * i).bitwiseAND(F.lit(31)) + 1).cast("int"),
-            1,
-        )
-        for i in range(8)
-    ]
-    return staged.withColumn(out, F.when(inside, F.concat(*chars))).drop(x, y, code)
+    inside = lon_c.between(-180.0, 180.0) & lat_c.between(-90.0, 90.0)
+    if where is not None:
+        inside = inside & where
+    # One SQL expression string: the JVM parses it, instead of hundreds of
+    # column-building calls from Python.
+    return staged.select(*keep, F.when(inside, F.expr(_cell_sql(x, y))).alias(out))

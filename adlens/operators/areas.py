@@ -31,23 +31,24 @@ def with_point(log: DataFrame) -> DataFrame:
     The number text is extracted in one projection and converted in the next,
     so each pattern match runs once per value.
     """
-    staged = log.withColumn("_lon_text", decimal_text(F.col("long"))).withColumn(
-        "_lat_text", decimal_text(F.col("lat"))
+    keep = log.columns
+    texts = log.select(
+        *keep,
+        decimal_text(F.col("long")).alias("_lon_text"),
+        decimal_text(F.col("lat")).alias("_lat_text"),
     )
-    return (
-        staged.withColumn("lon_deg", decimal_value(F.col("_lon_text")))
-        .withColumn("lat_deg", decimal_value(F.col("_lat_text")))
-        .drop("_lon_text", "_lat_text")
+    return texts.select(
+        *keep,
+        decimal_value(F.col("_lon_text")).alias("lon_deg"),
+        decimal_value(F.col("_lat_text")).alias("lat_deg"),
     )
 
 
 def with_box_cell(log: DataFrame, out: str = "geohash") -> DataFrame:
     """Add parsed coordinates and ``out``, the geohash cell of points inside the box (else null)."""
-    pts = with_point(log)
-    cells = with_geohash(pts, "lon_deg", "lat_deg", "_cell")
-    return cells.withColumn(
-        out, F.when(in_box(F.col("lon_deg"), F.col("lat_deg")), F.col("_cell"))
-    ).drop("_cell")
+    return with_geohash(
+        with_point(log), "lon_deg", "lat_deg", out, where=in_box(F.col("lon_deg"), F.col("lat_deg"))
+    )
 
 
 def filter_bbox(log: DataFrame) -> DataFrame:
@@ -92,9 +93,18 @@ def cells_to_resolve(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     number of log rows. Aggregating before the anti join keeps hot cells
     (popular sites) to one row per task before the shuffle.
     """
-    cells = with_box_cell(log.select("long", "lat")).where(F.col("geohash").isNotNull())
-    per_cell = cells.groupBy("geohash").agg(
-        F.min(F.struct("lon_deg", "lat_deg")).alias("p"), F.count(F.lit(1)).alias("n_rows")
+    # Rows outside the box share the null cell. That group is dropped by an
+    # aggregate-valued flag, which (unlike a test on the key) is not pushed below
+    # the aggregate, so the parsing and cell expressions run once per row.
+    cells = with_box_cell(log.select("long", "lat"))
+    per_cell = (
+        cells.groupBy("geohash")
+        .agg(
+            F.min(F.struct("lon_deg", "lat_deg")).alias("p"),
+            F.count(F.lit(1)).alias("n_rows"),
+            F.max(F.col("geohash").isNotNull()).alias("_in_box"),
+        )
+        .where("_in_box")
     )
     answered = area_cache.where(F.col("areas").isNotNull()).select(
         F.col("geohash").alias("_cache_cell")

@@ -43,3 +43,16 @@ AD_LOG_SCHEMA = T.StructType(
 )
 
 TAG_SCHEMA = "sessionid string, tag string, weight int"
+
+# Declared layouts of the input tables, so reads need no schema inference.
+TABLE_SCHEMAS: dict[str, T.StructType | str] = {
+    "adlog": AD_LOG_SCHEMA,
+    "adlog_lines": "value string",
+    "app_dict_lines": "line_no bigint, value string",
+    "stopword_lines": "value string",
+    "app_lookup": "appid string, appname string",
+    "area_cache": "geohash string, areas array<string>",
+    "geo_responses": "request_id bigint, location string, body string",
+    "graph_nodes": "id bigint, name string, age int",
+    "graph_links": "src bigint, dst bigint, attr int",
+}

@@ -15,7 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """Table ``name`` of ``data_dir``, read with its declared schema when it has one."""
+    from adlens.schema import TABLE_SCHEMAS
+
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators.funnel import MEASURE_INPUTS, funnel
 from adlens.session import scratch_path, table_path
+from adlens.schema import AD_LOG_SCHEMA
 from adlens.streaming.source import read_parquet_stream
 
 KEYS = ["provincename", "cityname"]
@@ -30,7 +31,7 @@ def start_location_report(
 ):
     """Start the streaming report over Parquet files arriving at ``log_path``."""
     rows = (
-        read_parquet_stream(spark, log_path, files_per_batch)
+        read_parquet_stream(spark, log_path, files_per_batch, AD_LOG_SCHEMA)
         .select(*KEYS, *MEASURE_INPUTS)
     )
     report = funnel(rows, KEYS)

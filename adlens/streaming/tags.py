@@ -15,6 +15,7 @@ from adlens.plans.common import app_dict, stopwords
 from adlens.plans.geo import refreshed_area_cache
 from adlens.plans.tagging import TAG_INPUTS
 from adlens.session import scratch_path, table_path
+from adlens.schema import AD_LOG_SCHEMA
 from adlens.streaming.source import read_parquet_stream
 
 
@@ -30,7 +31,7 @@ def start_tagging(
 ):
     """Start appending (sessionid, tag, weight) rows for log files arriving at ``log_path``."""
     rows = (
-        read_parquet_stream(spark, log_path, files_per_batch)
+        read_parquet_stream(spark, log_path, files_per_batch, AD_LOG_SCHEMA)
         .select("sessionid", *TAG_INPUTS)
     )
     tagged = T.apply_taggers(rows, taggers, stopwords=stop)
