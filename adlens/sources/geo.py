@@ -59,19 +59,20 @@ def valid_replies(responses: DataFrame) -> DataFrame:
     ``regeocode`` is an object with at least one field.
 
     Adds ``regeo`` (formatted_address, pois, addressComponent as JSON text).
-    Malformed bodies and failed replies are skipped, never raised.
+    Malformed bodies and failed replies are skipped, never raised. Each body
+    is parsed once: the parsed value comes out of a one-element ``explode``,
+    which the optimizer does not inline into the validity filter.
     """
-    body = F.from_json(F.col("body"), _BODY)
-    regeo_text = body.getField("regeocode")
-    status_ok = F.coalesce(body.getField("status").rlike(_NONZERO_WHOLE), F.lit(False))
+    parsed = responses.select(
+        *responses.columns, F.explode(F.array(F.from_json(F.col("body"), _BODY))).alias("_body")
+    )
+    regeo_text = F.col("_body.regeocode")
+    status_ok = F.coalesce(F.col("_body.status").rlike(_NONZERO_WHOLE), F.lit(False))
     regeo_ok = _starts(regeo_text, "{") & F.coalesce(
         F.size(F.json_object_keys(regeo_text)) > 0, F.lit(False)
     )
-    return (
-        responses.withColumn("_body", body)
-        .where(status_ok & regeo_ok)
-        .withColumn("regeo", F.from_json(F.col("_body.regeocode"), _REGEOCODE))
-        .drop("_body")
+    return parsed.where(status_ok & regeo_ok).select(
+        *responses.columns, F.from_json(regeo_text, _REGEOCODE).alias("regeo")
     )
 
 
