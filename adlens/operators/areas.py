@@ -167,15 +167,54 @@ def resolved_cells(log: DataFrame, area_cache: DataFrame, replies: DataFrame) ->
 def refresh_area_cache(log: DataFrame, area_cache: DataFrame, replies: DataFrame) -> DataFrame:
     """The whole new cache: every old entry, null entries replaced where
     resolved, plus one entry per resolved absent cell. Failed replies are never
-    cached, so a second run on the output adds nothing."""
-    resolved = resolved_cells(log, area_cache, replies).select(
-        F.col("geohash").alias("_new_cell"), F.col("areas").alias("_new_areas")
+    cached, so a second run on the output adds nothing.
+
+    Log cells, replies and cache entries meet in one grouping by cell instead
+    of a chain of joins: one shuffle, combined map-side, so a popular cell is
+    one row per task before the exchange.
+    """
+    null_areas = F.lit(None).cast("array<string>")
+    null_rank = F.lit(None).cast("struct<r_lon:double,r_lat:double,request_id:bigint>")
+    log_cells = with_box_cell(log.select("long", "lat"), "cell").select(
+        "cell",
+        F.col("cell").isNotNull().alias("in_log"),
+        F.lit(False).alias("in_cache"),
+        null_areas.alias("cached"),
+        null_areas.alias("answer"),
+        null_rank.alias("rank"),
     )
-    old = area_cache.select("geohash", "areas")
-    merged = old.join(resolved, F.col("geohash") == F.col("_new_cell"), "full")
-    return merged.select(
-        F.coalesce(F.col("geohash"), F.col("_new_cell")).alias("geohash"),
-        F.coalesce(F.col("areas"), F.col("_new_areas")).alias("areas"),
+    answers = reply_cells(replies).select(
+        F.col("r_cell").alias("cell"),
+        F.lit(False).alias("in_log"),
+        F.lit(False).alias("in_cache"),
+        null_areas.alias("cached"),
+        F.col("areas").alias("answer"),
+        F.struct("r_lon", "r_lat", "request_id").alias("rank"),
+    )
+    entries = area_cache.select(
+        F.col("geohash").alias("cell"),
+        F.lit(False).alias("in_log"),
+        F.lit(True).alias("in_cache"),
+        F.col("areas").alias("cached"),
+        null_areas.alias("answer"),
+        null_rank.alias("rank"),
+    )
+    per_cell = (
+        log_cells.unionByName(answers)
+        .unionByName(entries)
+        .groupBy("cell")
+        .agg(
+            F.max("in_log").alias("in_log"),
+            F.max("in_cache").alias("in_cache"),
+            F.first("cached", ignorenulls=True).alias("cached"),
+            F.min_by("answer", "rank").alias("answer"),
+            F.max(F.col("rank").isNotNull()).alias("answered"),
+        )
+    )
+    resolved = F.col("in_log") & F.col("answered")
+    return per_cell.where(F.col("in_cache") | resolved).select(
+        F.col("cell").alias("geohash"),
+        F.coalesce(F.col("cached"), F.when(resolved, F.col("answer"))).alias("areas"),
     )
 
 
