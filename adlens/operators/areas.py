@@ -148,22 +148,6 @@ def reply_cells(replies: DataFrame) -> DataFrame:
     return with_geohash(located, "r_lon", "r_lat", "r_cell").where(F.col("r_cell").isNotNull())
 
 
-def resolved_cells(log: DataFrame, area_cache: DataFrame, replies: DataFrame) -> DataFrame:
-    """(geohash, areas) for each cell to resolve that some valid reply answers.
-
-    Among several replies for one cell the smallest (lon, lat, request_id) wins.
-    """
-    # The best reply is chosen per cell on its own and then matched to the
-    # cells to resolve, so the reply side and the log side run side by side.
-    best = reply_cells(replies).groupBy("r_cell").agg(
-        F.min_by("areas", F.struct("r_lon", "r_lat", "request_id")).alias("areas")
-    )
-    needed = cells_to_resolve(log, area_cache).select(F.col("geohash").alias("_need_cell"))
-    return best.join(needed, F.col("r_cell") == F.col("_need_cell"), "left_semi").select(
-        F.col("r_cell").alias("geohash"), "areas"
-    )
-
-
 def refresh_area_cache(log: DataFrame, area_cache: DataFrame, replies: DataFrame) -> DataFrame:
     """The whole new cache: every old entry, null entries replaced where
     resolved, plus one entry per resolved absent cell. Failed replies are never
