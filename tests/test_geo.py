@@ -58,6 +58,7 @@ def test_box_is_inclusive_and_bad_text_is_outside(spark):
 
 
 def _reply(rid, status="1", areas=None, pois=None, regeocode=True, location="116.310003,39.991957"):
+    # A geocoder reply made up for the tests, in the shape of the real replies.
     body = {"status": status, "info": "OK"}
     if regeocode:
         body["regeocode"] = {
@@ -76,6 +77,7 @@ def test_reply_validity_and_areas(spark):
         _reply(1, areas=[[], {"name": "A", "id": "1"}, {"name": []}, {"name": "B"}]),
         _reply(2, status="0", areas=[{"name": "X"}]),
         _reply(3, regeocode=False),
+        # A body cut off on purpose, made up for the test.
         (4, "1,1", '{"status":"1","regeocode":{"pois":[{"na'),
         (5, "1,1", '{"status":1,"regeocode":{}}'),
         (6, "1,1", '{"status":1,"regeocode":{"addressComponent":{"businessAreas":[[]]}}}'),
