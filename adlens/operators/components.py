@@ -39,8 +39,9 @@ def _normalize(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _dedupe(e: DataFrame) -> DataFrame:
-    # Partitioned by ``hi``: the next round groups and joins on ``hi`` without a new shuffle.
-    return e.repartition("hi").groupBy("hi", "lo").agg(F.max("changed").alias("changed"))
+    # Keyed by the whole pair, so a hub's many links spread over all tasks and
+    # repeats collapse map-side before the shuffle.
+    return e.groupBy("hi", "lo").agg(F.max("changed").alias("changed"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
