@@ -77,11 +77,21 @@ def _round(e: DataFrame) -> DataFrame:
     # kept for the round; losing them only recomputes from the last checkpoint.
     stars = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _small_star(stars).checkpoint(eager=True)
+        return _checkpointed(_small_star(stars))
     finally:
         stars.unpersist()
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    # Kept while it is checkpointed, so writing the checkpoint files does not
+    # compute it a second time.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
+
+
 def _changed(e: DataFrame) -> bool:
     return e.where("changed").limit(1).count() > 0
 
@@ -99,7 +109,7 @@ def component_edges(
     the smallest id of its component, and each other vertex has one link.
     """
     checkpoint_dir(edges.sparkSession)
-    e = _normalize(edges, src, dst).checkpoint(eager=True)
+    e = _checkpointed(_normalize(edges, src, dst))
     for _ in range(max_rounds):
         if not _changed(e):
             return e.select("hi", "lo")
