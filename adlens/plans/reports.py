@@ -19,8 +19,10 @@ from adlens.operators.buckets import (
     os_bucket,
 )
 from adlens.operators.funnel import (
+    COUNT_MEASURES,
     MEASURE_INPUTS,
     MEASURES,
+    MONEY_MEASURES,
     funnel,
     measure_aggs,
     row_measures as _row_measures,
@@ -28,10 +30,6 @@ from adlens.operators.funnel import (
 from adlens.plans.common import ad_log, app_dict
 from adlens.sources.sinks import write_json_lines
 
-# Report names, in the order the combined report lists them.
-REPORTS = ["location", "carrier", "network", "device", "os", "platform", "app"]
-
-
 def _log(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return ad_log(spark, data_dir).select(*extra, *MEASURE_INPUTS)
 
@@ -67,7 +65,10 @@ def funnel_by_location_sql(spark: SparkSession, data_dir: str, preview: int = 0)
     """
     ad_log(spark, data_dir).createOrReplaceTempView("adlog")
     report = spark.sql(LOCATION_REPORT_SPARK_SQL).select(
-        "provincename", "cityname", *[F.col(m).cast("double" if m.startswith("ad_c") else "long").alias(m) for m in MEASURES]
+        "provincename",
+        "cityname",
+        *[F.col(m).cast("long").alias(m) for m in COUNT_MEASURES],
+        *[F.col(m).cast("double").alias(m) for m in MONEY_MEASURES],
     )
     if preview > 0:
         report.show(preview, truncate=False)
@@ -162,7 +163,7 @@ def funnel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     same = None
     for m in MEASURES:
         a, b = F.col(m), F.col(f"_loc_{m}")
-        if m.startswith("ad_c"):
+        if m in MONEY_MEASURES:
             eq = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
         else:
             eq = a == b
