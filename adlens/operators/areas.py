@@ -121,31 +121,35 @@ def cells_to_resolve(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     )
 
 
-def _location_part(text: Column) -> Column:
-    """A decimal degree from text, or null when it is not a finite decimal."""
-    number = F.regexp_extract(
-        text,
-        r"\A[ \t\n\x0B\f\r]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[ \t\n\x0B\f\r]*\z",
-        1,
-    )
-    value = F.when(number != F.lit(""), number.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+def _finite_or_null(text: Column) -> Column:
+    """A finite double from ``decimal_text`` output; '' NaN and infinities give null."""
+    value = F.when(text != F.lit(""), text.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def reply_cells(replies: DataFrame) -> DataFrame:
-    """Valid replies keyed by the geohash of the 'lon,lat' location they answer.
+    """Valid replies with their areas, keyed by the geohash ``r_cell`` of the
+    'lon,lat' location they answer.
 
-    Replies whose location does not read as two finite decimals key nothing.
+    A location that does not read as two finite decimals gives a null cell,
+    which matches no log cell.
     """
     areas = business_areas(replies)
     parts = F.split(F.col("location"), ",", -1)
-    located = areas.select(
+    two = F.size(parts) == 2
+    texts = areas.select(
         "request_id",
         "areas",
-        F.when(F.size(parts) == 2, _location_part(parts.getItem(0))).alias("r_lon"),
-        F.when(F.size(parts) == 2, _location_part(parts.getItem(1))).alias("r_lat"),
-    ).where(F.col("r_lon").isNotNull() & F.col("r_lat").isNotNull())
-    return with_geohash(located, "r_lon", "r_lat", "r_cell").where(F.col("r_cell").isNotNull())
+        F.when(two, decimal_text(parts.getItem(0))).alias("_lon_text"),
+        F.when(two, decimal_text(parts.getItem(1))).alias("_lat_text"),
+    )
+    located = texts.select(
+        "request_id",
+        "areas",
+        _finite_or_null(F.col("_lon_text")).alias("r_lon"),
+        _finite_or_null(F.col("_lat_text")).alias("r_lat"),
+    )
+    return with_geohash(located, "r_lon", "r_lat", "r_cell")
 
 
 def refresh_area_cache(log: DataFrame, area_cache: DataFrame, replies: DataFrame) -> DataFrame:

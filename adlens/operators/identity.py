@@ -29,15 +29,22 @@ def with_all_ids(log: DataFrame) -> DataFrame:
 
 
 def identified_rows(log: DataFrame, *keep: str) -> DataFrame:
-    """Rows with at least one non-blank identifier, with ``ids`` and ``anchor``."""
-    rows = log.select(*keep, all_ids().alias("ids")).where(F.size("ids") > 0)
-    return rows.withColumn("anchor", F.col("ids").getItem(0))
+    """Rows with at least one non-blank identifier, with ``ids`` and ``anchor``.
+
+    The anchor is the first element of ``ids``, taken by an outer explode and
+    tested for null above it. A filter on ``ids`` itself (or one the optimizer
+    infers from a plain explode) would be pushed below the projection and
+    evaluate every identifier test a second time.
+    """
+    rows = log.select(*keep, all_ids().alias("ids"))
+    anchored = rows.select(*keep, "ids", F.explode_outer(F.slice("ids", 1, 1)).alias("anchor"))
+    return anchored.where(F.col("anchor").isNotNull())
 
 
 def identity_vertices(log: DataFrame) -> DataFrame:
     """One record per (identified row, identifier), the anchor marked."""
     rows = identified_rows(log, "sessionid")
-    return rows.select("sessionid", F.posexplode("ids").alias("position", "id")).select(
+    return rows.select("sessionid", F.posexplode_outer("ids").alias("position", "id")).select(
         "sessionid",
         "id",
         F.col("position").cast("int").alias("position"),
@@ -48,7 +55,7 @@ def identity_vertices(log: DataFrame) -> DataFrame:
 def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct star links (anchor, identifier), the anchor's self link included."""
     rows = identified_rows(log)
-    return rows.select(F.col("anchor").alias("src"), F.explode("ids").alias("dst")).distinct()
+    return rows.select(F.col("anchor").alias("src"), F.explode_outer("ids").alias("dst")).distinct()
 
 
 def identity_components(log: DataFrame) -> DataFrame:
