@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions.geohash import with_geohash
 from adlens.functions.numbers import decimal_text, decimal_value
+from adlens.functions.once import evaluate_once
 from adlens.sources.geo import business_areas
 
 # The service bounding box in degrees (inclusive).
@@ -57,7 +58,10 @@ def with_box_cell(log: DataFrame, out: str = "geohash") -> DataFrame:
 def filter_bbox(log: DataFrame) -> DataFrame:
     """Rows whose parsed point lies inside the service box."""
     pts = with_point(log.select("sessionid", "long", "lat"))
-    return pts.where(in_box(F.col("lon_deg"), F.col("lat_deg")))
+    parsed = evaluate_once(
+        pts, ["sessionid", "long", "lat"], lon_deg=F.col("lon_deg"), lat_deg=F.col("lat_deg")
+    )
+    return parsed.where(in_box(F.col("lon_deg"), F.col("lat_deg")))
 
 
 def geohash_cells(log: DataFrame) -> DataFrame:

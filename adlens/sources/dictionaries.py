@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.once import evaluate_once
 from adlens.functions.text import split_all
 
 # Zero-based field positions of the app dictionary.
@@ -20,7 +21,7 @@ def load_app_dict(lines: DataFrame, sep: str = "\t") -> DataFrame:
     ``line_no`` wins for a repeated id. Nothing is trimmed.
     """
     fields = split_all(F.col("value"), sep)
-    kept = lines.select("line_no", fields.alias("f")).where(F.size("f") >= MIN_DICT_FIELDS)
+    kept = evaluate_once(lines, ["line_no"], f=fields).where(F.size("f") >= MIN_DICT_FIELDS)
     return (
         kept.select(
             F.col("f").getItem(APP_ID_FIELD).alias("appid"),

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.functions.once import evaluate_once
+
 _S = T.StringType()
 
 
@@ -120,10 +122,11 @@ def flatten_pois(responses: DataFrame) -> DataFrame:
         "request_id", F.posexplode(_poi_texts()).alias("position", "poi")
     ).where(_starts(F.col("poi"), "{"))
     p = F.from_json(F.col("poi"), _POI)
-    return exploded.select(
-        "request_id",
-        F.col("position").cast("int").alias("position"),
-        p.getField("name").alias("name"),
-        p.getField("businessarea").alias("businessarea"),
-        p.getField("type").alias("type"),
+    return evaluate_once(
+        exploded,
+        ["request_id"],
+        position=F.col("position").cast("int"),
+        name=p.getField("name"),
+        businessarea=p.getField("businessarea"),
+        type=p.getField("type"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.numbers import parse_double, parse_int
+from adlens.functions.once import evaluate_once
 from adlens.functions.text import split_all
 from adlens.schema import AD_LOG_FIELDS, N_FIELDS
 
@@ -26,7 +27,7 @@ def split_log_lines(lines: DataFrame) -> DataFrame:
 def rejected_log_lines(lines: DataFrame, n: int = N_FIELDS) -> DataFrame:
     """Lines that ingestion drops because they have fewer than ``n`` fields."""
     n_fields = F.size(split_all(F.col("value"), ",")).cast("int")
-    return lines.select("value", n_fields.alias("n_fields")).where(F.col("n_fields") < n)
+    return evaluate_once(lines, ["value"], n_fields=n_fields).where(F.col("n_fields") < n)
 
 
 def type_log(lines: DataFrame, n: int = N_FIELDS) -> DataFrame:
@@ -35,8 +36,7 @@ def type_log(lines: DataFrame, n: int = N_FIELDS) -> DataFrame:
     Lines with fewer than ``n`` fields are dropped and fields past the 85th are
     ignored. Text stays untouched; numbers that do not parse become 0.
     """
-    fields = split_all(F.col("value"), ",")
-    wide = lines.select(fields.alias("f")).where(F.size("f") >= n)
+    wide = evaluate_once(lines, [], f=split_all(F.col("value"), ",")).where(F.size("f") >= n)
     cols = []
     for i, (name, kind) in enumerate(AD_LOG_FIELDS):
         raw = F.col("f").getItem(i)
