@@ -1,3 +1,5 @@
+import contextlib
+import io
 import os
 
 import pytest
@@ -33,7 +35,10 @@ def test_versions_are_never_overwritten(spark, scratch):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_reports_prune_columns_and_aggregate_map_side(spark, data_root):
@@ -50,3 +55,12 @@ def test_core_operators_stay_in_the_jvm(spark, data_root):
     for df in [tagging.tag_rows(spark, d), reports.funnel_all_dimensions(spark, d), profiles.merge_tags(spark, d)]:
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_expensive_expressions_stay_out_of_filters(spark, data_root):
+    from adlens.plans import geo, identity, ingest
+
+    d = f"{data_root}/sf0.001"
+    for df in [ingest.ingest_log(spark, d), geo.filter_bbox(spark, d), identity.identity_edges(spark, d)]:
+        filters = [line for line in _plan(df).splitlines() if line.strip(" +-:*").startswith("Filter")]
+        assert not any(k in f for f in filters for k in ("split(", "regexp_extract", "RLIKE"))
