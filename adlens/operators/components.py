@@ -83,13 +83,9 @@ def _round(e: DataFrame) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    # Kept while it is checkpointed, so writing the checkpoint files does not
-    # compute it a second time.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    # Writing the checkpoint re-reads the round's shuffle output rather than
+    # recomputing it; keeping the result in memory as well measured slower.
+    return df.checkpoint(eager=True)
 
 
 def _changed(e: DataFrame) -> bool:
