@@ -7,7 +7,6 @@ one partial aggregate per task and shuffles one row per group and task.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from adlens.operators.apps import resolve_app_names as _resolve, with_resolved_app_name
@@ -18,6 +17,7 @@ from adlens.operators.buckets import (
     network_bucket,
     os_bucket,
 )
+from adlens.operators.reconcile import reconcile_reports
 from adlens.operators.funnel import (
     COUNT_MEASURES,
     MEASURE_INPUTS,
@@ -150,33 +150,7 @@ def funnel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Every report except ``app`` must match; evaluating the result fails the job
     when one does not.
     """
-    long = all_dimensions_long(spark, data_dir)
-    totals = long.groupBy(F.col("dimension").alias("report")).agg(
-        F.count(F.lit(1)).alias("n_groups"), *[F.sum(m).alias(m) for m in MEASURES]
-    )
-    # Seven total rows: the location totals are spread to each with a window.
-    whole = Window.partitionBy()
-    joined = totals.select(
-        "*",
-        *[F.max(F.when(F.col("report") == "location", F.col(m))).over(whole).alias(f"_loc_{m}") for m in MEASURES],
-    )
-    same = None
-    for m in MEASURES:
-        a, b = F.col(m), F.col(f"_loc_{m}")
-        if m in MONEY_MEASURES:
-            eq = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
-        else:
-            eq = a == b
-        same = eq if same is None else same & eq
-    matches = F.coalesce(same, F.lit(False))
-    must = F.col("report") != F.lit("app")
-    checked = F.when(
-        must & ~matches,
-        F.raise_error(F.concat(F.lit("funnel report disagrees with location totals: "), F.col("report"))),
-    ).otherwise(matches)
-    return joined.select(
-        "report", "n_groups", *MEASURES, checked.cast("boolean").alias("matches_location")
-    )
+    return reconcile_reports(all_dimensions_long(spark, data_dir))
 
 
 def city_counts(spark: SparkSession, data_dir: str) -> DataFrame:

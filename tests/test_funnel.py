@@ -68,3 +68,21 @@ def test_location_report_sql_equals_dataframe(spark, data_root):
 
     d = f"{data_root}/odd"
     assert diff(spark_rows(funnel_by_location(spark, d)), spark_rows(funnel_by_location_sql(spark, d))) == ""
+
+
+def test_reconciliation_fails_when_a_report_disagrees(spark):
+    import pytest
+
+    from adlens.operators.reconcile import reconcile_reports
+
+    schema = (
+        "dimension string, key1 string, key2 string, org_num bigint, val_num bigint, ad_num bigint, "
+        "bid_num bigint, bidwin_num bigint, show_num bigint, click_num bigint, ad_consume double, ad_cost double"
+    )
+    ok = [("location", "P", "C", 2, 1, 1, 1, 1, 1, 1, 1.5, 0.5), ("carrier", "移动", None, 2, 1, 1, 1, 1, 1, 1, 1.5, 0.5),
+          ("app", "x", None, 1, 1, 1, 1, 1, 1, 1, 1.0, 0.5)]
+    rows = {r.report: r.matches_location for r in reconcile_reports(spark.createDataFrame(ok, schema)).collect()}
+    assert rows == {"location": True, "carrier": True, "app": False}
+    bad = ok + [("network", "4G", None, 3, 1, 1, 1, 1, 1, 1, 1.5, 0.5)]
+    with pytest.raises(Exception, match="disagrees"):
+        reconcile_reports(spark.createDataFrame(bad, schema)).collect()
