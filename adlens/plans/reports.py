@@ -29,6 +29,7 @@ from adlens.operators.reconcile import reconcile_reports
 from adlens.plans.common import ad_log, app_dict
 from adlens.sources.sinks import write_json_lines
 
+
 def _log(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return ad_log(spark, data_dir).select(*extra, *MEASURE_INPUTS)
 
