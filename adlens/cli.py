@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(argv: list[str], spark: SparkSession | None = None) -> None:
+    """Parse ``argv`` and run one job; a wrong number of arguments exits with an error."""
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"adlens-{args.job}").getOrCreate()
     if args.job == "ingest":
@@ -102,6 +103,7 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
 
 
 def main() -> None:
+    """Run the job named on the command line."""
     run(sys.argv[1:])
 
 

@@ -26,6 +26,7 @@ BOX_LAT = (3.0, 54.0)
 
 
 def in_box(lon: Column, lat: Column) -> Column:
+    """True for points inside the service bounding box (inclusive)."""
     return lon.between(*BOX_LON) & lat.between(*BOX_LAT)
 
 

@@ -21,10 +21,12 @@ OS_TYPES = {1: "Android", 2: "IOS"}
 
 
 def keep_if_in(c: Column, allowed: list[str], default: str = OTHER) -> Column:
+    """``c`` when it is exactly one of ``allowed``, else ``default`` (null too)."""
     return F.when(c.isin(allowed), c).otherwise(F.lit(default))
 
 
 def map_codes(c: Column, mapping: dict[int, str], default: str = OTHER) -> Column:
+    """The label of ``c``'s code in ``mapping``, else ``default`` (null too)."""
     out = None
     for code, label in mapping.items():
         out = (F.when if out is None else out.when)(c == F.lit(code), F.lit(label))
@@ -32,18 +34,22 @@ def map_codes(c: Column, mapping: dict[int, str], default: str = OTHER) -> Colum
 
 
 def carrier_bucket() -> Column:
+    """Carrier bucket of ``ispname``."""
     return keep_if_in(F.col("ispname"), CARRIERS)
 
 
 def network_bucket() -> Column:
+    """Network bucket of ``networkmannername``."""
     return keep_if_in(F.col("networkmannername"), NETWORKS)
 
 
 def device_bucket() -> Column:
+    """Device bucket of ``devicetype`` (phone, tablet, other)."""
     return map_codes(F.col("devicetype"), DEVICE_TYPES)
 
 
 def os_bucket() -> Column:
+    """Operating-system bucket of ``client``."""
     return map_codes(F.col("client"), OS_TYPES)
 
 

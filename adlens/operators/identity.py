@@ -21,10 +21,12 @@ def filter_identified(log: DataFrame) -> DataFrame:
 
 
 def with_primary_id(log: DataFrame) -> DataFrame:
+    """(sessionid, primary_id) for every row."""
     return log.select("sessionid", primary_id().alias("primary_id"))
 
 
 def with_all_ids(log: DataFrame) -> DataFrame:
+    """(sessionid, ids) for every row."""
     return log.select("sessionid", all_ids().alias("ids"))
 
 

@@ -15,37 +15,46 @@ def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_identified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows carrying any identifier that is neither null nor '' (white space counts here)."""
     return I.filter_identified(_ids(spark, data_dir))
 
 
 def primary_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's highest-priority non-blank identifier with its long kind prefix, or null."""
     return I.with_primary_id(_ids(spark, data_dir))
 
 
 def all_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row's non-blank identifiers as 'KIND: value' in priority order; the first is the anchor."""
     return I.with_all_ids(_ids(spark, data_dir))
 
 
 def identity_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per (identified row, identifier), the row's anchor marked, so a row counts once."""
     return I.identity_vertices(_ids(spark, data_dir))
 
 
 def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct links of the identity graph: a star from each row's anchor to its identifiers."""
     return I.identity_edges(_ids(spark, data_dir))
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct identifier with its profile id, the smallest identifier of its component."""
     return I.identity_components(_ids(spark, data_dir))
 
 
 def rows_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every identified log row with its anchor and the profile the anchor belongs to."""
     log = _ids(spark, data_dir)
     return PR.rows_with_profile(log, I.identity_components(log))
 
 
 def profile_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many profiles join each number of identifiers."""
     return PR.profile_size_distribution(identity_components(spark, data_dir))
 
 
 def identifier_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per identifier kind: rows with a non-blank value and distinct non-blank values."""
     return I.identifier_kind_counts(_ids(spark, data_dir))

@@ -10,14 +10,17 @@ from importlib import resources
 
 
 def names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
     return sorted(
         p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
     )
 
 
 def load(name: str) -> str:
+    """The reference SQL of job ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def all_sql() -> dict[str, str]:
+    """Reference SQL of every job that has one, by job name."""
     return {n: load(n) for n in names()}

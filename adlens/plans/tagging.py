@@ -35,26 +35,32 @@ def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tag_ad_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad slot type code ('LC' + two-digit type) and slot name ('LN' + name) tags."""
     return _tag(_log(spark, data_dir, "adspacetype", "adspacetypename"), T.ad_slot_tagger())
 
 
 def tag_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'APP' + resolved app name tags; placeholder names are resolved through the dictionary."""
     return _tag(_log(spark, data_dir, "appid", "appname"), T.app_tagger(app_dict(spark, data_dir)))
 
 
 def tag_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'CN' + ad platform provider id, one tag on every row."""
     return _tag(_log(spark, data_dir, "adplatformproviderid"), T.channel_tagger())
 
 
 def tag_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three device codes per row: operating system, network and carrier."""
     return _tag(_log(spark, data_dir, "client", "networkmannername", "ispname"), T.device_tagger())
 
 
 def tag_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'K' + each keyword of 3 to 8 code points that is not a stop word."""
     return _tag(_log(spark, data_dir, "keywords"), T.keyword_tagger(), stopwords(spark, data_dir))
 
 
 def tag_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """'ZP' + province and 'ZC' + city tags for non-blank values."""
     return _tag(_log(spark, data_dir, "provincename", "cityname"), T.location_tagger())
 
 
