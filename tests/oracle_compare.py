@@ -45,6 +45,10 @@ def duck_rows(con, sql: str) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def duck_columns(con, sql: str) -> list[str]:
+    return [c[0] for c in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+
+
 def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:limit]

@@ -1,7 +1,7 @@
 """Every job with reference SQL returns the same rows as that SQL on the odd tables."""
 
 import pytest
-from oracle_compare import diff, duck_connect, duck_rows, spark_rows
+from oracle_compare import diff, duck_columns, duck_connect, duck_rows, spark_rows
 
 from adlens.plans import geo, graph, identity, ingest, profiles, reports, tagging
 from adlens.plans.sql import all_sql
@@ -22,9 +22,10 @@ def _job(name):
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_equals_reference_sql(spark, data_root, name):
     d = f"{data_root}/odd"
-    got = spark_rows(_job(name)(spark, d))
-    want = duck_rows(duck_connect(d), SQL[name])
-    assert diff(got, want) == ""
+    con = duck_connect(d)
+    df = _job(name)(spark, d)
+    assert df.columns == duck_columns(con, SQL[name])
+    assert diff(spark_rows(df), duck_rows(con, SQL[name])) == ""
 
 
 @pytest.mark.parametrize("name", ["poi_area_counts", "poi_type_counts"])
