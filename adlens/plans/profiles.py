@@ -49,6 +49,13 @@ def write_profile_cells(cells: DataFrame, root: str) -> None:
     write_partitions(cells, root, "qualifier")
 
 
+def read_profile_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells written by ``write_profile_cells``; the snapshot stays text (no date inference)."""
+    return spark.read.schema(
+        "row_key string, family string, value string, qualifier string"
+    ).parquet(root)
+
+
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifiers, rows, distinct tags and total tag weight of each profile."""
     inputs = ProfileInputs(spark, data_dir)

@@ -58,3 +58,18 @@ def test_publish_partitions_hands_every_row_to_a_writer(spark, scratch):
             with open(os.path.join(folder, name)) as f:
                 seen += [r["appid"] for r in json.load(f)]
     assert sorted(seen, key=int) == [str(i) for i in range(100)]
+
+
+def test_cells_rerun_replaces_only_its_snapshot(spark, data_root, scratch):
+    out = os.path.join(scratch, "cells")
+    d = f"{data_root}/sf0.001"
+    cli.run(["cells", d, out, "2026-05-07"], spark)
+    cli.run(["cells", d, out, "2026-05-08"], spark)
+    from adlens.plans.profiles import read_profile_cells
+
+    first = read_profile_cells(spark, out).where("qualifier = '2026-05-07'").count()
+    cli.run(["cells", d, out, "2026-05-07"], spark)
+    cells = read_profile_cells(spark, out)
+    counts = {r.qualifier: r["count"] for r in cells.groupBy("qualifier").count().collect()}
+    assert counts == {"2026-05-07": first, "2026-05-08": first}
+    assert cells.select("family").distinct().collect()[0].family == "tags"
