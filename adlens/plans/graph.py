@@ -28,3 +28,16 @@ def component_members(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_members"),
         F.array_sort(F.collect_list(F.struct("id", "name", "age"))).alias("members"),
     )
+
+
+def component_member_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per node: (component, id, name, age), the long form of
+    ``component_members``.
+
+    No component is gathered into one value, so a giant component (a hub or
+    a shared junk identifier) stays spread over the tasks of the join; group
+    or sort by ``component`` downstream as needed.
+    """
+    nodes = read_table(spark, data_dir, "graph_nodes").select("id", "name", "age")
+    labels = connected_components(spark, data_dir)
+    return nodes.join(labels, "id").select("component", "id", "name", "age")

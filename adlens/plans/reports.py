@@ -102,6 +102,16 @@ def funnel_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(_log(spark, data_dir, "adplatformproviderid"), ["adplatformproviderid"])
 
 
+def funnel_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures per ad slot type code (``adspacetype``, 0 where the log had none).
+
+    The key set is small and a few slot types hold most rows; the partial
+    aggregate sends one row per slot type and task, so a hot type never
+    meets in one task as raw rows.
+    """
+    return funnel(_log(spark, data_dir, "adspacetype"), ["adspacetype"])
+
+
 def funnel_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures per resolved app name; rows whose name resolves to null are left out."""
     log = _log(spark, data_dir, "appid", "appname")
