@@ -94,18 +94,13 @@ def lookup_areas(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     return joined.select("sessionid", "geohash", "areas")
 
 
-def cells_to_resolve(log: DataFrame, area_cache: DataFrame) -> DataFrame:
-    """In-box cells that the cache cannot answer (no entry or a null entry).
-
-    Each comes with its smallest point (by lon, then lat) to geocode and its
-    number of log rows. Aggregating before the anti join keeps hot cells
-    (popular sites) to one row per task before the shuffle.
-    """
+def _in_box_cells(log: DataFrame) -> DataFrame:
+    """(geohash, p, n_rows) per in-box cell: its smallest point and its rows."""
     # Rows outside the box share the null cell. That group is dropped by an
     # aggregate-valued flag, which (unlike a test on the key) is not pushed below
     # the aggregate, so the parsing and cell expressions run once per row.
     cells = with_box_cell(log.select("long", "lat"))
-    per_cell = (
+    return (
         cells.groupBy("geohash")
         .agg(
             F.min(F.struct("lon_deg", "lat_deg")).alias("p"),
@@ -113,11 +108,27 @@ def cells_to_resolve(log: DataFrame, area_cache: DataFrame) -> DataFrame:
             F.max(F.col("geohash").isNotNull()).alias("_in_box"),
         )
         .where("_in_box")
+        .drop("_in_box")
     )
-    answered = area_cache.where(F.col("areas").isNotNull()).select(
+
+
+def _answered_cells(area_cache: DataFrame) -> DataFrame:
+    """Cache cells with an answer (a non-null area list), as ``_cache_cell``."""
+    return area_cache.where(F.col("areas").isNotNull()).select(
         F.col("geohash").alias("_cache_cell")
     )
-    missing = per_cell.join(answered, F.col("geohash") == F.col("_cache_cell"), "left_anti")
+
+
+def cells_to_resolve(log: DataFrame, area_cache: DataFrame) -> DataFrame:
+    """In-box cells that the cache cannot answer (no entry or a null entry).
+
+    Each comes with its smallest point (by lon, then lat) to geocode and its
+    number of log rows. Aggregating before the anti join keeps hot cells
+    (popular sites) to one row per task before the shuffle.
+    """
+    missing = _in_box_cells(log).join(
+        _answered_cells(area_cache), F.col("geohash") == F.col("_cache_cell"), "left_anti"
+    )
     return missing.select(
         "geohash",
         F.col("p.lon_deg").alias("lon"),
@@ -211,6 +222,22 @@ def refresh_area_cache(log: DataFrame, area_cache: DataFrame, replies: DataFrame
     )
 
 
+def area_cache_hit_rate(log: DataFrame, area_cache: DataFrame) -> DataFrame:
+    """(geohash, n_rows, answered) per in-box cell of the log.
+
+    ``answered`` says whether the cache holds an area list for the cell; the
+    unanswered cells with the most rows are the ones to geocode first. Rows
+    are counted per cell before the join, so a hot cell is one row per task
+    in the shuffle.
+    """
+    answered = _answered_cells(area_cache)
+    return (
+        _in_box_cells(log)
+        .join(answered, F.col("geohash") == F.col("_cache_cell"), "left_outer")
+        .select("geohash", "n_rows", F.col("_cache_cell").isNotNull().alias("answered"))
+    )
+
+
 def area_coverage(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     """One row: ad log rows and how many of them get no area tag from the cache."""
     looked = join_areas(log.select("long", "lat"), area_cache, "areas")

@@ -75,6 +75,11 @@ def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version(refresh_area_cache(spark, data_dir), "area_cache")
 
 
+def area_cache_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per in-box log cell: its rows and whether the current cache answers it."""
+    return A.area_cache_hit_rate(_points(spark, data_dir), area_cache(spark, data_dir))
+
+
 def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log rows and how many get no area tag from the current cache."""
     return A.area_coverage(_points(spark, data_dir), area_cache(spark, data_dir))
