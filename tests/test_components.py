@@ -77,3 +77,19 @@ def test_round_limit_raises(spark):
     e = spark.createDataFrame(edges, "src bigint, dst bigint")
     with pytest.raises(ComponentsDidNotConverge):
         connected_components(e, max_rounds=1).collect()
+
+
+def test_member_rows_regroup_to_component_members(spark, data_root):
+    from adlens.plans import graph
+
+    d = f"{data_root}/odd"
+    rows = graph.component_member_rows(spark, d).collect()
+    regrouped = {}
+    for r in rows:
+        regrouped.setdefault(r.component, []).append((r.id, r.name, r.age))
+    gathered = {
+        r.component: [(m.id, m.name, m.age) for m in r.members]
+        for r in graph.component_members(spark, d).collect()
+    }
+    assert {c: sorted(m) for c, m in regrouped.items()} == gathered
+    assert len(rows) == sum(r.n_members for r in graph.component_members(spark, d).collect())

@@ -156,3 +156,14 @@ def test_refresh_with_a_resolver_function(spark, scratch):
     fresh = A.refresh_with_resolver(log, cache, resolver, os.path.join(scratch, "answers"))
     got = {r.geohash: r.areas for r in fresh.collect()}
     assert got == {"w5x1g8cu": ["kept"], "wx4ew8q6": ["area116"]}
+
+
+def test_unanswered_cells_are_the_cells_to_resolve(spark, data_root):
+    from adlens.plans import geo
+
+    d = f"{data_root}/odd"
+    hits = geo.area_cache_hit_rate(spark, d).collect()
+    assert len({r.geohash for r in hits}) == len(hits)
+    unanswered = {r.geohash: r.n_rows for r in hits if not r.answered}
+    to_resolve = {r.geohash: r.n_rows for r in geo.cells_to_resolve(spark, d).collect()}
+    assert unanswered == to_resolve
