@@ -174,14 +174,24 @@ def refresh_area_cache(log: DataFrame, area_cache: DataFrame, replies: DataFrame
     cached, so a second run on the output adds nothing.
 
     Log cells, replies and cache entries meet in one grouping by cell instead
-    of a chain of joins: one shuffle, combined map-side, so a popular cell is
-    one row per task before the exchange.
+    of a chain of joins. That grouping keeps area lists, which only a sort
+    aggregate can hold, so the log is first reduced to its distinct cells by
+    a hash aggregate: the sort then sees cells, never log rows, and a popular
+    cell is one row per task before either exchange.
     """
     null_areas = F.lit(None).cast("array<string>")
     null_rank = F.lit(None).cast("struct<r_lon:double,r_lat:double,request_id:bigint>")
-    log_cells = with_box_cell(log.select("long", "lat"), "cell").select(
+    # Out-of-box rows share the null cell; the aggregate-valued flag drops it
+    # without copying the cell expression into a pushed-down filter.
+    distinct_cells = (
+        with_box_cell(log.select("long", "lat"), "cell")
+        .groupBy("cell")
+        .agg(F.max(F.col("cell").isNotNull()).alias("_in_box"))
+        .where("_in_box")
+    )
+    log_cells = distinct_cells.select(
         "cell",
-        F.col("cell").isNotNull().alias("in_log"),
+        F.lit(True).alias("in_log"),
         F.lit(False).alias("in_cache"),
         null_areas.alias("cached"),
         null_areas.alias("answer"),
