@@ -94,16 +94,16 @@ def lookup_areas(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     return joined.select("sessionid", "geohash", "areas")
 
 
-def _in_box_cells(log: DataFrame) -> DataFrame:
-    """(geohash, p, n_rows) per in-box cell: its smallest point and its rows."""
+def _in_box_cell_rows(log: DataFrame, *keys: str) -> DataFrame:
+    """Rows per in-box (geohash, *keys) group with the smallest ``lat_deg``."""
     # Rows outside the box share the null cell. That group is dropped by an
     # aggregate-valued flag, which (unlike a test on the key) is not pushed below
     # the aggregate, so the parsing and cell expressions run once per row.
     cells = with_box_cell(log.select("long", "lat"))
     return (
-        cells.groupBy("geohash")
+        cells.groupBy("geohash", *keys)
         .agg(
-            F.min(F.struct("lon_deg", "lat_deg")).alias("p"),
+            F.min("lat_deg").alias("lat_deg"),
             F.count(F.lit(1)).alias("n_rows"),
             F.max(F.col("geohash").isNotNull()).alias("_in_box"),
         )
@@ -112,6 +112,21 @@ def _in_box_cells(log: DataFrame) -> DataFrame:
     )
 
 
+def _in_box_cells(log: DataFrame) -> DataFrame:
+    """(geohash, p, n_rows) per in-box cell: its smallest point and its rows.
+
+    The smallest point is a minimum over structs, which only a sort aggregate
+    computes. Log rows first go through a hash aggregate per (cell, longitude)
+    that keeps the smallest latitude, so the sort sees those groups, not rows,
+    and a hot cell is spread over tasks by longitude.
+    """
+    per_lon = _in_box_cell_rows(log, "lon_deg")
+    return per_lon.groupBy("geohash").agg(
+        F.min(F.struct("lon_deg", "lat_deg")).alias("p"),
+        F.sum("n_rows").alias("n_rows"),
+    )
+
+
 def _answered_cells(area_cache: DataFrame) -> DataFrame:
     """Cache cells with an answer (a non-null area list), as ``_cache_cell``."""
     return area_cache.where(F.col("areas").isNotNull()).select(
@@ -242,7 +257,7 @@ def area_cache_hit_rate(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     """
     answered = _answered_cells(area_cache)
     return (
-        _in_box_cells(log)
+        _in_box_cell_rows(log)
         .join(answered, F.col("geohash") == F.col("_cache_cell"), "left_outer")
         .select("geohash", "n_rows", F.col("_cache_cell").isNotNull().alias("answered"))
     )
