@@ -1,11 +1,27 @@
-"""How joins with the small dimension tables are planned.
-
-No join carries a broadcast hint. The dictionary, stop words and area cache
-are joined plainly, and Spark broadcasts them only after checking their size:
-the planner compares the table's estimated size (from file statistics) with
-``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks the
-measured size of the shuffled side at run time. A dimension that has grown
-past the threshold therefore falls back to a sort-merge join, where adaptive
-skew handling splits the partitions of hot keys (a dominant app id, a popular
-cell, the many rows without a stop key).
+"""Joins whose hot keys can be split over tasks.
+
+Adaptive execution splits an oversized partition of a sort-merge join only when
+both sides were shuffled for that join. An aggregate that is already partitioned
+by the join key is not shuffled again, so a hot key on the other side stays in
+one task. ``split_join`` compares the keys wrapped in a struct, which no earlier
+step is partitioned by: both sides are then shuffled for the join itself.
+
+No join carries a broadcast hint for a table that can grow: Spark broadcasts a
+side only after checking its size against ``spark.sql.autoBroadcastJoinThreshold``.
 """
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def split_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner") -> DataFrame:
+    """Equi-join on one column of each side; null keys match nothing.
+
+    ``how`` is inner, left, left_semi or left_anti. Column names of the two
+    sides must differ.
+    """
+    # Structs of nulls compare as equal, so null keys must not reach the right side.
+    right = right.where(F.col(right_key).isNotNull())
+    return left.join(right, F.struct(F.col(left_key).alias("k")) == F.struct(F.col(right_key).alias("k")), how)
