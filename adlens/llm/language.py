@@ -42,9 +42,7 @@ def top_grams(text: np.ndarray, n: int = PROFILE_GRAMS) -> tuple[np.ndarray, np.
 
 
 def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("text")
-        yield batch.set_column(at, "text", pc.utf8_lower(batch.column("text")))
+    return (b.append_column("lowered", pc.utf8_lower(b.column("text"))) for b in batches)
 
 
 def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
@@ -59,7 +57,7 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, dict[int, float]] = {}
-        for rows, data, offsets in blocks(_lowered(batches)):
+        for rows, data, offsets in blocks(_lowered(batches), "lowered"):
             for i, lang in enumerate(rows.column("lang").to_pylist()):
                 found, counts = top_grams(data[offsets[i] : offsets[i + 1]])
                 own = sums.setdefault(lang, {})
@@ -78,9 +76,11 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
     return {r.lang: np.array(r.grams, np.int64) for r in ranked.collect()}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray], keep_text: bool = False) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1: how far the best profile leads) in place of any such columns.
 
+    The text column is left out unless ``keep_text``.
+
     A text that is null or has no letter gets ``und`` and score 0, as does every
     text when there are no profiles. Equal distances go to the first language by name.
     """
@@ -100,20 +100,21 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         return names[best], 1.0 - distances[best] / max(1, min(others, default=PROFILE_GRAMS * len(grams)))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(_lowered(batches)):
+        for rows, data, offsets in blocks(_lowered(batches), "lowered"):
             letters = pc.fill_null(pc.match_substring_regex(rows.column("text"), r"\p{L}"), False).to_pylist()
             found = [
                 predict(top_grams(data[offsets[i] : offsets[i + 1]])[0]) if has and names else (UNKNOWN, 0.0)
                 for i, has in enumerate(letters)
             ]
             langs, scores = zip(*found)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("row"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"]
-            )
+            found = [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), *found], [*kept, "lang_pred", "score"])
 
     keep = docs.drop("lang_pred", "score")
     rows = keep.select(F.struct(*[F.col(f"`{c}`") for c in keep.columns if c != "text"]).alias("row"), F.col("text").cast("string"))
-    return rows.mapInArrow(scored, rows.drop("text").schema.add("lang_pred", "string").add("score", "double")).select("row.*", "lang_pred", "score")
+    kept = ["row", "text"] if keep_text else ["row"]
+    found = rows.mapInArrow(scored, rows.select(*kept).schema.add("lang_pred", "string").add("score", "double"))
+    return found.select("row.*", *kept[1:], "lang_pred", "score")
 
 
 def held_out(modulus: int = HOLD_OUT):

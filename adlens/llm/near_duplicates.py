@@ -241,6 +241,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, and one of each repeated row."""
+    found = near_duplicates(docs, shingle_words)
+    by_key = found.groupBy("row_key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    marked = _stored(by_key.where("not kept or rows > 1").withColumnRenamed("row_key", "marked_key"), "rows-to-drop")
+    keyed = docs.withColumn("_row_key", row_key())
+    single = split_join(keyed, marked, "_row_key", "marked_key", "left_anti")
+    repeated = split_join(keyed, marked.where("kept"), "_row_key", "marked_key", "left_semi").dropDuplicates(["_row_key"])
+    return single.unionByName(repeated).drop("_row_key")
+
+
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate group by four-word shingles, and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"), 4).drop("row_key")

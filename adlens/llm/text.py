@@ -20,8 +20,9 @@ _MASK = (1 << 64) - 1
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-_BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
+BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_WORD_CODES = BYTE_CODES.copy()
+_WORD_CODES[ord("A") : ord("Z") + 1] = _WORD_CODES[ord("a") : ord("z") + 1]
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -96,6 +97,11 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word; equal words have equal hashes wherever they stand."""
+    return range_hashes(data, starts, ends, _WORD_CODES)
+
+
+def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of the bytes of each range; starts and ends both rise."""
     out = np.empty(len(starts), np.uint64)
     first = 0
     while first < len(starts):
@@ -104,7 +110,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         part = data[begin : ends[last - 1]]
         up, down = _power_tables(len(part) + 1)
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[part] * up[: len(part)], out=sums[1:])
+        np.cumsum(codes[part] * up[: len(part)], out=sums[1:])
         s, e = starts[first:last] - begin, ends[first:last] - begin
         out[first:last] = (sums[e] - sums[s]) * down[s]
         first = last
