@@ -5,7 +5,8 @@ is its smallest values. Inverted lists hold every run of three neighbouring
 sketch values: sets whose smallest values mostly agree share such a run. Each
 document is compared with the first document of the list that it shares most runs
 with, which joins even a huge group of copies by one comparison per document.
-Only pairs that are still in different groups are then compared with each other.
+Pairs that are still in different groups are then compared if they share one of
+their rarest sketch values.
 Every link is confirmed on the full shingle sets.
 """
 
@@ -129,20 +130,47 @@ def _first_pairs(lists: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("runs", "b")).getField("b").alias("b"))
 
 
-def _pairs_between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): pairs that share a run and have close sizes but different groups so far."""
-    grouped = split_join(lists, groups, "set_id", "member", "left").select(
-        "run", "set_id", "n", F.coalesce("group_id", "set_id").alias("group_id")
+def _retained_values(sets: DataFrame) -> DataFrame:
+    """(value, set_id, n): the LISTED smallest sketch values of each set."""
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = [np.frombuffer(s, np.int64)[:LISTED] for s in batch.column("sketch").to_pylist()]
+            counts = [len(v) for v in values]
+            others = [pa.array(np.repeat(batch.column(c).to_numpy(zero_copy_only=False), counts)) for c in ("set_id", "n")]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *values])), *others], ["value", "set_id", "n"])
+
+    return sets.select("set_id", "n", "sketch").mapInArrow(spread, "value long, set_id long, n long")
+
+
+def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(a, b): pairs of close sizes in different groups so far that share one of their rarest values.
+
+    At most a fifth of a set's values can be missing from a similar set, so the
+    two share one of the rarest few. Values that only one group has come first and
+    are not listed: texts that share a common passage but have much of their own
+    never meet.
+    """
+    values = split_join(_retained_values(sets), groups, "set_id", "member", "left").select(
+        "value", "set_id", "n", F.coalesce("group_id", "set_id").alias("group_id")
+    )
+    uses = values.groupBy(F.col("value").alias("used")).agg(
+        F.when(F.min("group_id") == F.max("group_id"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("uses")
+    )
+    may_differ = F.when(F.col("n") <= LISTED, F.floor(F.col("n") * (100 - SIMILARITY_PERCENT) / 100)).otherwise(LISTED // 2)
+    rarest = (
+        split_join(values, uses, "value", "used")
+        .groupBy("set_id", "n", "group_id")
+        .agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("values"))
+        .select("set_id", "n", "group_id", F.explode(F.slice("values", F.lit(1), may_differ.cast("int") + 1)).alias("v"))
+        .where("v.uses > 0")
+    )
+    listed = _stored(rarest.select("set_id", "n", "group_id", F.col("v.value").alias("value")), "rarest-values")
+    left, right = (
+        listed.select(F.col("value").alias(f"at_{s}"), F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("group_id").alias(f"g_{s}"))
+        for s in ("a", "b")
     )
-    mixed = grouped.groupBy(F.col("run").alias("mixed_run")).agg(
-        F.min("group_id").alias("low"), F.max("group_id").alias("high")
-    ).where("low < high").select("mixed_run")
-    # Sizes fall in bands of the similarity's width; close sets meet in one of two.
-    band = F.floor(F.log("n") / float(-np.log(SIMILARITY_PERCENT / 100))).cast("int")
-    open_lists = split_join(grouped, mixed, "run", "mixed_run", "left_semi").withColumn("band", F.explode(F.array(band, band + 1)))
-    left = open_lists.select(F.xxhash64("run", "band").alias("at"), F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("group_id").alias("g_a"))
-    right = open_lists.select(F.xxhash64("run", "band").alias("at_b"), F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("group_id").alias("g_b"))
-    pairs = split_join(left, right, "at", "at_b").where((F.col("g_a") < F.col("g_b")) & _close_sizes("n_a", "n_b"))
+    pairs = split_join(left, right, "at_a", "at_b").where((F.col("g_a") < F.col("g_b")) & _close_sizes("n_a", "n_b"))
     return pairs.select("a", "b").distinct()
 
 
@@ -226,7 +254,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     links = _stored(_confirmed(_first_pairs(lists), sets, docs, shingle_words), "links")
     as_groups = lambda e: component_edges(e, "a", "b").select(F.col("hi").alias("member"), F.col("lo").alias("group_id"))
     groups = as_groups(links)
-    left_over = _stored(_estimated_alike(_pairs_between_groups(lists, groups), sets), "pairs-between-groups")
+    left_over = _stored(_estimated_alike(_pairs_between_groups(sets, groups), sets), "pairs-between-groups")
     if not left_over.isEmpty():
         more = _confirmed(left_over, sets, docs, shingle_words)
         groups = as_groups(groups.select(F.col("member").alias("a"), F.col("group_id").alias("b")).unionByName(more))
