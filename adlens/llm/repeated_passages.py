@@ -26,13 +26,15 @@ from adlens.session import read_table, scratch_path
 
 MIN_BYTES = 50
 PIECE_BYTES = 16
-STRETCHES_AT_ONCE = 1_000_000
-LONGEST_STRETCH = 60_000
+STRETCHES_AT_ONCE = 400_000
+SHARDS_PER_PARTITION = 16  # a shard is sorted in memory, so it is smaller than a partition
+LONGEST_STRETCH = 256  # a repeated word or line makes long stretches; in parts they equal each other
 _SEPARATOR = 0xFF  # no byte of UTF-8
 
 _STRETCHES = "shard int, pieces binary, hashes binary, doc_ids binary, row_keys binary, docs binary, starts binary, lengths binary"
 _FOUND = "shard int, row_keys binary, starts binary, lengths binary, kinds binary"
 _CONTEXTS = "shard int, doc_ids binary, row_keys binary, starts binary, lengths binary, bytes binary"
+# A stretch to compare carries the number of its shard on top of _COMPARE.
 _REPEAT, _COMPARE = 1, 2
 
 
@@ -60,10 +62,13 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     whole = np.arange(n) + MIN_BYTES <= offsets[text + 1]
     new = np.ones(n, bool)
     new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])
-    new[::LONGEST_STRETCH] = True
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, n))
     first, count = first[whole[first]], count[whole[first]]
+    parts = -(-count // LONGEST_STRETCH)
+    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first, count = np.repeat(first, parts) + part * LONGEST_STRETCH, np.repeat(count, parts) - part * LONGEST_STRETCH
+    count = np.minimum(count, LONGEST_STRETCH)
     return least[first], text[first], first - offsets[text[first]], count
 
 
@@ -116,7 +121,7 @@ def _by_document(keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray, kind
     for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
         if b > a:
             own = order[a:b]
-            rows.append((s, keys[own].tobytes(), starts[own].astype("<u4").tobytes(), lengths[own].astype("<u4").tobytes(), kinds[own].astype("u1").tobytes()))
+            rows.append((s, keys[own].tobytes(), starts[own].astype("<u4").tobytes(), lengths[own].astype("<u4").tobytes(), kinds[own].astype("<u4").tobytes()))
     return pa.Table.from_batches([_batch(rows, _FOUND)])
 
 
@@ -154,7 +159,9 @@ def _match_stretches(sent: DataFrame, shards: int) -> DataFrame:
         kinds[same] = _COMPARE
         some = kinds > 0
         own = several[some]
-        return _by_document(keys[own], starts[own], counts[own], kinds[some], shards)
+        marks = kinds[some].astype(np.int64)
+        marks[marks == _COMPARE] += table.column("shard")[0].as_py()
+        return _by_document(keys[own], starts[own], counts[own], marks, shards)
 
     return sent.groupBy("shard").applyInArrow(match, _FOUND)
 
@@ -165,7 +172,7 @@ def _save_found(found: DataFrame, folder: str) -> None:
     def save(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         keys = joined(table, "row_keys", "<u8")
-        values = np.stack([joined(table, "starts", "<u4"), joined(table, "lengths", "<u4"), joined(table, "kinds", "u1").astype("<u4")], axis=1)
+        values = np.stack([joined(table, "starts", "<u4"), joined(table, "lengths", "<u4"), joined(table, "kinds", "<u4")], axis=1)
         order = np.argsort(keys, kind="stable")
         save_array(folder, f"keys-{shard}", keys[order])
         save_array(folder, f"stretches-{shard}", values[order])
@@ -190,25 +197,20 @@ def _send_contexts(docs: DataFrame, folder: str, shards: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
-            ids, keys, starts, counts, begins = [], [], [], [], []
+            ids, keys, starts, counts, marks, begins = [], [], [], [], [], []
             for i, (doc_id, key) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("row_key").to_pylist())):
                 found = _found(folder, key, shards)
-                found = found[found[:, 2] == _COMPARE]
+                found = found[found[:, 2] >= _COMPARE]
                 ids.append(np.full(len(found), doc_id if doc_id is not None else 0))
                 keys.append(np.full(len(found), key))
                 starts.append(found[:, 0])
                 counts.append(found[:, 1])
+                marks.append(found[:, 2])
                 begins.append(found[:, 0] + offsets[i])
-            ids, keys, starts, counts, begins = (np.concatenate(x).astype(np.int64) for x in (ids, keys, starts, counts, begins))
+            ids, keys, starts, counts, marks, begins = (np.concatenate(x).astype(np.int64) for x in (ids, keys, starts, counts, marks, begins))
             if not len(ids):
                 continue
-            # The first string of a stretch has the same smallest piece as the others.
-            piece_at = begins[:, None] + np.arange(MIN_BYTES - PIECE_BYTES + 1)
-            order = np.argsort(piece_at, axis=None, kind="stable")
-            flat = piece_at.ravel()[order]
-            hashes = np.empty(len(flat), np.uint64)
-            hashes[order] = mix(range_hashes(data, flat, flat + PIECE_BYTES))
-            shard = shard_of(hashes.reshape(piece_at.shape).min(axis=1), shards)
+            shard = marks - _COMPARE
             out = []
             for s in np.unique(shard).tolist():
                 own = np.flatnonzero(shard == s)
@@ -221,7 +223,7 @@ def _send_contexts(docs: DataFrame, folder: str, shards: int) -> DataFrame:
 
 def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(suffixes in order of their first 64 bytes, place of each suffix), by doubling the compared length."""
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
     key = np.zeros(len(text), np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i : i + len(text)]
@@ -229,14 +231,17 @@ def suffix_order(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     while True:
         order = np.argsort(key, kind="stable")
         if length >= 64:
-            place = np.empty(len(text), np.int64)
-            place[order] = np.arange(len(text))
-            return order, place
-        sorted_keys = key[order]
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])).astype(np.uint64)
-        after = np.concatenate([rank[length:], np.zeros(min(length, len(text)), np.uint64)])[: len(text)]
-        key = rank << np.uint64(32) | after
+            place = np.empty(len(text), np.int32)
+            place[order] = np.arange(len(text), dtype=np.int32)
+            return order.astype(np.int32), place
+        key = key[order]
+        new = np.ones(len(text), bool)
+        np.not_equal(key[1:], key[:-1], out=new[1:])
+        key[order] = np.cumsum(new, dtype=np.uint32)
+        del order, new
+        after = key[length:].copy()
+        key <<= np.uint64(32)
+        key[: len(after)] |= after
         length *= 2
 
 
@@ -250,11 +255,11 @@ def shared_prefixes(text: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndarr
     """
     order, place = suffix_order(text)
     n = len(text)
-    following = np.where(order + 1 < n, place[np.minimum(order + 1, n - 1)], -1)
+    following = np.append(place[1:], np.int32(-1))[order]
     first = text[order]
     parted = np.ones(n, bool)
     parted[1:] = first[1:] != first[:-1]
-    together = np.flatnonzero(~parted)
+    together = np.flatnonzero(~parted).astype(np.int32)
     for _ in range(length - 1):
         interval = np.cumsum(parted, dtype=np.int32)
         here, before = following[together], following[together - 1]
@@ -273,10 +278,10 @@ def _compare_contexts(sent: DataFrame, shards: int) -> DataFrame:
         sizes = counts + MIN_BYTES
         begins = np.cumsum(sizes) - sizes
         order, parted = shared_prefixes(text)
-        context = np.repeat(np.arange(len(ids)), sizes)
-        within = np.arange(len(text)) - begins[context]
-        whole = (within < counts[context])[order]
-        group = np.cumsum(parted)[whole]
+        context = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        within = np.arange(len(text), dtype=np.int32) - begins.astype(np.int32)[context]
+        whole = (within < counts.astype(np.int32)[context])[order]
+        group = np.cumsum(parted, dtype=np.int32)[whole]
         suffix = order[whole]
         owner = ids[context[suffix]]
         first, times = runs_of(group)
@@ -303,7 +308,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     not repeat each other; a null text is empty.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = _keyed(docs)
     stretch_folder, border_folder = scratch_path(spark, "stretches"), scratch_path(spark, "borders")
     _save_found(_match_stretches(_send_stretches(keyed, shards), shards), stretch_folder)

@@ -49,9 +49,9 @@ class TextEncoder:
         if len(self._memo) > MEMO_ENTRIES:
             self._memo.clear()
         memo = self._memo
-        new = list({r for text in runs for r in text if r not in memo})
+        new = list(set().union(*runs).difference(memo))
         memo.update(zip(new, self._encode_whole(new)))
-        out = [b"".join([memo[r] for r in text]) + end for text in runs]
+        out = [b"".join(map(memo.__getitem__, text)) + end for text in runs]
         for r in new:
             if len(r) > 40:
                 del memo[r]
