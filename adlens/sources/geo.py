@@ -1,90 +1,77 @@
 """Reverse-geocoder replies: tolerant parsing of the JSON bodies.
 
 Replies quote every leaf and write ``[]`` for an absent value, lists can mix
-objects with other elements, and some bodies are cut off. Each level is read
-as JSON text and narrowed one step at a time, so an odd element only drops
-itself and a malformed body only drops its own reply.
+objects with other elements, and some bodies are cut off. Bodies are read as
+variants, which keep JSON types: a string that looks like a list or an object
+stays a string, and an odd element only drops itself.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adlens.functions.once import evaluate_once
 
-_S = T.StringType()
-
-
-def _text_fields(*names: str) -> T.StructType:
-    return T.StructType([T.StructField(n, _S) for n in names])
-
-
-_BODY = _text_fields("status", "regeocode")
-_REGEOCODE = _text_fields("formatted_address", "pois", "addressComponent")
-_ADDRESS = _text_fields("businessAreas")
-_AREA = _text_fields("name")
-_POI = _text_fields("name", "businessarea", "type")
-_TEXT_LIST = T.ArrayType(_S)
-
 # A whole number other than zero, as text.
 _NONZERO_WHOLE = r"\A[+-]?0*[1-9][0-9]*\z"
 
 
-def _starts(c: Column, ch: str) -> Column:
-    return F.coalesce(c.startswith(ch), F.lit(False))
+def _is(value: Column, kind: str) -> Column:
+    """Whether a variant is a JSON ``STRING``, ``OBJECT`` or ``ARRAY``; a missing one is not."""
+    return F.coalesce(F.schema_of_variant(value).startswith(kind), F.lit(False))
+
 
+def _at(value: Column, path: str) -> Column:
+    return F.try_variant_get(value, path, "variant")
 
-def _object(text: Column, schema: T.StructType) -> Column:
-    """Parse ``text`` as a JSON object of text fields, or null if it is no object."""
-    return F.when(_starts(text, "{"), F.from_json(text, schema))
 
+def _elements(value: Column) -> Column:
+    """Elements of a JSON list, or [] if it is no list."""
+    listed = F.when(_is(value, "ARRAY"), F.try_variant_get(value, "$", "array<variant>"))
+    return F.coalesce(listed, F.array().cast("array<variant>"))
 
-def _list(text: Column) -> Column:
-    """Parse ``text`` as a JSON list of element texts, or [] if it is no list."""
-    empty = F.array().cast("array<string>")
-    return F.coalesce(F.when(_starts(text, "["), F.from_json(text, _TEXT_LIST)), empty)
 
+def _string(value: Column) -> Column:
+    """Text of a JSON string; any other value gives null."""
+    return F.when(_is(value, "STRING"), F.try_variant_get(value, "$", "string"))
 
-def _string_leaf(text: Column) -> Column:
-    """Text of a JSON string leaf; lists and objects (such as ``[]``) give null."""
-    return F.when(~_starts(text, "[") & ~_starts(text, "{"), text)
 
+def _text(value: Column) -> Column:
+    """Text of a JSON string, the JSON of any other value, null for null or absent."""
+    other = F.when(~_is(value, "VOID"), F.to_json(value))
+    return F.coalesce(_string(value), other)
 
-def _objects(texts: Column) -> Column:
-    return F.filter(texts, lambda t: _starts(t, "{"))
+
+def _objects(values: Column) -> Column:
+    return F.filter(values, lambda v: _is(v, "OBJECT"))
 
 
 def valid_replies(responses: DataFrame) -> DataFrame:
     """Replies whose ``status`` is a non-zero whole number and whose
     ``regeocode`` is an object with at least one field.
 
-    Adds ``regeo`` (formatted_address, pois, addressComponent as JSON text).
-    Malformed bodies and failed replies are skipped, never raised. Each body
-    is parsed once: the parsed value comes out of a one-element ``explode``,
-    which the optimizer does not inline into the validity filter.
+    Adds ``regeo``, that object as a variant. Malformed bodies and failed replies
+    are skipped, never raised; a body that repeats a key is malformed. Each body
+    is parsed once: the parsed value comes out of an ``explode``, which the
+    optimizer does not inline into the validity filter.
     """
-    parsed = responses.select(
-        *responses.columns, F.explode(F.array(F.from_json(F.col("body"), _BODY))).alias("_body")
-    )
-    regeo_text = F.col("_body.regeocode")
-    status_ok = F.coalesce(F.col("_body.status").rlike(_NONZERO_WHOLE), F.lit(False))
-    regeo_ok = _starts(regeo_text, "{") & F.coalesce(
-        F.size(F.json_object_keys(regeo_text)) > 0, F.lit(False)
-    )
-    return parsed.where(status_ok & regeo_ok).select(
-        *responses.columns, F.from_json(regeo_text, _REGEOCODE).alias("regeo")
-    )
+    # As the only element of a list, a body with anything after its object is no JSON.
+    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
+    parsed = responses.select(*responses.columns, F.explode(F.when(F.size(elements) == 1, elements)).alias("_body"))
+    status, regeo = _at(F.col("_body"), "$.status"), _at(F.col("_body"), "$.regeocode")
+    number = _is(status, "STRING") | _is(status, "BIGINT")
+    status_ok = number & F.coalesce(F.try_variant_get(status, "$", "string").rlike(_NONZERO_WHOLE), F.lit(False))
+    regeo_ok = _is(regeo, "OBJECT") & (F.schema_of_variant(regeo) != "OBJECT<>")
+    return parsed.where(_is(F.col("_body"), "OBJECT") & status_ok & regeo_ok).select(*responses.columns, regeo.alias("regeo"))
 
 
-def _area_texts() -> Column:
-    address = _object(F.col("regeo.addressComponent"), _ADDRESS)
-    return _list(address.getField("businessAreas"))
+def _areas() -> Column:
+    return _elements(_at(F.col("regeo"), "$.addressComponent.businessAreas"))
 
 
-def _poi_texts() -> Column:
-    return _list(F.col("regeo.pois"))
+def _pois() -> Column:
+    return _elements(_at(F.col("regeo"), "$.pois"))
 
 
 def reply_summary(responses: DataFrame) -> DataFrame:
@@ -92,24 +79,22 @@ def reply_summary(responses: DataFrame) -> DataFrame:
     return valid_replies(responses).select(
         "request_id",
         "location",
-        _string_leaf(F.col("regeo.formatted_address")).alias("formatted_address"),
-        F.size(_objects(_poi_texts())).cast("int").alias("n_pois"),
-        F.size(_objects(_area_texts())).cast("int").alias("n_areas"),
+        _string(_at(F.col("regeo"), "$.formatted_address")).alias("formatted_address"),
+        F.size(_objects(_pois())).cast("int").alias("n_pois"),
+        F.size(_objects(_areas())).cast("int").alias("n_areas"),
     )
 
 
-def area_names(area_texts: Column) -> Column:
-    """Names of the area objects in a list, in order; non-objects and non-text names skipped."""
-    names = F.transform(
-        _objects(area_texts), lambda o: _string_leaf(F.from_json(o, _AREA).getField("name"))
-    )
+def area_names(areas: Column) -> Column:
+    """Names of the area objects in a list, in order; non-objects and names that are no strings skipped."""
+    names = F.transform(_objects(areas), lambda o: _string(_at(o, "$.name")))
     return F.filter(names, lambda n: n.isNotNull())
 
 
 def business_areas(responses: DataFrame) -> DataFrame:
     """Business-area names of each valid reply, in list order, repeats kept."""
     return valid_replies(responses).select(
-        "request_id", "location", area_names(_area_texts()).alias("areas")
+        "request_id", "location", area_names(_areas()).alias("areas")
     )
 
 
@@ -119,14 +104,13 @@ def flatten_pois(responses: DataFrame) -> DataFrame:
     A field holding text gives the text, ``[]`` gives '[]', absent gives null.
     """
     exploded = valid_replies(responses).select(
-        "request_id", F.posexplode(_poi_texts()).alias("position", "poi")
-    ).where(_starts(F.col("poi"), "{"))
-    p = F.from_json(F.col("poi"), _POI)
+        "request_id", F.posexplode(_pois()).alias("position", "poi")
+    ).where(_is(F.col("poi"), "OBJECT"))
     return evaluate_once(
         exploded,
         ["request_id"],
         position=F.col("position").cast("int"),
-        name=p.getField("name"),
-        businessarea=p.getField("businessarea"),
-        type=p.getField("type"),
+        name=_text(_at(F.col("poi"), "$.name")),
+        businessarea=_text(_at(F.col("poi"), "$.businessarea")),
+        type=_text(_at(F.col("poi"), "$.type")),
     )
