@@ -57,11 +57,13 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("input_dir")
     j.add_argument("cache_root")
     j.add_argument("version")
+    j.add_argument("--previous", help="version of cache_root to start from instead of the area_cache table")
 
     j = jobs.add_parser("publish-lookup", help="upsert the app dictionary into a new lookup version")
     j.add_argument("input_dir")
     j.add_argument("lookup_root")
     j.add_argument("version")
+    j.add_argument("--previous", help="version of lookup_root to start from instead of the app_lookup table")
 
     j = jobs.add_parser("profiles", help="refresh the area cache, build user profiles, write them")
     j.add_argument("input_dir")
@@ -92,9 +94,11 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif args.job == "city-json":
         sinks.write_json_lines(reports.city_counts(spark, args.input_dir), args.out)
     elif args.job == "refresh-cache":
-        sinks.write_version(geo.refresh_area_cache(spark, args.input_dir), args.cache_root, args.version)
+        start = sinks.version_path(args.cache_root, args.previous) if args.previous else None
+        sinks.write_version(geo.refresh_area_cache(spark, args.input_dir, start), args.cache_root, args.version)
     elif args.job == "publish-lookup":
-        sinks.write_version(ingest.publish_app_lookup(spark, args.input_dir), args.lookup_root, args.version)
+        start = sinks.version_path(args.lookup_root, args.previous) if args.previous else None
+        sinks.write_version(ingest.publish_app_lookup(spark, args.input_dir, start), args.lookup_root, args.version)
     elif args.job == "profiles":
         profiles.user_profiles(spark, args.input_dir).write.mode("errorifexists").parquet(args.out)
     elif args.job == "cells":

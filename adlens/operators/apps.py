@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import split_join
+
 
 # Placeholder app names ("other", "unknown") that are replaced by the dictionary name.
 PLACEHOLDER_NAMES = ["其他", "未知"]
@@ -18,9 +20,10 @@ def with_resolved_app_name(log: DataFrame, app_dict: DataFrame, out: str = "reso
     """
     d = app_dict.select(F.col("appid").alias("_dict_appid"), F.col("appname").alias("_dict_name"))
     placeholder = F.coalesce(F.col("appname").isin(PLACEHOLDER_NAMES), F.lit(False))
-    joined = log.join(d, (F.col("appid") == F.col("_dict_appid")) & placeholder, "left")
+    keyed = log.withColumn("_placeholder_appid", F.when(placeholder, F.col("appid")))
+    joined = split_join(keyed, d, "_placeholder_appid", "_dict_appid", "left")
     resolved: Column = F.when(placeholder, F.col("_dict_name")).otherwise(F.col("appname"))
-    return joined.withColumn(out, resolved).drop("_dict_appid", "_dict_name")
+    return joined.withColumn(out, resolved).drop("_placeholder_appid", "_dict_appid", "_dict_name")
 
 
 def resolve_app_names(log: DataFrame, app_dict: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import split_join
 from adlens.session import checkpoint_dir
 
 DEFAULT_MAX_ROUNDS = 200
@@ -49,7 +50,7 @@ def _large_star(e: DataFrame) -> DataFrame:
     # u's closed neighbourhood. Edges (v, u) with v > u are exactly those where
     # u is the ``lo`` side, and m(u) is the smallest ``lo`` among u's own edges.
     mins = e.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-    return e.join(mins, F.col("lo") == F.col("u"), "left").select(
+    return split_join(e, mins, "lo", "u", "left").select(
         "hi",
         F.coalesce(F.col("m"), F.col("lo")).alias("lo"),
         F.col("m").isNotNull().alias("changed"),
@@ -64,7 +65,7 @@ def _small_star(e: DataFrame) -> DataFrame:
         F.min("lo").alias("m"), F.max("changed").alias("c")
     )
     leaves = (
-        e.join(mins, F.col("hi") == F.col("u"))
+        split_join(e, mins, "hi", "u")
         .where(F.col("lo") != F.col("m"))
         .select(F.col("lo").alias("hi"), F.col("m").alias("lo"), F.lit(True).alias("changed"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.identity import identified_rows
+from adlens.operators.joins import split_join
 from adlens.operators.tags import Tagger, apply_taggers
 
 
@@ -19,7 +20,7 @@ def rows_with_profile(log: DataFrame, components: DataFrame) -> DataFrame:
     """(sessionid, anchor, profile_id) for every identified row."""
     rows = identified_rows(log, "sessionid").select("sessionid", "anchor")
     comp = components.select(F.col("id").alias("_cid"), "profile_id")
-    return rows.join(comp, F.col("anchor") == F.col("_cid")).select(
+    return split_join(rows, comp, "anchor", "_cid").select(
         "sessionid", "anchor", "profile_id"
     )
 
@@ -35,7 +36,7 @@ def anchor_tag_weights(
 
 def _to_profiles(per_anchor: DataFrame, components: DataFrame, cols: list[str]) -> DataFrame:
     comp = components.select(F.col("id").alias("_cid"), "profile_id")
-    return per_anchor.join(comp, F.col("anchor") == F.col("_cid")).select("profile_id", *cols)
+    return split_join(per_anchor, comp, "anchor", "_cid").select("profile_id", *cols)
 
 
 def merge_tags(anchor_weights: DataFrame, components: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def reconcile_reports(long: DataFrame) -> DataFrame:
     for m in MEASURES:
         a, b = F.col(m), F.col(f"_loc_{m}")
         if m in MONEY_MEASURES:
-            eq = F.abs(a - b) <= F.lit(MONEY_TOLERANCE) * F.greatest(F.abs(a), F.abs(b), F.lit(1.0))
+            eq = F.abs(a - b) <= F.lit(MONEY_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
         else:
             eq = a == b
         same = eq if same is None else same & eq

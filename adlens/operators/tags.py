@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import split_join
 from adlens.functions.text import non_blank, split_tokens
 from adlens.operators.apps import with_resolved_app_name
 
@@ -193,4 +194,4 @@ def apply_taggers(
 
 def _drop_stop_words(tags: DataFrame, stopwords: DataFrame) -> DataFrame:
     words = stopwords.select(F.col("word").alias("_stop_word"))
-    return tags.join(words, F.col("stop_key") == F.col("_stop_word"), "left_anti")
+    return split_join(tags, words, "stop_key", "_stop_word", "left_anti")

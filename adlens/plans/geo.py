@@ -59,11 +59,14 @@ def cells_to_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.cells_to_resolve(_points(spark, data_dir), area_cache(spark, data_dir))
 
 
-def refresh_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole refreshed area cache (not yet written)."""
-    return A.refresh_area_cache(
-        _points(spark, data_dir), area_cache(spark, data_dir), geo_responses(spark, data_dir)
-    )
+def refresh_area_cache(spark: SparkSession, data_dir: str, previous: str | None = None) -> DataFrame:
+    """The whole refreshed area cache (not yet written).
+
+    Starts from the cache version at the path ``previous``, or from the
+    ``area_cache`` table of ``data_dir``.
+    """
+    cache = spark.read.parquet(previous).select("geohash", "areas") if previous else area_cache(spark, data_dir)
+    return A.refresh_area_cache(_points(spark, data_dir), cache, geo_responses(spark, data_dir))
 
 
 def refreshed_area_cache(spark: SparkSession, data_dir: str) -> DataFrame:

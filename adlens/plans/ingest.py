@@ -58,7 +58,12 @@ def upsert_lookup(lookup: DataFrame, updates: DataFrame, key: str = "appid") ->
     return kept.unionByName(updates)
 
 
-def publish_app_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The app lookup after upserting the dictionary's id-to-name pairs."""
-    lookup = read_table(spark, data_dir, "app_lookup").select("appid", "appname")
+def publish_app_lookup(spark: SparkSession, data_dir: str, previous: str | None = None) -> DataFrame:
+    """The app lookup after upserting the dictionary's id-to-name pairs.
+
+    Starts from the published version at the path ``previous``, or from the
+    ``app_lookup`` table of ``data_dir``.
+    """
+    stored = spark.read.parquet(previous) if previous else read_table(spark, data_dir, "app_lookup")
+    lookup = stored.select("appid", "appname")
     return upsert_lookup(lookup, load_app_dict(spark, data_dir))

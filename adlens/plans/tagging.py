@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators.joins import split_join
 from adlens.functions.text import split_tokens
 from adlens.operators import tags as T
 from adlens.plans.common import ad_log, app_dict, stopwords
@@ -31,7 +32,7 @@ def keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = _log(spark, data_dir, "keywords").select(
         "sessionid", F.explode(split_tokens(F.col("keywords"), "|")).alias("token")
     )
-    return tokens.join(stopwords(spark, data_dir), F.col("token") == F.col("word"), "left_anti")
+    return split_join(tokens, stopwords(spark, data_dir), "token", "word", "left_anti")
 
 
 def tag_ad_slot(spark: SparkSession, data_dir: str) -> DataFrame:

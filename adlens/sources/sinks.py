@@ -35,9 +35,14 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
+def version_path(root: str, version: str) -> str:
+    """Where version ``version`` of a published table lies."""
+    return f"{root.rstrip('/')}/version={version}"
+
+
 def write_version(df: DataFrame, root: str, version: str) -> str:
     """Write ``df`` as Parquet version ``version`` under ``root``; an existing version is never replaced."""
-    path = f"{root.rstrip('/')}/version={version}"
+    path = version_path(root, version)
     df.write.mode("errorifexists").parquet(path)
     return path
 
