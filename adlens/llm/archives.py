@@ -223,6 +223,6 @@ def arc_to_warc(archives: DataFrame, newest: Column, min_bytes: int = 0) -> str:
     """Convert ARC files to a new folder of WARC files with repeated payloads as revisits; returns the folder."""
     spark = archives.sparkSession
     converted, folder = scratch_path(spark, "converted-records"), scratch_path(spark, "warc")
-    convert_arc(archives).write.parquet(converted)
+    convert_arc(archives).write.parquet(converted, compression="zstd")
     write_warc(mark_revisits(spark.read.schema(CONVERTED).parquet(converted), newest, min_bytes), folder)
     return folder
