@@ -3,11 +3,12 @@
 One hash function orders the shingles of all documents, and a document's sketch
 is its smallest values. Inverted lists hold every run of three neighbouring
 sketch values: sets whose smallest values mostly agree share such a run. Each
-document is compared with the first document of the list that it shares most runs
-with, which joins even a huge group of copies by one comparison per document.
-Pairs that are still in different groups are then compared if they share one of
-their rarest sketch values.
-Every link is confirmed on the full shingle sets.
+document is compared with the most central document of its lists, which joins even
+a huge group of copies by one comparison per document. Pairs that are still in
+different groups are then compared if they share one of their rarest sketch values.
+Comparisons look full shingle sets up in shared files: the smallest values of the
+union estimate the similarity, and whole sets confirm it. Pairs are compared where
+they meet and never stored.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.llm.arrays import joined, mapped_array, save_array, shard_of
 from adlens.llm.text import blocks, hashed_words, mix
 from adlens.operators.components import component_edges
 from adlens.operators.joins import split_join
@@ -28,9 +31,11 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH = 64
 LISTED = 32
-MEMBERS_PER_TASK_GROUP = 500
-# A true similarity of 0.8 is estimated below this from 64 values about once in a billion pairs.
-_ESTIMATE_SLACK = 0.3
+USES_PER_PART = 500
+UNION_SKETCH = 256
+VALUES_HELD = 4_000_000
+# Of a union's 256 smallest values, a similarity of 0.8 shows less than 0.65 about once in a billion pairs.
+_ESTIMATE_SLACK = 0.15
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -119,14 +124,21 @@ def _close_sizes(a: str, b: str):
 
 
 def _first_pairs(lists: DataFrame) -> DataFrame:
-    """(a, b): each set with the first set of the list that it shares most runs with."""
-    heads = lists.groupBy(F.col("run").alias("head_run")).agg(
-        F.min(F.struct("set_id", "n")).alias("head"), F.count(F.lit(1)).alias("listed")
-    ).where("listed > 1")
-    shared = split_join(lists, heads, "run", "head_run").where(
+    """(a, b): each set with the most central set of the lists that it is in.
+
+    A set is central if many others share its runs. Copies that were edited in
+    different places resemble their original more than each other; the original
+    shares the most, so all of them meet it.
+    """
+    lengths = lists.groupBy(F.col("run").alias("listed_run")).agg(F.count(F.lit(1)).alias("listed")).where("listed > 1")
+    shared = _stored(split_join(lists, lengths, "run", "listed_run").select("run", "set_id", "n", "listed"), "shared-runs")
+    weights = shared.groupBy(F.col("set_id").alias("weighed")).agg(F.sum("listed").alias("weight"))
+    weighed = split_join(shared, weights, "set_id", "weighed").select("run", "set_id", "n", "weight")
+    heads = weighed.groupBy(F.col("run").alias("head_run")).agg(F.max(F.struct("weight", "set_id", "n")).alias("head"))
+    met = split_join(weighed, heads, "run", "head_run").where(
         (F.col("set_id") != F.col("head.set_id")) & _close_sizes("n", "head.n")
     )
-    counted = shared.groupBy("set_id", F.col("head.set_id").alias("b")).agg(F.count(F.lit(1)).alias("runs"))
+    counted = met.groupBy("set_id", F.col("head.set_id").alias("b")).agg(F.count(F.lit(1)).alias("runs"))
     return counted.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("runs", "b")).getField("b").alias("b"))
 
 
@@ -143,8 +155,8 @@ def _retained_values(sets: DataFrame) -> DataFrame:
     return sets.select("set_id", "n", "sketch").mapInArrow(spread, "value long, set_id long, n long")
 
 
-def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """(a, b): pairs of close sizes in different groups so far that share one of their rarest values.
+def _rarest_values(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """(set_id, n, group_id, listed): the rarest retained values of each set, with their numbers of uses.
 
     At most a fifth of a set's values can be missing from a similar set, so the
     two share one of the rarest few. Values that only one group has come first and
@@ -158,74 +170,115 @@ def _pairs_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
         F.when(F.min("group_id") == F.max("group_id"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("uses")
     )
     may_differ = F.when(F.col("n") <= LISTED, F.floor(F.col("n") * (100 - SIMILARITY_PERCENT) / 100)).otherwise(LISTED // 2)
-    rarest = (
+    rarest = F.slice("values", F.lit(1), may_differ.cast("int") + 1)
+    return (
         split_join(values, uses, "value", "used")
         .groupBy("set_id", "n", "group_id")
         .agg(F.array_sort(F.collect_list(F.struct("uses", "value"))).alias("values"))
-        .select("set_id", "n", "group_id", F.explode(F.slice("values", F.lit(1), may_differ.cast("int") + 1)).alias("v"))
-        .where("v.uses > 0")
+        .select("set_id", "n", "group_id", F.filter(rarest, lambda v: v.uses > 0).alias("listed"))
+        .where(F.size("listed") > 0)
     )
-    listed = _stored(rarest.select("set_id", "n", "group_id", F.col("v.value").alias("value")), "rarest-values")
-    left, right = (
-        listed.select(F.col("value").alias(f"at_{s}"), F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("group_id").alias(f"g_{s}"))
-        for s in ("a", "b")
-    )
-    pairs = split_join(left, right, "at_a", "at_b").where((F.col("g_a") < F.col("g_b")) & _close_sizes("n_a", "n_b"))
-    return pairs.select("a", "b").distinct()
-
 
-def _estimated_alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sketches, merged to the sketch of their union, do not rule a link out."""
-    own = lambda side: sets.select(F.col("set_id").alias(f"id_{side}"), F.col("sketch").alias(f"sketch_{side}"))
-    both = split_join(split_join(pairs, own("a"), "a", "id_a"), own("b"), "b", "id_b")
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-                union = np.union1d(x, y)[:SKETCH]
-                common = np.intersect1d(np.intersect1d(x, y, True), union, True)
-                keep.append(len(common) >= (SIMILARITY_PERCENT / 100 - _ESTIMATE_SLACK) * len(union))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _pairs_between_groups(rarest: DataFrame) -> DataFrame:
+    """(a, b): pairs of close sizes in different groups so far that share a listed value, each pair once.
 
-    return both.select("a", "b", "sketch_a", "sketch_b").mapInArrow(alike, "a long, b long")
+    A pair meets at the smallest value that both list. The list of a frequent
+    value is cut into parts of USES_PER_PART sets, and each part meets the whole list
+    in a task of its own.
+    """
+    tasks = int(rarest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one = rarest.select("set_id", "n", "group_id", F.col("listed.value").alias("values"), F.explode("listed").alias("v"))
+    parts = F.ceil(F.col("v.uses") / USES_PER_PART).cast("int")
+
+    def side(name: str, part) -> DataFrame:
+        own = one.select(*[F.col(c).alias(f"{c}_{name}") for c in ("set_id", "n", "group_id", "values")], F.col("v.value").alias(f"at_{name}"), part.alias(f"part_{name}"))
+        return own.repartition(tasks, f"at_{name}", f"part_{name}")
+
+    left = side("a", F.pmod(F.xxhash64("set_id"), parts).cast("int"))
+    right = side("b", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = left.join(right, (F.col("at_a") == F.col("at_b")) & (F.col("part_a") == F.col("part_b"))).where(
+        (F.col("group_id_a") < F.col("group_id_b")) & _close_sizes("n_a", "n_b")
+    )
+    once = F.array_min(F.array_intersect("values_a", "values_b")) == F.col("at_a")
+    return met.where(once).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough.
+def _save_full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame, width: int) -> str:
+    """Write the whole shingle sets of the ids in ``wanted`` (wanted) where every task can look them up."""
+    spark = docs.sparkSession
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = scratch_path(spark, "full-sets")
+    rows = split_join(sets.select("set_id", "any_row"), wanted, "set_id", "wanted", "left_semi")
+    texts = split_join(docs.select(row_key().alias("row_key"), "text"), rows, "row_key", "any_row").select("set_id", "text")
 
-    Texts travel to the groups that compare them: b's text once per group of
-    members, and each a's text to one of them.
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in blocks(batches):
+            ids = rows.column("set_id")
+            shard = shard_of(ids.to_numpy(zero_copy_only=False).view(np.uint64), shards).astype(np.int32)
+            shingles = pa.array([s.tobytes() for s in shingle_sets(data, offsets, width)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(shard), ids, shingles], ["shard", "set_id", "shingles"])
+
+    def save(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        ids = table.column("set_id").to_numpy().view(np.uint64)
+        order = np.argsort(ids, kind="stable")
+        table = table.take(pa.array(order))
+        sizes = pc.binary_length(table.column("shingles")).to_numpy() // 8
+        save_array(folder, f"ids-{shard}", np.stack([ids[order], np.cumsum(sizes).astype(np.uint64)], axis=1))
+        save_array(folder, f"shingles-{shard}", joined(table, "shingles", "<u8"))
+        return pa.table({"n": pa.array([len(ids)], pa.int64())})
+
+    sent = texts.mapInArrow(send, "shard int, set_id long, shingles binary")
+    sent.groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
+    return folder
+
+
+def _full_set(folder: str, shards: int, set_id: int) -> np.ndarray:
+    key = np.array([set_id], np.int64).view(np.uint64)
+    shard = int(shard_of(key, shards)[0])
+    index = mapped_array(folder, f"ids-{shard}")
+    at = int(np.searchsorted(index[:, 0], key[0]))
+    assert index[at, 0] == key[0], "every set of a pair has been written"
+    return np.array(mapped_array(folder, f"shingles-{shard}")[int(index[at - 1, 1]) if at else 0 : int(index[at, 1])])
+
+
+def alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sorted shingle sets have SIMILARITY_PERCENT of their union in common.
+
+    The smallest values of the union estimate it first and rule most pairs out.
     """
-    spark = docs.sparkSession
-    slots = pairs.groupBy(F.col("b").alias("hub")).agg(F.ceil(F.count(F.lit(1)) / MEMBERS_PER_TASK_GROUP).cast("int").alias("slots"))
-    members = split_join(pairs, slots, "b", "hub").select("a", "b", F.pmod(F.xxhash64("a"), F.col("slots")).cast("int").alias("slot"))
-    hubs = slots.select(F.col("hub").alias("a"), F.col("hub").alias("b"), F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("slot"))
-    text_of = sets.select(F.col("set_id").alias("of"), F.col("any_row").alias("text_key"))
-    path = scratch_path(spark, "texts-to-compare")
-    split_join(members.unionByName(hubs), text_of, "a", "of").select("a", "b", "slot", "text_key").write.parquet(path)
-    wanted = spark.read.parquet(path)
-    texts = docs.select(row_key().alias("row_key"), "text")
-    sent = split_join(wanted, texts, "text_key", "row_key").select("a", "b", "slot", "text")
-    grouped = sent.repartition("b", "slot").sortWithinPartitions("b", "slot", (F.col("a") != F.col("b")))
+    if min(len(x), len(y)) > 2 * UNION_SKETCH:
+        last = min(x[UNION_SKETCH - 1], y[UNION_SKETCH - 1])
+        a, b = x[: np.searchsorted(x[:UNION_SKETCH], last, "right")], y[: np.searchsorted(y[:UNION_SKETCH], last, "right")]
+        common = len(np.intersect1d(a, b, True))
+        if common < (SIMILARITY_PERCENT / 100 - _ESTIMATE_SLACK) * (len(a) + len(b) - common):
+            return False
+    common = len(np.intersect1d(x, y, True))
+    return 100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common)
+
+
+def _confirmed(pairs: DataFrame, folder: str) -> DataFrame:
+    """The pairs (a, b) whose full sets, looked up in ``folder``, are similar enough."""
+    shards = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hub, own = None, np.zeros(0, np.uint64)
-        for rows, data, offsets in blocks(batches):
-            found = []
-            for a, b, shingles in zip(rows.column("a").to_pylist(), rows.column("b").to_pylist(), shingle_sets(data, offsets, width)):
-                if a == b:
-                    hub, own = b, shingles
-                    continue
-                assert hub == b, "the text that others are compared with comes first"
-                common = len(np.intersect1d(own, shingles, True))
-                if 100 * common >= SIMILARITY_PERCENT * (len(own) + len(shingles) - common):
-                    found.append((a, b))
-            a, b = zip(*found) if found else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+        held: dict[int, np.ndarray] = {}
+        values = 0
+        for batch in batches:
+            keep = []
+            for pair in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+                if values > VALUES_HELD:
+                    held.clear()
+                    values = 0
+                for i in pair:
+                    if i not in held:
+                        held[i] = _full_set(folder, shards, i)
+                        values += len(held[i])
+                keep.append(alike(held[pair[0]], held[pair[1]]))
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
-    return grouped.mapInArrow(compare, "a long, b long")
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -251,12 +304,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         "shingle-sets",
     )
     lists = _stored(_inverted_lists(sets), "inverted-lists")
-    links = _stored(_confirmed(_first_pairs(lists), sets, docs, shingle_words), "links")
+    first = _stored(_first_pairs(lists), "first-pairs")
+    in_first = first.select(F.explode(F.array("a", "b")).alias("wanted"))
+    links = _stored(_confirmed(first, _save_full_sets(in_first, sets, docs, shingle_words)), "links")
     as_groups = lambda e: component_edges(e, "a", "b").select(F.col("hi").alias("member"), F.col("lo").alias("group_id"))
     groups = as_groups(links)
-    left_over = _stored(_estimated_alike(_pairs_between_groups(sets, groups), sets), "pairs-between-groups")
-    if not left_over.isEmpty():
-        more = _confirmed(left_over, sets, docs, shingle_words)
+    rarest = _stored(_rarest_values(sets, groups), "rarest-values")
+    folder = _save_full_sets(rarest.select(F.col("set_id").alias("wanted")), sets, docs, shingle_words)
+    more = _stored(_confirmed(_pairs_between_groups(rarest), folder), "links-between-groups")
+    if not more.isEmpty():
         groups = as_groups(groups.select(F.col("member").alias("a"), F.col("group_id").alias("b")).unionByName(more))
     grouped = split_join(sets.select("set_id", "lowest"), groups, "set_id", "member", "left").select(
         F.col("set_id").alias("of_set"), "lowest", F.coalesce("group_id", "set_id").alias("group_id")
