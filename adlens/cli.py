@@ -13,8 +13,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from adlens.plans import geo, ingest, profiles, reports
+from adlens.session import read_table
 from adlens.sources import sinks
 from adlens.sources.logs import ingest_to_parquet
+from adlens.sources.reply_lines import geo_replies, unusable_reply_lines
 
 _REPORTS = {
     "location": reports.funnel_by_location,
@@ -53,6 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("input_dir")
     j.add_argument("out")
 
+    j = jobs.add_parser("reconcile", help="compare the totals of all funnel reports; fails if one disagrees")
+    j.add_argument("input_dir")
+
+    j = jobs.add_parser("load-replies", help="raw geocoder reply lines to the reply table")
+    j.add_argument("input_dir")
+    j.add_argument("out")
+    j.add_argument("unusable", help="where to write the lines that hold no reply")
+
     j = jobs.add_parser("refresh-cache", help="resolve missing area cells and write a new cache version")
     j.add_argument("input_dir")
     j.add_argument("cache_root")
@@ -93,6 +103,14 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
         reports.funnel_by_location_sql(spark, args.input_dir, preview=args.rows)
     elif args.job == "city-json":
         sinks.write_json_lines(reports.city_counts(spark, args.input_dir), args.out)
+    elif args.job == "reconcile":
+        # Reading the rows, at most one per report, evaluates the check.
+        for row in reports.funnel_reconciliation(spark, args.input_dir).collect():
+            print(row.report, row.n_groups, row.matches_location)
+    elif args.job == "load-replies":
+        lines = read_table(spark, args.input_dir, "geo_reply_lines")
+        geo_replies(lines).write.parquet(args.out)
+        unusable_reply_lines(lines).write.parquet(args.unusable)
     elif args.job == "refresh-cache":
         start = sinks.version_path(args.cache_root, args.previous) if args.previous else None
         sinks.write_version(geo.refresh_area_cache(spark, args.input_dir, start), args.cache_root, args.version)

@@ -127,7 +127,10 @@ def connected_components(
     """(id, component) for every vertex: the given ``vertices`` plus every edge endpoint.
 
     Direction, repeated and self edges do not matter; an isolated vertex labels itself.
+    The edges are stored first, so whatever they are derived from is read once.
     """
+    checkpoint_dir(edges.sparkSession)
+    edges = _checkpointed(edges.select(src, dst))
     stars = component_edges(edges, src, dst, max_rounds)
     ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
     if vertices is not None:

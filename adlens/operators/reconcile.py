@@ -10,6 +10,7 @@ from adlens.operators.funnel import MEASURES, MONEY_MEASURES
 # Reports that may legitimately differ from the location totals (rows whose
 # app name resolves to nothing are left out of the app report).
 MAY_DIFFER = ["app"]
+REPORTS = ["location", "carrier", "network", "device", "os", "platform", *MAY_DIFFER]
 
 # Money totals match when they agree to this relative tolerance.
 MONEY_TOLERANCE = 1e-9
@@ -18,12 +19,15 @@ MONEY_TOLERANCE = 1e-9
 def reconcile_reports(long: DataFrame) -> DataFrame:
     """Per report of ``long`` (dimension, keys, nine measures): its number of
     groups, the grand totals, and whether they equal the location report's.
+    A report without groups has totals of 0.
 
     Evaluating the result raises when a report outside ``MAY_DIFFER`` does not
     match.
     """
-    totals = long.groupBy(F.col("dimension").alias("report")).agg(
-        F.count(F.lit(1)).alias("n_groups"), *[F.sum(m).alias(m) for m in MEASURES]
+    sums = long.groupBy("dimension").agg(F.count(F.lit(1)).alias("n_groups"), *[F.sum(m).alias(m) for m in MEASURES])
+    reports = long.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, REPORTS))).alias("report"))
+    totals = (
+        reports.join(sums, F.col("report") == F.col("dimension"), "left").drop("dimension").fillna(0, ["n_groups", *MEASURES])
     )
     # One row per report: the location totals are spread to each with a window.
     whole = Window.partitionBy()

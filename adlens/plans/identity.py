@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.identifiers import ID_COLUMNS
+from adlens.operators import audience as A
 from adlens.operators import identity as I
 from adlens.operators import profiles as PR
+from adlens.operators import quality as Q
 from adlens.plans.common import ad_log
 
 
@@ -58,3 +60,18 @@ def profile_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def identifier_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per identifier kind: rows with a non-blank value and distinct non-blank values."""
     return I.identifier_kind_counts(_ids(spark, data_dir))
+
+
+def shared_identifiers(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
+    """Junk identifiers: those seen with ``least`` or more values of another kind."""
+    return Q.shared_identifiers(_ids(spark, data_dir), least)
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad order: impressions, clicks, users reached, views per user and users who clicked."""
+    return A.campaign_reach(ad_log(spark, data_dir), identity_components(spark, data_dir))
+
+
+def stale_profiles(spark: SparkSession, data_dir: str, since: str = "2026-05-07 00:00:00") -> DataFrame:
+    """Profiles of the rows before ``since`` whose id is gone today, with the profile that takes over."""
+    return A.stale_profiles(ad_log(spark, data_dir), since)

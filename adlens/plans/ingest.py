@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators.funnel import MEASURE_INPUTS, funnel
+from adlens.operators.quality import number_faults
+from adlens.plans.common import write_version
 from adlens.session import read_table
 from adlens.sources.dictionaries import load_app_dict as _load_app_dict
 from adlens.sources.dictionaries import load_stopwords as _load_stopwords
 from adlens.sources.logs import rejected_log_lines as _rejected
 from adlens.sources.logs import split_log_lines as _split
 from adlens.sources.logs import type_log
+from adlens.sources.reply_lines import geo_replies, unusable_reply_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +35,21 @@ def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_log(_lines(spark, data_dir))
 
 
+def ingest_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per number column, the raw values that are empty or unreadable and so become 0."""
+    return number_faults(_lines(spark, data_dir))
+
+
+def load_geo_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reply table from the raw geocoder reply file.
+
+    Writes two tables to the shared work folder: the replies and the lines set aside.
+    """
+    lines = read_table(spark, data_dir, "geo_reply_lines")
+    write_version(unusable_reply_lines(lines), "unusable-reply-lines")
+    return write_version(geo_replies(lines), "geo-replies")
+
+
 def raw_location_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest raw lines and report the nine measures per province and city in one job.
 

@@ -53,6 +53,7 @@ TABLE_SCHEMAS: dict[str, T.StructType | str] = {
     "app_lookup": "appid string, appname string",
     "area_cache": "geohash string, areas array<string>",
     "geo_responses": "request_id bigint, location string, body string",
+    "geo_reply_lines": "line_no bigint, value string",
     "graph_nodes": "id bigint, name string, age int",
     "graph_links": "src bigint, dst bigint, attr int",
 }

@@ -93,3 +93,11 @@ def test_member_rows_regroup_to_component_members(spark, data_root):
     }
     assert {c: sorted(m) for c, m in regrouped.items()} == gathered
     assert len(rows) == sum(r.n_members for r in graph.component_members(spark, d).collect())
+
+
+def test_edges_are_read_once(spark, tmp_path):
+    path = str(tmp_path / "links")
+    spark.createDataFrame([(1, 2), (3, 3), (2, 5)], "src long, dst long").write.parquet(path)
+    found = connected_components(spark.read.parquet(path))
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (5, 1), (3, 3)}
+    assert not found.inputFiles() and "parquet" not in found._jdf.queryExecution().toString()

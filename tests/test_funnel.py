@@ -79,10 +79,19 @@ def test_reconciliation_fails_when_a_report_disagrees(spark):
         "dimension string, key1 string, key2 string, org_num bigint, val_num bigint, ad_num bigint, "
         "bid_num bigint, bidwin_num bigint, show_num bigint, click_num bigint, ad_consume double, ad_cost double"
     )
-    ok = [("location", "P", "C", 2, 1, 1, 1, 1, 1, 1, 1.5, 0.5), ("carrier", "移动", None, 2, 1, 1, 1, 1, 1, 1, 1.5, 0.5),
-          ("app", "x", None, 1, 1, 1, 1, 1, 1, 1, 1.0, 0.5)]
+    must_match = ["location", "carrier", "network", "device", "os", "platform"]
+    ok = [(r, "P", None, 2, 1, 1, 1, 1, 1, 1, 1.5, 0.5) for r in must_match] + [("app", "x", None, 1, 1, 1, 1, 1, 1, 1, 1.0, 0.5)]
     rows = {r.report: r.matches_location for r in reconcile_reports(spark.createDataFrame(ok, schema)).collect()}
-    assert rows == {"location": True, "carrier": True, "app": False}
+    assert rows == dict.fromkeys(must_match, True) | {"app": False}
     bad = ok + [("network", "4G", None, 3, 1, 1, 1, 1, 1, 1, 1.5, 0.5)]
     with pytest.raises(Exception, match="disagrees"):
         reconcile_reports(spark.createDataFrame(bad, schema)).collect()
+
+
+def test_a_report_without_groups_keeps_its_row(spark):
+    from adlens.operators.funnel import MEASURES
+    from adlens.operators.reconcile import REPORTS, reconcile_reports
+
+    long = spark.createDataFrame([(r, *[1.0] * 9) for r in REPORTS if r != "app"], ["dimension", *MEASURES])
+    found = {r.report: (r.n_groups, r.matches_location) for r in reconcile_reports(long).collect()}
+    assert found == {r: (1, True) for r in REPORTS if r != "app"} | {"app": (0, False)}
