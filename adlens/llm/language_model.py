@@ -3,9 +3,8 @@
 Word pairs are counted per task and then per shard of the history's hash. Every
 shard becomes sorted hash arrays in the shared work folder: one of word pairs and
 one of words with what the smoothing needs. Scoring tasks map these files instead
-of holding them, so a worker's memory does not grow with the model. Counts and
-discounts cover all training texts; pairs seen once are not stored, and their
-share goes to the backoff weight of their history.
+of holding them, so a worker's memory does not grow with the model. Every pair of
+the training texts is stored, also those seen once.
 """
 
 from __future__ import annotations
@@ -23,7 +22,6 @@ from adlens.llm.language import held_out
 from adlens.llm.text import blocks, hashed_words, mix
 from adlens.session import read_table, scratch_path
 
-STORED_PAIR_COUNT = 2
 COUNTED_AT_ONCE = 3_000_000
 START, END = np.uint64(0x51A27), np.uint64(0xE11D)
 
@@ -97,12 +95,11 @@ def _build_pairs(packed: DataFrame, folder: str, shards: int) -> DataFrame:
         shard = table.column("shard")[0].as_py()
         h = np.repeat(joined(table, "keys", "<u8"), joined(table, "lengths", "<u4"))
         h, w, n = _summed(h, joined(table, "words", "<u8"), joined(table, "counts", "<u4"))
-        kept = n >= STORED_PAIR_COUNT
-        keys = _pair_keys(h[kept], w[kept])
+        keys = _pair_keys(h, w)
         order = np.argsort(keys)
         # Pairs lie in the shard of their history, whose sorted keys a lookup searches.
         save_array(folder, f"pairs-{shard}", keys[order])
-        save_array(folder, f"pair-counts-{shard}", np.minimum(n[kept][order], (1 << 32) - 1).astype("<u4"))
+        save_array(folder, f"pair-counts-{shard}", np.minimum(n[order], (1 << 32) - 1).astype("<u4"))
         first, _ = runs_of(h)
         of = lambda x: np.add.reduceat(x.astype(np.int64), first)
         as_history = np.stack([of(n), of(n == 1), of(n == 2), of(n > 2), np.zeros(len(first), np.int64)], axis=1)
@@ -199,8 +196,7 @@ class LanguageModel:
         pair_keys, first, of = np.unique(_pair_keys(histories, tokens), return_index=True, return_inverse=True)
         pairs = self._find("pairs", "pair-counts", pair_keys, histories[first], 1)[of, 0]
         seen = history[:, 0]
-        # Pairs seen once are not stored: all of their count backs off.
-        backoff = history[:, 1] + high[2] * history[:, 2] + high[3] * history[:, 3]
+        backoff = high[1] * history[:, 1] + high[2] * history[:, 2] + high[3] * history[:, 3]
         found = (pairs - high[np.minimum(pairs, 3)] + backoff * unigram) / np.maximum(seen, 1)
         return np.log10(np.where(seen > 0, found, unigram)), counts
 

@@ -147,6 +147,13 @@ def test_language_model_counts_and_sums_to_one(spark, none):
     assert language_model.score(spark.createDataFrame([(1, "a")], "doc_id long, text string"), empty).first().n_known == 0
 
 
+def test_word_pairs_seen_once_count(spark):
+    model = language_model.train(spark.createDataFrame([("a b",), ("c d",)], "text string"))
+    a, b, d = (language_model.token_stream(np.frombuffer(w, np.uint8), np.array([0, 1]))[1][0] for w in (b"a", b"b", b"d"))
+    (followed, other), _ = model.token_scores(np.array([a, a]), np.array([b, d]))
+    assert followed > other + 0.3
+
+
 def test_language_of_held_out_texts(spark, docs, none):
     german, french = "der die und nicht werden schon", "le la des avec être très déjà"
     mixed = lambda words, seed: " ".join(random.Random(seed).choices(words.split(), k=30))
