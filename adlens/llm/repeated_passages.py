@@ -84,7 +84,8 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             pieces, hashes, docs, starts, counts = (np.concatenate(x) for x in list(zip(*held))[:5])
             ids, keys = (np.concatenate(x) for x in list(zip(*held))[5:])
-            shard = shard_of(pieces, shards)
+            # The smallest of many hashes is nearly always low, so it is spread again before shards, which are ranges, are cut.
+            shard = shard_of(mix(pieces), shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = []

@@ -116,6 +116,13 @@ def test_near_duplicates_match_brute_force(docs, texts, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_strings_spread_evenly_over_shards(spark):
+    rows = spark.createDataFrame([(i, _text(i, 2000)) for i in range(20)], "doc_id long, text string")
+    sent = repeated_passages._send_stretches(repeated_passages._keyed(rows), 64)
+    sizes = [r.n for r in sent.groupBy("shard").agg(F.sum(F.length("pieces")).alias("n")).collect()]
+    assert len(sizes) == 64 and max(sizes) < 3 * sum(sizes) / 64
+
+
 def test_repeated_passages_match_brute_force(docs, texts, none):
     first = {}
     rows = [(t[0], (t[1] or "").encode()) for t in texts]
