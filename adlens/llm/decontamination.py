@@ -2,7 +2,9 @@
 
 Passages are TF-IDF vectors. A distributed randomised singular value
 decomposition of the benchmark passages, weighted by corpus statistics, gives the
-latent directions in which windows of every document are compared with them. Each candidate is then confirmed by its longest common subsequence of
+latent directions in which windows of every document are compared with them. A
+passage is a candidate if the window covers half of its vector, whatever else the
+window holds. Each candidate is then confirmed by its longest common subsequence of
 words and by the passage's most specific words, its answer terms.
 """
 
@@ -26,7 +28,7 @@ TERM_BUCKETS = 1 << 16
 PASSAGE_WORDS = 32
 DIRECTIONS = 256
 ITEMS_AT_ONCE = 2000
-MIN_COSINE = 0.5
+MIN_COVERED = 0.5
 MIN_COMMON = 0.6
 MIN_ANSWER = 0.5
 _EXTRA_DIRECTIONS = 10
@@ -127,6 +129,12 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _most_covered(vectors: np.ndarray, terms: np.ndarray, directions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The largest part of any of the passages that one use of each term covers."""
+    parts = [(directions[i : i + 4096] @ vectors.T).max(axis=1) for i in range(0, len(terms), 4096)]
+    return np.maximum(np.concatenate(parts), 0.0) * weights[_buckets(terms)]
+
+
 @dataclass
 class PassageIndex:
     """Benchmark passages in latent space; ``scan`` finds them in texts."""
@@ -138,6 +146,8 @@ class PassageIndex:
     terms: np.ndarray
     term_vectors: np.ndarray
     weights: np.ndarray
+    scales: np.ndarray
+    most: dict[float, np.ndarray]
 
     @classmethod
     def build(cls, items: list[tuple[int, np.ndarray]], weights: np.ndarray, terms: np.ndarray, directions: np.ndarray) -> PassageIndex:
@@ -145,11 +155,16 @@ class PassageIndex:
         for _, words in items:
             distinct, times = np.unique(words, return_counts=True)
             row = times * weights[_buckets(distinct)]
-            vectors.append((row / np.linalg.norm(row)) @ directions[np.searchsorted(terms, distinct)])
+            vector = row @ directions[np.searchsorted(terms, distinct)]
+            # Scaled so that the passage covers exactly 1 of itself.
+            vectors.append(vector / max(vector @ vector, 1e-9))
             specific = np.argsort(-weights[_buckets(distinct)], kind="stable")[: max(1, len(distinct) // 4)]
             answers.append(distinct[specific])
         ids, words = zip(*items)
-        return cls(list(ids), list(words), answers, np.array(vectors, np.float32), terms, directions, weights)
+        vectors = np.array(vectors, np.float32)
+        scales = np.round(np.log2(np.maximum([len(w) for w in words], 4)) * 2) / 2
+        most = {s: _most_covered(vectors[scales == s], terms, directions, weights) for s in np.unique(scales).tolist()}
+        return cls(list(ids), list(words), answers, vectors, terms, directions, weights, scales, most)
 
     def scan(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], float]:
         """(text number, item number): share of the item's words found in order, for every confirmed item."""
@@ -157,33 +172,30 @@ class PassageIndex:
         term = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
         term[self.terms[term] != hashes] = -1
         weight = self.weights[_buckets(hashes)]
-        squares = weight**2
-        every = np.concatenate([[0.0], np.cumsum(squares)])
-        shared = np.concatenate([[0.0], np.cumsum(squares * (term >= 0))])
         sizes = np.array([len(w) for w in self.words])
-        least = MIN_COSINE * np.linalg.norm(self.vectors, axis=1) ** 2
-        steps = np.unique(np.round(np.log2(np.maximum(sizes, 4)) * 2)) / 2
-        for step in steps.tolist():
-            members = np.flatnonzero(np.round(np.log2(np.maximum(sizes, 4)) * 2) / 2 == step)
-            width = int(round(2**step))
-            stride = max(1, width // 4)
+        for scale, most in self.most.items():
+            members = np.flatnonzero(self.scales == scale)
+            usual = int(round(2**scale))
+            stride = max(1, usual // 4)
+            # Wherever a passage begins, one window holds all of it.
+            width = int(sizes[members].max()) + stride
             lengths = np.diff(bounds)
             windows = np.maximum(-(-(lengths - width) // stride), 0) + (lengths > 0)
             text = np.repeat(np.arange(len(lengths)), windows)
             nth = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
             begin = bounds[text] + nth * stride
             end = np.minimum(begin + width, bounds[text + 1])
-            # Terms that no benchmark passage has cannot add to a cosine, only to the window's norm.
-            norm = every[end] - every[begin]
-            can = shared[end] - shared[begin] >= MIN_COSINE**2 * norm
+            # No passage is covered by more than the sum of what each word covers at most.
+            covered = np.concatenate([[0.0], np.cumsum(np.where(term >= 0, most[term], 0.0))])
+            can = covered[end] - covered[begin] >= MIN_COVERED
             for t, a, b in zip(text[can].tolist(), begin[can].tolist(), end[can].tolist()):
                 own = term[a:b] >= 0
-                vector = weight[a:b][own] @ self.term_vectors[term[a:b][own]] / np.sqrt(every[b] - every[a])
-                near = members[self.vectors[members] @ vector >= least[members]]
+                vector = weight[a:b][own] @ self.term_vectors[term[a:b][own]]
+                near = members[self.vectors[members] @ vector >= MIN_COVERED]
                 for item in near.tolist():
                     if (t, item) not in found or found[t, item] < 1:
                         words = self.words[item]
-                        around = hashes[max(bounds[t], a - width // 2) : min(bounds[t + 1], b + width // 2)]
+                        around = hashes[max(bounds[t], a - usual // 2) : min(bounds[t + 1], b + usual // 2)]
                         common = common_words(words, around) / len(words)
                         if common >= MIN_COMMON and np.isin(self.answers[item], around).mean() >= MIN_ANSWER:
                             found[t, item] = max(common, found.get((t, item), 0.0))

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlens.llm import archives, decontamination, fingerprints, language, language_model, near_duplicates, packing, repeated_passages, token_store, toxicity
+from adlens.llm.text import hashed_words
 from adlens.llm.tokens import default_tokenizer, encoder
 from adlens.session import scratch_path
 
@@ -194,6 +195,21 @@ def test_reworded_benchmark_passages_are_found(spark, none):
     assert decontamination.without_contaminated(table, benchmark.limit(0)).count() == len(held)
 
 
+@pytest.mark.parametrize("before", range(40, 44))
+def test_passage_of_everyday_words_is_found_among_rare_ones(before):
+    hashed = lambda text: hashed_words(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+    passage = " ".join(_WORDS[20:36])
+    words, _ = hashed(passage)
+    weights = np.full(decontamination.TERM_BUCKETS, 190.0)
+    weights[decontamination._buckets(words)] = 20.0
+    terms = np.unique(words)
+    directions = np.full((len(terms), 1), len(terms) ** -0.5, np.float32)
+    index = decontamination.PassageIndex.build([(5, words)], weights, terms, directions)
+    rare = [f"rare{i}" for i in range(100)]
+    assert index.scan(*hashed(" ".join([*rare[:before], passage, *rare[before:]]))) == {(0, 0): 1.0}
+    assert index.scan(*hashed(" ".join(rare))) == {}
+
+
 def test_fingerprints_stay_close_under_edits(spark):
     a, b = _text(1, 300), _text(4, 300)
     rows = spark.createDataFrame([("edit", a, a[:1000] + b[:300]), ("same", a, a), ("none", None, ""), ("short", "ab", "ab")], "k string, text string, other string")
