@@ -19,7 +19,11 @@ from adlens.session import read_table, scratch_path
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the collection's labels teach."""
+    """Documents whose text has a letter.
+
+    A text in a language that the collection's labels do not teach counts as the
+    nearest one that they do, and stays.
+    """
     found = identify(docs.drop("lang_pred", "score"), learn_profiles(docs), keep_text=True)
     return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
