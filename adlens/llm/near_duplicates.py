@@ -169,7 +169,9 @@ def _rarest_values(sets: DataFrame, groups: DataFrame) -> DataFrame:
     uses = values.groupBy(F.col("value").alias("used")).agg(
         F.when(F.min("group_id") == F.max("group_id"), F.lit(0)).otherwise(F.count(F.lit(1))).alias("uses")
     )
-    may_differ = F.when(F.col("n") <= LISTED, F.floor(F.col("n") * (100 - SIMILARITY_PERCENT) / 100)).otherwise(LISTED // 2)
+    # A similar set can be larger by a quarter; where that exceeds LISTED, it may not retain all that the two share.
+    retained_whole = 100 * F.col("n") < SIMILARITY_PERCENT * (LISTED + 1)
+    may_differ = F.when(retained_whole, F.floor(F.col("n") * (100 - SIMILARITY_PERCENT) / 100)).otherwise(LISTED // 2)
     rarest = F.slice("values", F.lit(1), may_differ.cast("int") + 1)
     return (
         split_join(values, uses, "value", "used")

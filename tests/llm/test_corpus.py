@@ -117,6 +117,16 @@ def test_near_duplicates_match_brute_force(docs, texts, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("larger", [39, 40])
+def test_small_set_within_a_larger_one_meets_it(spark, larger):
+    every = np.arange(1, larger + 1, dtype=np.uint64)
+    rows = [(1, 32, every[-32:].tobytes()), (2, larger, every.tobytes())]
+    sets = spark.createDataFrame([(i, n, bytearray(s)) for i, n, s in rows], "set_id long, n long, sketch binary")
+    groups = spark.createDataFrame([], "member long, group_id long")
+    pairs = near_duplicates._pairs_between_groups(near_duplicates._rarest_values(sets, groups))
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
+
+
 def test_strings_spread_evenly_over_shards(spark):
     rows = spark.createDataFrame([(i, _text(i, 2000)) for i in range(20)], "doc_id long, text string")
     sent = repeated_passages._send_stretches(repeated_passages._keyed(rows), 64)
