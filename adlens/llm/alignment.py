@@ -34,6 +34,7 @@ RANGE_BYTES = 1 << 17
 FAN_IN = 8
 MEMO_ENTRIES = 400_000
 _BLOCK_BYTES = 1 << 20
+_PACK_RUNS = 200
 
 # From a space after a character that is no white space to the next such space.
 _RUNS = re.compile(r"\s*\S+(?:[^\S ]\s*\S+)*(?:[^\S ]\s*\Z)?|\s+")
@@ -61,6 +62,21 @@ def _byte_of_character() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@dataclass
+class Tokens:
+    """A ids and B ids of several texts: text i has a[a_bounds[i]:a_bounds[i + 1]], and b likewise.
+
+    A text that the tokens of A or B do not spell is not ``spelled`` and has none.
+    """
+
+    runs: list[str]
+    spelled: np.ndarray
+    a: np.ndarray
+    b: np.ndarray
+    a_bounds: np.ndarray
+    b_bounds: np.ndarray
+
+
 class TokenPair:
     """Encodes texts with a byte-level tokenizer file (A) and a sentencepiece model (B).
 
@@ -87,36 +103,59 @@ class TokenPair:
         # Written ids with what may follow them: inside a group, or at the end of its A or B tokens.
         texts = [f"{i}{mark}" for n, marks in ((len(tokens), ",|"), (len(pieces), ",;")) for mark in marks for i in range(n)]
         self.written = np.array(texts, object)
-        self._memo: dict[str, tuple[bytes, bytes] | None] = {}
-
-    def _new(self, runs: list[str]) -> Iterator[tuple[bytes, bytes] | None]:
-        a_ids = (x.ids for x in self._a.encode_batch_fast(runs, add_special_tokens=False))
-        b_ids = self._b.encode([r[1:] for r in runs], num_threads=1)
-        for run, a, b in zip(runs, a_ids, b_ids):
-            # B adds no space to nothing, but a space at the end of a text is a token of its own.
-            text, b = run.encode(), b if run != " " else [self._b.piece_to_id("▁")]
-            same = b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b])
-            yield (np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()) if same else None
-
-    def encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
-        """The 32-bit A ids and B ids of each text, which starts with a space, as bytes.
-
-        None where the tokens of A or B do not spell the text.
-        """
+        self._memo: dict[str, tuple[str, bytes, bytes] | None] = {}
+
+    def _separately(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], list[bool]]:
+        a = [np.array(x.ids, np.int64) for x in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        # B adds no space to nothing, but a space at the end of a text is a token of its own.
+        b = [np.array(x or [self._b.piece_to_id("▁")], np.int64) for x in self._b.encode([t[1:] for t in texts], num_threads=1)]
+        spells = lambda ids, table, text: b"".join([table[i] for i in ids.tolist()]) == text
+        return a, b, [
+            spells(x, self.a_bytes, t) and spells(y, self.b_bytes, t) for x, y, t in zip(a, b, (t.encode() for t in texts))
+        ]
+
+    def encode(self, runs: list[str]) -> Tokens:
+        """The tokens of each run of text, which starts with a space and can follow any that ends with no white space."""
+        spaced = [r for r in runs if r[-1].isspace()]
+        plain = [r for r in runs if not r[-1].isspace()] if spaced else runs
+        packs = [plain[i : i + _PACK_RUNS] for i in range(0, len(plain), _PACK_RUNS)] + [[r] for r in spaced]
+        a, b, spelled = self._separately(["".join(p) for p in packs])
+        wrong = [i for i, same in enumerate(spelled) if not same and len(packs[i]) > 1]
+        alone = [r for i in wrong for r in packs[i]]
+        keep = [i for i in range(len(packs)) if i not in set(wrong)]
+        more = self._separately(alone) if alone else ([], [], [])
+        a, b, spelled = ([x[i] for i in keep] + y for x, y in zip((a, b, spelled), more))
+        packs = [packs[i] for i in keep] + [[r] for r in alone]
+        runs = [r for p in packs for r in p]
+        told = np.repeat(spelled, [len(p) for p in packs])
+        sizes = np.array([len(r.encode()) for r in runs], np.int64) * told
+        ids = [np.concatenate([np.zeros(0, np.int64), *(x for x, same in zip(side, spelled) if same)]) for side in (a, b)]
+        bounds = [
+            np.concatenate([[0], np.searchsorted(np.cumsum(size[x]), np.cumsum(sizes), "right")])
+            for x, size in zip(ids, (self.a_size, self.b_size))
+        ]
+        return Tokens(runs, told, *ids, *bounds)
+
+    def groups(self, texts: list[str]) -> list[list[tuple[str, bytes, bytes]] | None]:
+        """The groups of each text, which starts with a space, run by run: written form, links, and numbers of
+        A tokens, B tokens and groups. None where the tokens of A or B do not spell the text."""
         memo = self._memo
         if len(memo) > MEMO_ENTRIES:
             memo.clear()
         runs = [_RUNS.findall(t) for t in texts]
         new = list(set().union(*runs).difference(memo))
-        memo.update(zip(new, self._new(new)))
-        out: list[tuple[bytes, bytes] | None] = []
-        for text in runs:
-            found = [memo[r] for r in text]
-            out.append(None if None in found else (b"".join([x[0] for x in found]), b"".join([x[1] for x in found])))
+        if new:
+            t = self.encode(new)
+            g = groups_of(self, t)
+            links, ends = g.links.tobytes(), (8 * g.bounds).tolist()
+            numbers = np.stack([np.diff(t.a_bounds), np.diff(t.b_bounds), g.numbers], axis=1).astype(np.int64).tobytes()
+            for i, (run, same, written) in enumerate(zip(t.runs, t.spelled.tolist(), g.written)):
+                memo[run] = (written, links[ends[i] : ends[i + 1]], numbers[24 * i : 24 * i + 24]) if same else None
+        out = [[memo[r] for r in text] for text in runs]
         for r in new:
             if len(r) > 40:
                 del memo[r]
-        return out
+        return [None if None in text else text for text in out]
 
 
 @lru_cache(maxsize=2)
@@ -129,45 +168,46 @@ def token_pair(a_file: str, b_file: str) -> TokenPair:
 class Groups:
     """The groups of several texts: their number and written form per text, and their links.
 
-    Text i links A id ``link_a`` to B id ``link_b`` ``link_n`` times, for the rows ``bounds[i]`` to ``bounds[i + 1]``.
+    Text i has ``links[bounds[i]:bounds[i + 1]]``; a link is its A id times the size of B's vocabulary plus its B id.
     """
 
     numbers: np.ndarray
     written: list[str]
     bounds: np.ndarray
-    link_a: np.ndarray
-    link_b: np.ndarray
-    link_n: np.ndarray
+    links: np.ndarray
 
 
-def groups_of(pair: TokenPair, a: np.ndarray, b: np.ndarray, a_bounds: np.ndarray, b_bounds: np.ndarray) -> Groups:
-    """Groups of texts whose ids follow one another: text i has a[a_bounds[i]:a_bounds[i + 1]], and b likewise.
-
-    The A tokens of each text spell the same bytes as its B tokens.
-    """
-    texts = len(a_bounds) - 1
-    a_ends, b_ends = np.cumsum(pair.a_size[a]), np.cumsum(pair.b_size[b])
-    last_a, last_b = np.isin(a_ends, b_ends, assume_unique=True), np.isin(b_ends, a_ends, assume_unique=True)
-    at_a, at_b = np.flatnonzero(last_a), np.flatnonzero(last_b)
-    group_a, group_b = np.cumsum(last_a) - last_a, np.cumsum(last_b) - last_b
+def groups_of(pair: TokenPair, t: Tokens) -> Groups:
+    """Groups of the texts of ``t``; the A tokens of each spell the same bytes as its B tokens."""
+    a_ends, b_ends = np.cumsum(pair.a_size[t.a]), np.cumsum(pair.b_size[t.b])
+    ends_a, ends_b = (np.zeros(int(a_ends[-1]) + 1 if len(a_ends) else 1, np.int64) for _ in range(2))
+    ends_a[a_ends] = 1
+    ends_b[b_ends] = 1
+    last_a, last_b = ends_b[a_ends], ends_a[b_ends]
     # The A tokens of a group stand before its B tokens.
-    out = np.empty(len(a) + len(b), object)
-    before_b, before_a = np.concatenate([[0], at_b + 1]), at_a + 1
-    out[np.arange(len(a)) + before_b[group_a]] = pair.written[a + last_a * len(pair.a_size)]
-    out[np.arange(len(b)) + before_a[group_b]] = pair.written[b + 2 * len(pair.a_size) + last_b * len(pair.b_size)]
-    listed, cuts = out.tolist(), (a_bounds + b_bounds).tolist()
+    out = np.empty(len(t.a) + len(t.b), object)
+    before_b, before_a = np.concatenate([[0], np.flatnonzero(last_b) + 1]), np.flatnonzero(last_a) + 1
+    out[np.arange(len(t.a)) + before_b[np.cumsum(last_a) - last_a]] = pair.written[t.a + last_a * len(pair.a_size)]
+    out[np.arange(len(t.b)) + before_a[np.cumsum(last_b) - last_b]] = pair.written[
+        t.b + 2 * len(pair.a_size) + last_b * len(pair.b_size)
+    ]
+    listed, cuts = out.tolist(), (t.a_bounds + t.b_bounds).tolist()
     written = ["".join(listed[x:y])[:-1] for x, y in zip(cuts, cuts[1:])]
     # Between two neighbouring ends of any kind lie one A token and one B token, which overlap there only.
-    ends = np.concatenate([a_ends, b_ends[~last_b]])
-    ends.sort(kind="stable")
-    in_a, in_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    owner = np.searchsorted(a_bounds, in_a, "right") - 1
+    ends = np.flatnonzero(ends_a | ends_b)
+    in_a, in_b = (np.cumsum(x)[ends] - x[ends] for x in (ends_a, ends_b))
+    numbers = np.diff(np.concatenate([[0], np.cumsum(last_a)])[t.a_bounds])
+    bounds = t.a_bounds + t.b_bounds - np.concatenate([[0], np.cumsum(numbers)])
+    return Groups(numbers, written, bounds, t.a[in_a] * len(pair.b_size) + t.b[in_b])
+
+
+def counted_links(pair: TokenPair, links: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bounds, A ids, B ids, times) of the different links of each text."""
     across = np.int64(len(pair.a_size)) * len(pair.b_size)
-    keys, times = np.unique(owner * across + a[in_a].astype(np.int64) * len(pair.b_size) + b[in_b], return_counts=True)
+    texts = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    keys, times = np.unique(texts * across + links, return_counts=True)
     own, key = np.divmod(keys, across)
-    link_a, link_b = np.divmod(key, len(pair.b_size))
-    numbers = np.bincount(np.searchsorted(a_bounds, at_a, "right") - 1, minlength=texts)
-    return Groups(numbers, written, np.searchsorted(own, np.arange(texts + 1)), link_a, link_b, times)
+    return np.searchsorted(own, np.arange(len(bounds))), *np.divmod(key, len(pair.b_size)), times
 
 
 @dataclass
@@ -193,8 +233,9 @@ def _closed(pair: TokenPair, a: np.ndarray, b: np.ndarray) -> Fragment:
     """Tokens that start and end together, as closed groups only."""
     if not len(a):
         return Fragment(cut=True)
-    g = groups_of(pair, a, b, np.array([0, len(a)]), np.array([0, len(b)]))
-    return Fragment(True, True, len(a), len(b), int(g.numbers[0]), g.written[0], links=(g.link_a, g.link_b, g.link_n))
+    whole = Tokens([], np.array([True]), a.astype(np.int64), b.astype(np.int64), np.array([0, len(a)]), np.array([0, len(b)]))
+    g = groups_of(pair, whole)
+    return Fragment(True, True, len(a), len(b), int(g.numbers[0]), g.written[0], links=counted_links(pair, g.links, g.bounds)[1:])
 
 
 def _added(links: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,10 +246,10 @@ def _added(links: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.n
 
 def range_fragment(pair: TokenPair, text: str, low: int, high: int) -> Fragment:
     """The fragment of the tokens of ``text`` that end after byte ``low`` and not after byte ``high``."""
-    found = pair.encode([text])[0]
-    if found is None:
+    tokens = pair.encode([text])
+    if not tokens.spelled[0]:
         return Fragment(spelled=False)
-    a, b = (np.frombuffer(x, np.int32) for x in found)
+    a, b = tokens.a, tokens.b
     a_ends, b_ends = np.cumsum(pair.a_size[a]), np.cumsum(pair.b_size[b])
     common = np.intersect1d(a_ends, b_ends, assume_unique=True)
     common = common[(common > low) & (common <= high)]
@@ -371,13 +412,18 @@ def align_tokens(docs: DataFrame, a_file: str | None = None, b_file: str | None
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, _ in blocks(batches, max_bytes=_BLOCK_BYTES):
             pair = token_pair(a_path, b_path)
-            ids = [x or (b"", b"") for x in pair.encode([" " + t if t else "" for t in rows.column("text").to_pylist()])]
-            a, b = (np.frombuffer(b"".join(x), np.int32) for x in zip(*ids))
-            a_bounds, b_bounds = (np.cumsum([0, *(len(t) // 4 for t in x)]) for x in zip(*ids))
-            g = groups_of(pair, a, b, a_bounds, b_bounds)
-            links = [pa.ListArray.from_arrays(pa.array(g.bounds, pa.int32()), pa.array(x, pa.int32())) for x in (g.link_a, g.link_b, g.link_n)]
+            found = [x or [] for x in pair.groups([" " + t if t else "" for t in rows.column("text").to_pylist()])]
+            ends = np.cumsum([0, *map(len, found)])
+            runs = [r for text in found for r in text]
+            numbers = np.frombuffer(b"".join([r[2] for r in runs]), np.int64).reshape(-1, 3)
+            totals = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(numbers, axis=0)])[ends]
+            n_a, n_b, n_groups = np.diff(totals, axis=0).T
+            links = np.frombuffer(b"".join([r[1] for r in runs]), np.int64)
+            bounds, *columns = counted_links(pair, links, totals @ np.array([1, 1, -1]))
+            lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(x, pa.int32())) for x in columns]
+            written = pa.array([";".join([r[0] for r in text]) for text in found], pa.string())
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(a_bounds)), pa.array(np.diff(b_bounds)), pa.array(g.numbers, pa.int64()), pa.array(g.written, pa.string()), *links],
+                [rows.column("doc_id"), pa.array(n_a), pa.array(n_b), pa.array(n_groups), written, *lists],
                 [c.split()[0] for c in ALIGNED.split(", ")],
             )
 
