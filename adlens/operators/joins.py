@@ -3,8 +3,8 @@
 Adaptive execution splits an oversized partition of a sort-merge join only when
 both sides were shuffled for that join. An aggregate that is already partitioned
 by the join key is not shuffled again, so a hot key on the other side stays in
-one task. ``split_join`` compares the keys wrapped in a struct, which no earlier
-step is partitioned by: both sides are then shuffled for the join itself.
+one task. ``split_join`` compares a hash of the keys beside the keys. No earlier
+step is partitioned by both, so both sides are shuffled for the join itself.
 
 No join carries a broadcast hint for a table that can grow: Spark broadcasts a
 side only after checking its size against ``spark.sql.autoBroadcastJoinThreshold``.
@@ -22,6 +22,5 @@ def split_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     ``how`` is inner, left, left_semi or left_anti. Column names of the two
     sides must differ.
     """
-    # Structs of nulls compare as equal, so null keys must not reach the right side.
-    right = right.where(F.col(right_key).isNotNull())
-    return left.join(right, F.struct(F.col(left_key).alias("k")) == F.struct(F.col(right_key).alias("k")), how)
+    a, b = F.col(left_key), F.col(right_key)
+    return left.join(right, (F.xxhash64(a) == F.xxhash64(b)) & (a == b), how)

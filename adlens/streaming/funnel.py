@@ -11,11 +11,11 @@ twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adlens.operators.funnel import MEASURE_INPUTS, funnel
 from adlens.session import scratch_path, table_path
 from adlens.schema import AD_LOG_SCHEMA
+from adlens.sources.published import latest_version, publish as publish_version, version_folder
 from adlens.streaming.source import read_parquet_stream
 
 KEYS = ["provincename", "cityname"]
@@ -26,7 +26,7 @@ def start_location_report(
     log_path: str,
     report_root: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Start the streaming report over Parquet files arriving at ``log_path``."""
@@ -37,7 +37,8 @@ def start_location_report(
     report = funnel(rows, KEYS)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id:020d}")
+        batch.write.mode("overwrite").parquet(version_folder(report_root, batch_id))
+        publish_version(spark, report_root, batch_id)
 
     writer = (
         report.writeStream.outputMode("complete")
@@ -50,9 +51,7 @@ def start_location_report(
 
 def latest_report(spark: SparkSession, report_root: str) -> DataFrame:
     """The most recent complete version of the report."""
-    versions = spark.read.parquet(report_root)
-    newest = versions.agg(F.max("batch").alias("_latest"))
-    return versions.join(newest, F.col("batch") == F.col("_latest"), "left_semi").drop("batch")
+    return spark.read.parquet(version_folder(report_root, latest_version(spark, report_root)))
 
 
 def stream_funnel_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def start_tagging(
     stop: DataFrame,
     out_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Start appending (sessionid, tag, weight) rows for log files arriving at ``log_path``."""
