@@ -67,18 +67,19 @@ def row_measures(log: DataFrame, keys: Sequence[str] = ("sessionid",)) -> DataFr
     return log.select(*keys, *flags, *money)
 
 
+def money_won(source: str) -> Column:
+    """The money column ``source`` of a won and billed row, 0 for any other row."""
+    return F.when(_won(), _money(source)).otherwise(F.lit(0.0))
+
+
 def measure_aggs() -> list[Column]:
     """Aggregate expressions for the nine measures.
 
     Money is summed before dividing by 1000: the inputs are whole-valued, so
     the sum is exact in any order and the report is deterministic.
     """
-    won = _won()
     counts = [F.count_if(c).alias(n) for n, c in measure_conditions().items()]
-    money = [
-        (F.sum(F.when(won, _money(src)).otherwise(F.lit(0.0))) / F.lit(1000.0)).alias(n)
-        for n, src in MONEY_MEASURES.items()
-    ]
+    money = [(F.sum(money_won(src)) / F.lit(1000.0)).alias(n) for n, src in MONEY_MEASURES.items()]
     return counts + money
 
 

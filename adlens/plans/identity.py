@@ -9,7 +9,8 @@ from adlens.operators import audience as A
 from adlens.operators import identity as I
 from adlens.operators import profiles as PR
 from adlens.operators import quality as Q
-from adlens.plans.common import ad_log
+from adlens.operators import trust as T
+from adlens.plans.common import ad_log, write_version
 
 
 def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +76,9 @@ def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_profiles(spark: SparkSession, data_dir: str, since: str = "2026-05-07 00:00:00") -> DataFrame:
     """Profiles of the rows before ``since`` whose id is gone today, with the profile that takes over."""
     return A.stale_profiles(ad_log(spark, data_dir), since)
+
+
+def trusted_identities(spark: SparkSession, data_dir: str, least: int = 3) -> DataFrame:
+    """Every identifier with its user, linked through identifiers that are no junk; junk has no user."""
+    log = _ids(spark, data_dir)
+    return T.trusted_identities(log, write_version(T.junk_identifiers(log, least), "junk-identifiers"))

@@ -121,14 +121,13 @@ def funnel_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel(named, [F.col("_name").alias("appname")])
 
 
-def all_dimensions_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven reports from a single scan: each row is expanded into one
-    (dimension, key1, key2) per report and aggregated once."""
-    log = ad_log(spark, data_dir).select(
-        "provincename", "cityname", "ispname", "networkmannername", "devicetype", "client",
+def report_keys(log: DataFrame, app_dict: DataFrame, *keep: str) -> DataFrame:
+    """Each row once per report it counts in: ``keep``, (dimension, key1, key2) and the measures' inputs."""
+    log = log.select(
+        *keep, "provincename", "cityname", "ispname", "networkmannername", "devicetype", "client",
         "adplatformproviderid", "appid", "appname", *MEASURE_INPUTS,
     )
-    log = with_resolved_app_name(log, app_dict(spark, data_dir), "_app")
+    log = with_resolved_app_name(log, app_dict, "_app")
     null = F.lit(None).cast("string")
 
     def key(dim: str, k1, k2=null):
@@ -143,9 +142,14 @@ def all_dimensions_long(spark: SparkSession, data_dir: str) -> DataFrame:
         key("platform", F.col("adplatformproviderid").cast("string")),
         key("app", F.col("_app")),
     )
-    expanded = log.select(F.inline(keys), *MEASURE_INPUTS).where(
-        (F.col("dimension") != F.lit("app")) | F.col("key1").isNotNull()
-    )
+    expanded = log.select(*keep, F.inline(keys), *MEASURE_INPUTS)
+    return expanded.where((F.col("dimension") != F.lit("app")) | F.col("key1").isNotNull())
+
+
+def all_dimensions_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven reports from a single scan: each row is expanded into one
+    (dimension, key1, key2) per report and aggregated once."""
+    expanded = report_keys(ad_log(spark, data_dir), app_dict(spark, data_dir))
     return expanded.groupBy("dimension", "key1", "key2").agg(*measure_aggs())
 
 
