@@ -9,9 +9,6 @@ never overwritten.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -272,47 +269,3 @@ def area_coverage(log: DataFrame, area_cache: DataFrame) -> DataFrame:
     return looked.agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~tagged).alias("n_untagged")
     )
-
-
-def resolve_with(
-    cells: DataFrame, resolver: Callable[[float, float], list[str] | None]
-) -> DataFrame:
-    """(geohash, areas) for each cell of ``cells`` (geohash, lon, lat) that
-    ``resolver`` answers; ``None`` means failure and caches nothing.
-
-    ``resolver`` is a caller's geocoder client. It runs on the executors, batch
-    by batch over each partition, so one client serves many cells.
-    """
-
-    def resolve_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            answers = [resolver(lon, lat) for lon, lat in zip(batch["lon"], batch["lat"])]
-            out = pd.DataFrame({"geohash": batch["geohash"], "areas": answers})
-            yield out[out["areas"].notna()]
-
-    return cells.select("geohash", "lon", "lat").mapInPandas(
-        resolve_batches, "geohash string, areas array<string>"
-    )
-
-
-def refresh_with_resolver(
-    log: DataFrame,
-    area_cache: DataFrame,
-    resolver: Callable[[float, float], list[str] | None],
-    answers_path: str,
-) -> DataFrame:
-    """The whole new cache, resolving missing cells with a caller's geocoder.
-
-    The resolver's answers are written to ``answers_path`` before they are
-    merged, so a retried task can never make the cache disagree with itself.
-    """
-    needed = cells_to_resolve(log, area_cache)
-    resolve_with(needed, resolver).write.mode("errorifexists").parquet(answers_path)
-    spark = log.sparkSession
-    resolved = spark.read.schema("geohash string, areas array<string>").parquet(answers_path)
-    new = resolved.select(F.col("geohash").alias("_new_cell"), F.col("areas").alias("_new_areas"))
-    merged = area_cache.select("geohash", "areas").join(new, F.col("geohash") == F.col("_new_cell"), "full")
-    return merged.select(
-        F.coalesce(F.col("geohash"), F.col("_new_cell")).alias("geohash"),
-        F.coalesce(F.col("areas"), F.col("_new_areas")).alias("areas"),
-    )

@@ -2,32 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.session import scratch_path
-
-_SPLIT = ["file", "offset"]
+from adlens.operators.numbering import number_parts
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, value) of the text file or files at ``path``, numbered from 1 through all files in name order.
 
-    Spark reads a large file in parts. Each part's lines are counted, and a running
-    sum over the parts gives the number that its first line has. The lines are stored once, in
-    the shared work folder, so that counting and numbering see the same parts.
+    Spark reads a large file in parts, which are numbered one after the other.
     """
-    parts = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("at"),
-        "value",
-    )
-    folder = scratch_path(spark, "lines")
-    parts.write.parquet(folder)
-    stored = spark.read.schema(parts.schema).parquet(folder)
-    # One row per part of a file, however many lines the files have.
-    sizes = stored.groupBy(*_SPLIT).agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
-    before = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*_SPLIT, (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
-    return stored.join(starts, _SPLIT).select((F.col("at") + F.col("shift") + 1).alias("line_no"), "value")
+    file, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    parts = spark.read.text(path).select(file.alias("file"), offset.alias("offset"), "value")
+    return number_parts(parts, ["file", "offset"], "line_no")

@@ -143,21 +143,6 @@ def test_refresh_resolves_once_and_is_idempotent(spark):
     assert (cov.n_rows, cov.n_untagged) == (6, 4)
 
 
-def test_refresh_with_a_resolver_function(spark, scratch):
-    import os
-
-    log = spark.createDataFrame([("116.310003", "39.991957"), ("120.0", "30.0"), ("100", "20")], "long string, lat string")
-    cache = spark.createDataFrame([("w5x1g8cu", ["kept"])], "geohash string, areas array<string>")
-
-    def resolver(lon, lat):
-        # A stand-in geocoder made up for the test: one area north of 35, failure elsewhere.
-        return [f"area{int(lon)}"] if lat > 35 else None
-
-    fresh = A.refresh_with_resolver(log, cache, resolver, os.path.join(scratch, "answers"))
-    got = {r.geohash: r.areas for r in fresh.collect()}
-    assert got == {"w5x1g8cu": ["kept"], "wx4ew8q6": ["area116"]}
-
-
 def test_unanswered_cells_are_the_cells_to_resolve(spark, data_root):
     from adlens.plans import geo
 
