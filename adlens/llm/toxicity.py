@@ -1,10 +1,11 @@
-"""Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
-
-Both models discount what they have seen and spread the rest over backoff counts
-that they share, so an expression too rare to tell the classes apart says next to
-nothing. Texts are compared by the log-likelihood ratio per word, passage by
-passage, because a few words can make a long text toxic: the passage that leans
-most to the toxic model decides.
+"""Toxicity from two Kneser-Ney models, one of toxic and one of ordinary texts.
+
+A class is the context of its words. Each model discounts the words that its class has and
+spreads the rest over backoff counts that both share: the number of classes that have a word. A word
+that only one text has barely leans to that text's class, while an insult that many toxic
+texts and no ordinary one have weighs heavily. Texts are compared by the log-likelihood ratio
+per word, passage by passage, because a few words can make a long text toxic: the
+passage that leans most to the toxic model decides.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.language import held_out
-from adlens.llm.text import blocks, mix, word_hashes, words
+from adlens.llm.text import blocks, word_hashes, words
 from adlens.session import read_table
 
 TEXTS_PER_CLASS = 4000
-MIN_COUNT = 6
 DISCOUNT = 0.75
-PASSAGE_WORDS = 24
+PASSAGE_WORDS = 3
 THRESHOLD = 0.7
 
 _PUNCTUATION = np.zeros(256, bool)
@@ -38,50 +38,25 @@ def text_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return word_hashes(plain, starts, ends), bounds
 
 
-def _pairs(history: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return mix(history * np.uint64(3) + word)
-
-
-def _histories(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The word before each word, 0 for the first one of a text."""
-    before = np.concatenate([[np.uint64(0)], hashes[:-1]]).astype(np.uint64)[: len(hashes)]
-    firsts = bounds[:-1]
-    before[firsts[firsts < len(hashes)]] = 0
-    return before
-
-
-def _first_uses(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether a word is new in its text: repeating an expression adds no evidence."""
-    text = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
-    new = np.zeros(len(hashes), bool)
-    new[np.unique(mix(hashes + text), return_index=True)[1]] = True
-    return new
-
-
 @dataclass
 class ToxicityModel:
-    """Log ratios (toxic to ordinary) by sorted hash, and the rising curve that turns evidence into a score."""
+    """Log ratios (toxic to ordinary) by sorted word hash, and the rising curve that turns evidence into a score."""
 
-    pairs: np.ndarray
-    pair_ratio: np.ndarray
-    histories: np.ndarray
-    backoff_ratio: np.ndarray
     words: np.ndarray
-    word_ratio: np.ndarray
+    ratio: np.ndarray
     curve: tuple[np.ndarray, np.ndarray] | None = None
 
-    def ratios(self, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The log ratio of each word given the one before it; 0 where a text repeats a word."""
-        before = _histories(hashes, bounds)
-        single, _ = _lookup(self.words, self.word_ratio, hashes)
-        backoff, _ = _lookup(self.histories, self.backoff_ratio, before)
-        paired, known = _lookup(self.pairs, self.pair_ratio, _pairs(before, hashes))
-        return np.where(known, paired, single + backoff) * _first_uses(hashes, bounds)
+    def ratios(self, hashes: np.ndarray) -> np.ndarray:
+        """The log ratio of each word; 0 for one that neither class has."""
+        if not len(self.words):
+            return np.zeros(len(hashes))
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, self.ratio[at], 0.0)
 
     def evidence(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Per text: the largest mean log ratio of a passage; 0 for a text without words."""
         hashes, bounds = text_words(data, offsets)
-        total = np.concatenate([[0.0], np.cumsum(self.ratios(hashes, bounds))])
+        total = np.concatenate([[0.0], np.cumsum(self.ratios(hashes))])
         out = np.zeros(len(bounds) - 1)
         for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             if b > a:
@@ -97,73 +72,37 @@ class ToxicityModel:
         return 0.98 * np.interp(evidence, *self.curve) + 0.02 * rising
 
 
-def _lookup(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(keys):
-        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    known = keys[at] == wanted
-    return np.where(known, values[at], 0.0), known
-
-
-def _pair_counts(texts: DataFrame) -> DataFrame:
-    """(history, word, toxic, ordinary): in how many texts of each class a word first follows another."""
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """(word, toxic, ordinary): how many texts of each class have a word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             hashes, bounds = text_words(data, offsets)
-            if not len(hashes):
-                continue
-            new = _first_uses(hashes, bounds)
-            toxic = np.repeat(np.array(rows.column("toxic").to_pylist(), np.int64), np.diff(bounds))[new]
-            before, hashes = _histories(hashes, bounds)[new], hashes[new]
-            order = np.lexsort((hashes, before))
-            h, w, t = before[order], hashes[order], toxic[order]
-            first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (w[1:] != w[:-1])]))
-            n, toxics = np.diff(np.append(first, len(h))), np.add.reduceat(t, first)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x.view(np.int64)) for x in (h[first], w[first], toxics, n - toxics)],
-                ["history", "word", "toxic", "ordinary"],
-            )
-
-    schema = "history long, word long, toxic long, ordinary long"
-    return texts.mapInArrow(count, schema).groupBy("history", "word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")
-    )
-
-
-def _fit_ratios(texts: DataFrame) -> ToxicityModel:
-    pairs = _pair_counts(texts).persist()
-    frequent = F.col("toxic") + F.col("ordinary") >= MIN_COUNT
-    kinds = [F.sum(F.least(F.col(c), F.lit(1))).alias(f"{c}_kinds") for c in ("toxic", "ordinary")]
-    sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
-    by_word = pairs.groupBy("word").agg(*sums, F.count(F.lit(1)).alias("continues")).persist()
-    totals = by_word.agg(*sums, *kinds, F.sum("continues").alias("continues")).first()
-    w = by_word.where(frequent).toPandas()
-    h = pairs.groupBy("history").agg(*sums, *kinds).where(frequent).toPandas()
-    p = pairs.where(frequent).toPandas()
-    pairs.unpersist()
-    by_word.unpersist()
-    shared = w["continues"].to_numpy() / max(1, totals["continues"] or 0)
-    word_p, backoff, pair_p = {}, {}, {}
-    wh, hh = (np.argsort(x.to_numpy(np.int64).view(np.uint64)) for x in (w["word"], h["history"]))
-    words_sorted = w["word"].to_numpy(np.int64).view(np.uint64)[wh]
-    histories_sorted = h["history"].to_numpy(np.int64).view(np.uint64)[hh]
-    before, after = (p[c].to_numpy(np.int64).view(np.uint64) for c in ("history", "word"))
-    for c in ("toxic", "ordinary"):
-        n = max(1, totals[c] or 0)
-        word_p[c] = (np.maximum(w[c].to_numpy() - DISCOUNT, 0) + DISCOUNT * (totals[f"{c}_kinds"] or 1) * shared) / n
-        seen = h[c].to_numpy()
-        # One unseen pair is added everywhere, so that a history new to a class backs off whole.
-        backoff[c] = (DISCOUNT * h[f"{c}_kinds"].to_numpy() + 1) / (seen + 1)
-        at_w = np.searchsorted(words_sorted, after)
-        at_h = np.searchsorted(histories_sorted, before)
-        pair_p[c] = np.maximum(p[c].to_numpy() - DISCOUNT, 0) / (seen[hh][at_h] + 1) + backoff[c][hh][at_h] * word_p[c][wh][at_w]
-    ratio = lambda x: np.log(x["toxic"] / x["ordinary"])
-    keys = _pairs(before, after)
-    order = np.argsort(keys)
-    return ToxicityModel(
-        keys[order], ratio(pair_p)[order], histories_sorted, ratio(backoff)[hh], words_sorted, ratio(word_p)[wh]
-    )
+            text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
+            order = np.lexsort((text, hashes))
+            h, t = hashes[order], text[order]
+            new = np.ones(len(h), bool)
+            new[1:] = (h[1:] != h[:-1]) | (t[1:] != t[:-1])
+            toxic = np.array(rows.column("toxic").to_pylist(), np.int64)[t[new]]
+            words_, at = np.unique(h[new], return_inverse=True)
+            counts = [np.bincount(at, x, len(words_)).astype(np.int64) for x in (toxic, 1 - toxic)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (words_.view(np.int64), *counts)], ["word", "toxic", "ordinary"])
+
+    counted = texts.select("text", "toxic").mapInArrow(count, "word long, toxic long, ordinary long")
+    return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def fit_ratios(words: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> ToxicityModel:
+    """The model of the given words and their numbers of texts in each class."""
+    classes = (toxic > 0).astype(float) + (ordinary > 0)
+    logs = []
+    for n in (toxic, ordinary):
+        left = DISCOUNT * max(1, np.count_nonzero(n))
+        share = left * classes / max(1.0, classes.sum())
+        # Relative to a word that neither class has, which gets as much of each class's rest.
+        logs.append(np.log((np.maximum(n - DISCOUNT, 0) + share) / left))
+    order = np.argsort(words)
+    return ToxicityModel(words[order], (logs[0] - logs[1])[order])
 
 
 def rising_fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +146,9 @@ def learn(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_C
     ids = chosen[0].unionByName(chosen[1]).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").persist()
     for_curve = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) == 0
-    model = _fit_ratios(texts.where(~for_curve))
+    # As many words as the bounded sample of texts has.
+    counts = _word_counts(texts.where(~for_curve)).toPandas()
+    model = fit_ratios(counts["word"].to_numpy(np.int64).view(np.uint64), counts["toxic"].to_numpy(), counts["ordinary"].to_numpy())
     _fit_curve(model, texts.where(for_curve))
     texts.unpersist()
     return model

@@ -248,3 +248,11 @@ def test_archives_convert_and_read_back(spark):
     }
     assert bytes(found["http://a/3"].payload) == page and found["http://a/3"].date == "2026-05-01T12:00:00Z"
     assert found["http://a/1"].payload_digest == archives.payload_digest(page)
+
+
+def test_one_insult_among_many_rare_words_decides():
+    # Invented words: 9 is said in many toxic texts only, 1 to 4 in one text each, 5 in all.
+    words = np.array([9, 1, 2, 3, 4, 5], np.uint64)
+    model = toxicity.fit_ratios(words, np.array([40, 1, 1, 0, 0, 50]), np.array([0, 0, 0, 1, 1, 60]))
+    insult, once, _, other, _, common, unknown = model.ratios(np.array([9, 1, 2, 3, 4, 5, 77], np.uint64))
+    assert insult > 3 * once > 0 > other and abs(common) < once and unknown == 0
