@@ -32,7 +32,7 @@ LONGEST_STRETCH = 256  # a repeated word or line makes long stretches; in parts
 _SEPARATOR = 0xFF  # no byte of UTF-8
 
 _STRETCHES = "shard int, pieces binary, hashes binary, doc_ids binary, row_keys binary, docs binary, starts binary, lengths binary"
-_FOUND = "shard int, row_keys binary, starts binary, lengths binary, kinds binary"
+_FOUND = "row_key long, start int, length int, kind int"
 _CONTEXTS = "shard int, doc_ids binary, row_keys binary, starts binary, lengths binary, bytes binary"
 # A stretch to compare carries the number of its shard on top of _COMPARE.
 _REPEAT, _COMPARE = 1, 2
@@ -45,6 +45,17 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: high bytes are mostly alike and compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(table: pa.Table, column: str, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    rows = (np.frombuffer(x.as_py(), np.uint8).reshape(width, -1).T for x in table.column(column))
+    return np.frombuffer(b"".join([r.tobytes() for r in rows]), kind)
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(piece, text, start, strings): neighbouring 50-byte strings of a text with the same smallest piece."""
     empty = np.zeros(0, np.int64)
@@ -93,8 +104,8 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
                 if b > a:
                     own = order[a:b]
                     used, doc = np.unique(docs[own], return_inverse=True)
-                    columns = pieces[own], hashes[own], ids[used], keys[used], doc.astype("<u4"), starts[own].astype("<u4"), counts[own].astype("<u2")
-                    rows.append((s, *(c.tobytes() for c in columns)))
+                    places = doc.astype("<u4"), starts[own].astype("<u4"), counts[own].astype("<u2")
+                    rows.append((s, *(c.tobytes() for c in (pieces[own], hashes[own], ids[used], keys[used])), *map(_planes, places)))
             held.clear()
             return _batch(rows, _STRETCHES)
 
@@ -114,28 +125,21 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
     return docs.where("doc_id is not null").mapInArrow(send, _STRETCHES)
 
 
-def _by_document(keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray, kinds: np.ndarray, shards: int) -> pa.Table:
-    """Found stretches packed for the shards of their documents."""
-    order = np.argsort(keys.view(np.uint64), kind="stable")
-    cuts = np.searchsorted(shard_of(keys[order].view(np.uint64), shards), np.arange(shards + 1))
-    rows = []
-    for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-        if b > a:
-            own = order[a:b]
-            rows.append((s, keys[own].tobytes(), starts[own].astype("<u4").tobytes(), lengths[own].astype("<u4").tobytes(), kinds[own].astype("<u4").tobytes()))
-    return pa.Table.from_batches([_batch(rows, _FOUND)])
+def _found_rows(keys: np.ndarray, starts: np.ndarray, lengths: np.ndarray, kinds: np.ndarray) -> pa.Table:
+    columns = [pa.array(keys.astype(np.int64)), *(pa.array(x.astype(np.int32)) for x in (starts, lengths, kinds))]
+    return pa.Table.from_arrays(columns, [f.split()[0] for f in _FOUND.split(", ")])
 
 
-def _match_stretches(sent: DataFrame, shards: int) -> DataFrame:
+def _match_stretches(sent: DataFrame) -> DataFrame:
     """Stretches that an earlier document has whole (repeat), and one of each kind that may be shared in part (compare)."""
 
     def match(table: pa.Table) -> pa.Table:
         pieces, hashes = joined(table, "pieces", "<u8"), joined(table, "hashes", "<u8")
         sizes = [len(x.as_py()) // 8 for x in table.column("doc_ids")]
         base = np.repeat(np.cumsum([0, *sizes[:-1]]), [len(x.as_py()) // 8 for x in table.column("pieces")])
-        doc = joined(table, "docs", "<u4") + base
+        doc = _from_planes(table, "docs", "<u4") + base
         ids, keys = joined(table, "doc_ids", "<i8")[doc], joined(table, "row_keys", "<i8")[doc]
-        starts, counts = joined(table, "starts", "<u4"), joined(table, "lengths", "<u2")
+        starts, counts = _from_planes(table, "starts", "<u4"), _from_planes(table, "lengths", "<u2")
         # Only pieces that occur more than once matter; most do not.
         order = np.argsort(pieces)
         first, times = runs_of(pieces[order])
@@ -162,45 +166,41 @@ def _match_stretches(sent: DataFrame, shards: int) -> DataFrame:
         own = several[some]
         marks = kinds[some].astype(np.int64)
         marks[marks == _COMPARE] += table.column("shard")[0].as_py()
-        return _by_document(keys[own], starts[own], counts[own], marks, shards)
+        return _found_rows(keys[own], starts[own], counts[own], marks)
 
     return sent.groupBy("shard").applyInArrow(match, _FOUND)
 
 
-def _save_found(found: DataFrame, folder: str) -> None:
-    """Write what was found in each shard of documents as arrays sorted by row key."""
+def _save_found(found: DataFrame, folder: str, parts: int) -> None:
+    """Write what was found as arrays sorted by row key, one set of arrays for each of ``parts`` remainders of the key."""
 
     def save(table: pa.Table) -> pa.Table:
-        shard = table.column("shard")[0].as_py()
-        keys = joined(table, "row_keys", "<u8")
-        values = np.stack([joined(table, "starts", "<u4"), joined(table, "lengths", "<u4"), joined(table, "kinds", "<u4")], axis=1)
+        keys = table.column("row_key").to_numpy()
         order = np.argsort(keys, kind="stable")
-        save_array(folder, f"keys-{shard}", keys[order])
-        save_array(folder, f"stretches-{shard}", values[order])
+        save_array(folder, f"keys-{keys[0] % parts}", keys[order])
+        save_array(folder, f"stretches-{keys[0] % parts}", np.stack([table.column(c).to_numpy()[order] for c in ("start", "length", "kind")], axis=1))
         return pa.table({"n": pa.array([len(keys)], pa.int64())})
 
-    found.groupBy("shard").applyInArrow(save, "n long").agg(F.sum("n")).collect()
+    found.groupBy(F.pmod("row_key", F.lit(parts)).alias("_part")).applyInArrow(save, "n long").agg(F.sum("n")).collect()
 
 
-def _found(folder: str, key: int, shards: int) -> np.ndarray:
+def _found(folder: str, key: int, parts: int) -> np.ndarray:
     """(start, strings, kind) rows of a document."""
-    unsigned = np.array([key], np.int64).view(np.uint64)
-    shard = int(shard_of(unsigned, shards)[0])
-    keys = mapped_array(folder, f"keys-{shard}")
+    keys = mapped_array(folder, f"keys-{key % parts}")
     if keys is None:
         return np.zeros((0, 3), np.int64)
-    a, b = np.searchsorted(keys, unsigned[0], "left"), np.searchsorted(keys, unsigned[0], "right")
-    return np.asarray(mapped_array(folder, f"stretches-{shard}")[a:b], np.int64)
+    a, b = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
+    return np.asarray(mapped_array(folder, f"stretches-{key % parts}")[a:b], np.int64)
 
 
-def _send_contexts(docs: DataFrame, folder: str, shards: int) -> DataFrame:
+def _send_contexts(docs: DataFrame, folder: str, parts: int) -> DataFrame:
     """The bytes of the stretches to compare, for the shards of their smallest pieces."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
             ids, keys, starts, counts, marks, begins = [], [], [], [], [], []
             for i, (doc_id, key) in enumerate(zip(rows.column("doc_id").to_pylist(), rows.column("row_key").to_pylist())):
-                found = _found(folder, key, shards)
+                found = _found(folder, key, parts)
                 found = found[found[:, 2] >= _COMPARE]
                 ids.append(np.full(len(found), doc_id if doc_id is not None else 0))
                 keys.append(np.full(len(found), key))
@@ -272,7 +272,7 @@ def shared_prefixes(text: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndarr
     return order, parted
 
 
-def _compare_contexts(sent: DataFrame, shards: int) -> DataFrame:
+def _compare_contexts(sent: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         text = joined(table, "bytes", "u1")
         ids, keys, starts, counts = (joined(table, c, "<i8") for c in ("doc_ids", "row_keys", "starts", "lengths"))
@@ -287,15 +287,15 @@ def _compare_contexts(sent: DataFrame, shards: int) -> DataFrame:
         owner = ids[context[suffix]]
         first, times = runs_of(group)
         if not len(first):
-            return _by_document(keys[:0], starts[:0], counts[:0], counts[:0], shards)
+            return _found_rows(keys[:0], starts[:0], counts[:0], counts[:0])
         repeat = np.sort(suffix[owner > np.repeat(np.minimum.reduceat(owner, first), times)])
         # Neighbouring strings go back as one stretch.
         new = np.ones(len(repeat), bool)
         new[1:] = (np.diff(repeat) != 1) | (context[repeat[1:]] != context[repeat[:-1]])
         at = np.flatnonzero(new)
         found = repeat[at]
-        return _by_document(
-            keys[context[found]], starts[context[found]] + within[found], np.diff(np.append(at, len(repeat))), np.full(len(at), _REPEAT), shards
+        return _found_rows(
+            keys[context[found]], starts[context[found]] + within[found], np.diff(np.append(at, len(repeat))), np.full(len(at), _REPEAT)
         )
 
     return sent.groupBy("shard").applyInArrow(compare, _FOUND)
@@ -309,11 +309,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     not repeat each other; a null text is empty.
     """
     spark = docs.sparkSession
-    shards = SHARDS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS_PER_PARTITION * parts
     keyed = _keyed(docs)
     stretch_folder, border_folder = scratch_path(spark, "stretches"), scratch_path(spark, "borders")
-    _save_found(_match_stretches(_send_stretches(keyed, shards), shards), stretch_folder)
-    _save_found(_compare_contexts(_send_contexts(keyed, stretch_folder, shards), shards), border_folder)
+    _save_found(_match_stretches(_send_stretches(keyed, shards)), stretch_folder, parts)
+    _save_found(_compare_contexts(_send_contexts(keyed, stretch_folder, parts)), border_folder, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in blocks(batches):
@@ -321,7 +322,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             for i, key in enumerate(rows.column("row_key").to_pylist()):
                 own = data[offsets[i] : offsets[i + 1]]
                 # What was found begins and ends with whole strings of MIN_BYTES.
-                found = np.concatenate([_found(f, key, shards) for f in (stretch_folder, border_folder)])
+                found = np.concatenate([_found(f, key, parts) for f in (stretch_folder, border_folder)])
                 found = found[found[:, 2] == _REPEAT] if rows.column("doc_id")[i].is_valid else found[:0]
                 change = np.zeros(len(own) + 1, np.int64)
                 np.add.at(change, found[:, 0], 1)

@@ -6,6 +6,8 @@ with A-Z read as a-z. Words are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -51,6 +53,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _tables["up"], _tables["down"]
 
 
+def release_memory() -> None:
+    """Give memory that Arrow and numpy hold for reuse back to the system.
+
+    Workers live on between tasks, and what one stage held would count against the next.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
+
 def blocks(
     batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -77,6 +91,7 @@ def blocks(
                 ends[first : last + 1] - ends[first],
             )
             first = last
+    release_memory()
 
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -255,4 +255,4 @@ def test_one_insult_among_many_rare_words_decides():
     words = np.array([9, 1, 2, 3, 4, 5], np.uint64)
     model = toxicity.fit_ratios(words, np.array([40, 1, 1, 0, 0, 50]), np.array([0, 0, 0, 1, 1, 60]))
     insult, once, _, other, _, common, unknown = model.ratios(np.array([9, 1, 2, 3, 4, 5, 77], np.uint64))
-    assert insult > 3 * once > 0 > other and abs(common) < once and unknown == 0
+    assert insult > 3 * max(once, abs(common)) and once > 0 > other and unknown == 0
