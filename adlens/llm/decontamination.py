@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.names import free_name
 from adlens.llm.near_duplicates import row_key
 from adlens.llm.text import blocks, hashed_words
 from adlens.operators.joins import split_join
@@ -256,11 +257,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a benchmark passage."""
-    keyed = docs.withColumn("_row_key", row_key())
+    key = free_name("_row_key", docs.columns)
+    keyed = docs.withColumn(key, row_key())
     path = scratch_path(docs.sparkSession, "contaminated")
-    find_contamination(keyed, benchmark, "_row_key").select(F.col("_row_key").alias("found_key")).distinct().write.parquet(path)
+    find_contamination(keyed, benchmark, key).select(F.col(key).alias("found_key")).distinct().write.parquet(path)
     found = docs.sparkSession.read.schema("found_key long").parquet(path)
-    return split_join(keyed, found, "_row_key", "found_key", "left_anti").drop("_row_key")
+    return split_join(keyed, found, key, "found_key", "left_anti").drop(key)
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.names import free_name
 from adlens.llm.arrays import joined, mapped_array, save_array, shard_of
 from adlens.llm.text import blocks, hashed_words, mix
 from adlens.operators.components import component_edges
@@ -44,7 +45,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[
     rolled = np.zeros(len(hashes), np.uint64)
     # Each position weighs its word by an odd factor of its own, so word order counts.
     factors = np.random.default_rng(11).integers(1, 1 << 63, width, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    for i, factor in enumerate(factors):
+    for i, factor in enumerate(factors[: len(hashes)]):
         rolled[: len(hashes) - i] += hashes[i:] * factor
     rolled = mix(rolled)
     for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
@@ -332,10 +333,11 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS)
     found = near_duplicates(docs, shingle_words)
     by_key = found.groupBy("row_key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     marked = _stored(by_key.where("not kept or rows > 1").withColumnRenamed("row_key", "marked_key"), "rows-to-drop")
-    keyed = docs.withColumn("_row_key", row_key())
-    single = split_join(keyed, marked, "_row_key", "marked_key", "left_anti")
-    repeated = split_join(keyed, marked.where("kept"), "_row_key", "marked_key", "left_semi").dropDuplicates(["_row_key"])
-    return single.unionByName(repeated).drop("_row_key")
+    key = free_name("_row_key", docs.columns)
+    keyed = docs.withColumn(key, row_key())
+    single = split_join(keyed, marked, key, "marked_key", "left_anti")
+    repeated = split_join(keyed, marked.where("kept"), key, "marked_key", "left_semi").dropDuplicates([key])
+    return single.unionByName(repeated).drop(key)
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

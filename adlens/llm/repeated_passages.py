@@ -301,11 +301,20 @@ def _compare_contexts(sent: DataFrame) -> DataFrame:
     return sent.groupBy("shard").applyInArrow(compare, _FOUND)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def whole_characters_gone(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` for each byte of a UTF-8 text, extended to all bytes of any character that loses one."""
+    begins = (text & 0xC0) != 0x80
+    if begins.all() or not gone.any():
+        return gone
+    return np.logical_or.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
+
+
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """(row, text, n_bytes, n_removed, n_spans) of each row of docs (doc_id, text), text without repeats.
 
     ``row`` holds the other columns of docs. ``text`` is binary, because a cut can
-    fall inside a character. Rows that share a doc_id, and rows without one, do
+    fall inside a character; with ``whole_characters`` such a character goes whole, and the
+    text stays valid UTF-8. Rows that share a doc_id, and rows without one, do
     not repeat each other; a null text is empty.
     """
     spark = docs.sparkSession
@@ -328,6 +337,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 np.add.at(change, found[:, 0], 1)
                 np.add.at(change, found[:, 0] + found[:, 1] + MIN_BYTES - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
+                if whole_characters:
+                    gone = whole_characters_gone(own, gone)
                 texts.append(own[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(own) else 0)
