@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.functions.names import free_name
 from adlens.llm.decontamination import without_contaminated
 from adlens.llm.language import UNKNOWN, identify, learn_profiles
 from adlens.llm.near_duplicates import without_near_duplicates
@@ -24,8 +25,11 @@ def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     A text in a language that the collection's labels do not teach counts as the
     nearest one that they do, and stays.
     """
-    found = identify(docs.drop("lang_pred", "score"), learn_profiles(docs), keep_text=True)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    names = docs.columns
+    # Columns of the documents that have the names of the result step aside.
+    aside = {c: free_name(f"_{c}", names) for c in names if c.lower() in ("lang_pred", "score")}
+    found = identify(docs.withColumnsRenamed(aside), learn_profiles(docs), keep_text=True).where(F.col("lang_pred") != UNKNOWN)
+    return found.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in names])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,11 +39,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the passages that an earlier one has; a character cut in two goes whole."""
-    found = remove_repeats(docs)
-    text = F.col("text").cast("string")
-    cut = F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit(""))
-    rows = found.select("row.*", F.when(F.col("n_removed") > 0, cut).otherwise(text).alias("text"))
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    rows = remove_repeats(docs, whole_characters=True).select("row.*", F.col("text").cast("string").alias("text"))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
