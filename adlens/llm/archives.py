@@ -11,8 +11,11 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
+import re
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,11 +40,18 @@ CONVERTED = (
 WARC_RECORDS = "record_type string, record_id string, target_uri string, refers_to string, refers_to_uri string, date string, payload_digest string, payload_bytes long, payload binary"
 
 
-def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of each record of an ARC file, its version block first.
+# What ends every header line: an address, a date, a content type, any version 2 fields, and the length.
+_HEADER = re.compile(rb"^\S[^\r\n]* [0-9A-Fa-f.:]+ [0-9]{4,14} \S+ (?:[^\r\n]* )?[0-9]+\r?$", re.MULTILINE)
 
-    Raises ValueError at a header line or length that does not fit the version.
+
+def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes] | str]:
+    """(header fields, block) of each record of an ARC file, its version block first; gzip is unpacked.
+
+    A header line or length that does not fit the version gives what is wrong with it, as a string,
+    and reading goes on at the next line that looks like a header. A URL may hold spaces.
     """
+    if content.startswith(b"\x1f\x8b"):
+        content = gzip.decompress(content)
     at, fields = 0, HEADER_FIELDS[1]
     while at < len(content):
         if content[at : at + 1] in (b"\n", b"\r"):
@@ -49,18 +59,19 @@ def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
             continue
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
-        values = content[at:end].decode("utf-8", "replace").rstrip("\r").split(" ")
-        first = values[0].startswith("filedesc://")
-        names = HEADER_FIELDS[1] if first and len(values) == 5 else HEADER_FIELDS[2] if first else fields
-        if len(values) != len(names) or not values[-1].isascii() or not values[-1].isdigit():
-            raise ValueError(f"no record header at byte {at}")
-        block = content[end + 1 : end + 1 + int(values[-1])]
-        if len(block) < int(values[-1]):
-            raise ValueError(f"record at byte {at} is cut short")
+        line = content[at:end].decode("utf-8", "replace").rstrip("\r")
+        first = line.startswith("filedesc://")
+        names = HEADER_FIELDS[1] if first and line.count(" ") == 4 else HEADER_FIELDS[2] if first else fields
+        values = line.rsplit(" ", len(names) - 1)
+        fits = len(values) == len(names) and values[-1].isascii() and values[-1].isdigit()
+        block = content[end + 1 : end + 1 + int(values[-1])] if fits else b""
+        version = block.split(b" ", 1)[0] if first else b"1"
+        if not fits or len(block) < int(values[-1]) or version not in (b"1", b"2"):
+            yield f"no record header at byte {at}" if not fits else f"record at byte {at} is cut short or of an unknown version"
+            following = _HEADER.search(content, end + 1)
+            at = following.start() if following else len(content)
+            continue
         if first:
-            version = block.split(b" ", 1)[0]
-            if version not in (b"1", b"2"):
-                raise ValueError(f"unknown archive version {version[:20]!r}")
             fields = HEADER_FIELDS[int(version)]
         yield dict(zip(names, values)), block
         at = end + 1 + len(block)
@@ -78,24 +89,25 @@ def _timestamp(date: str) -> str:
 
 
 def _converted(content: bytes) -> Iterator[tuple]:
-    try:
-        for number, (fields, block) in enumerate(arc_records(content)):
-            if fields["url"].startswith("filedesc://"):
-                kind, head, payload, content_type = "warcinfo", b"", block, "application/warc-fields"
-            elif block.startswith(b"HTTP/"):
-                split = block.find(b"\r\n\r\n")
-                split = len(block) if split < 0 else split + 4
-                kind, head, payload, content_type = "response", block[:split], block[split:], "application/http; msgtype=response"
-            else:
-                kind, head, payload, content_type = "resource", b"", block, fields["content_type"]
-            digest = payload_digest(payload)
-            name = "\n".join([fields["url"], fields["date"], str(number), digest])
-            yield (
-                f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}", kind, fields["url"], fields["ip"],
-                _timestamp(fields["date"]), content_type, head, payload, len(payload), digest, None,
-            )
-    except ValueError as e:
-        yield (*[None] * 10, str(e))
+    for number, record in enumerate(arc_records(content)):
+        if isinstance(record, str):
+            yield (*[None] * 10, record)
+            continue
+        fields, block = record
+        if fields["url"].startswith("filedesc://"):
+            kind, head, payload, content_type = "warcinfo", b"", block, "application/warc-fields"
+        elif block.startswith(b"HTTP/"):
+            split = block.find(b"\r\n\r\n")
+            split = len(block) if split < 0 else split + 4
+            kind, head, payload, content_type = "response", block[:split], block[split:], "application/http; msgtype=response"
+        else:
+            kind, head, payload, content_type = "resource", b"", block, fields["content_type"]
+        digest = payload_digest(payload)
+        name = "\n".join([fields["url"], fields["date"], str(number), digest])
+        yield (
+            f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}", kind, fields["url"], fields["ip"],
+            _timestamp(fields["date"]), content_type, head, payload, len(payload), digest, None,
+        )
 
 
 def _rows_as_batches(rows: Iterator[tuple], schema: str, max_rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -118,8 +130,8 @@ def _rows_as_batches(rows: Iterator[tuple], schema: str, max_rows: int = 500) ->
 def convert_arc(archives: DataFrame) -> DataFrame:
     """``CONVERTED`` rows of the ARC files in ``content`` (binary; null or empty: none), as read by ``binaryFile``.
 
-    Where a file breaks off or a header is malformed, one row holds only the error
-    and the rest of that file is left out.
+    Where a header is malformed or a record cut short, a row holds only the error, and the
+    file's next record follows.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,26 +192,24 @@ def write_warc(records: DataFrame, path: str) -> None:
     ).text(path)
 
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields by lower-case name, block) of each record of an uncompressed WARC file."""
-    at = 0
-    while at < len(content):
-        end = content.index(RECORD_END, at)
-        lines = content[at:end].decode("utf-8", "replace").split("\r\n")
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no WARC record at byte {at}")
-        fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-        begin = end + len(RECORD_END)
-        at = begin + int(fields["content-length"])
-        yield fields, content[begin:at]
-        at += len(RECORD_END)
+def warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(header fields by lower-case name, block) of each record of an uncompressed WARC stream, one at a time."""
+    while version := stream.readline():
+        if not version.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record: {version[:40]!r}")
+        fields = {}
+        while line := stream.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.strip().lower()] = value.strip()
+        yield fields, stream.read(int(fields["content-length"]))
+        stream.read(len(RECORD_END))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """``WARC_RECORDS`` of the gzip-compressed WARC files under ``path``; revisits have no payload."""
 
     def rows(content: bytes) -> Iterator[tuple]:
-        for fields, block in warc_records(gzip.decompress(content)):
+        for fields, block in warc_records(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content)))):
             kind = fields["warc-type"]
             payload = block
             if kind in ("response", "revisit"):
@@ -220,9 +230,17 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def arc_to_warc(archives: DataFrame, newest: Column, min_bytes: int = 0) -> str:
-    """Convert ARC files to a new folder of WARC files with repeated payloads as revisits; returns the folder."""
-    spark = archives.sparkSession
-    converted, folder = scratch_path(spark, "converted-records"), scratch_path(spark, "warc")
+    """Convert ARC files to a new folder of WARC files with repeated payloads as revisits; returns the folder.
+
+    What could not be read is listed by ``unreadable_records``.
+    """
+    spark, folder = archives.sparkSession, scratch_path(archives.sparkSession, "warc")
+    converted = f"{folder}-converted"
     convert_arc(archives).write.parquet(converted, compression="zstd")
     write_warc(mark_revisits(spark.read.schema(CONVERTED).parquet(converted), newest, min_bytes), folder)
     return folder
+
+
+def unreadable_records(spark: SparkSession, folder: str) -> DataFrame:
+    """(error): what was wrong with each stretch of the ARC files that ``arc_to_warc`` left out of ``folder``."""
+    return spark.read.schema(CONVERTED).parquet(f"{folder}-converted").where(F.col("error").isNotNull()).select("error")

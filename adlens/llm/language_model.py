@@ -56,6 +56,11 @@ def _summed(histories: np.ndarray, words: np.ndarray, counts: np.ndarray | None)
     return h[first], w[first], n
 
 
+def _stored_counts(counts: np.ndarray) -> np.ndarray:
+    """Counts as 32-bit numbers where all of them fit, else as 64-bit ones."""
+    return counts.astype("<u4" if not len(counts) or counts.max() < 1 << 32 else "<u8")
+
+
 def _packed(rows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int32(), *[pa.binary()] * 4]
     columns = zip(*rows) if rows else [[]] * 5
@@ -99,7 +104,7 @@ def _build_pairs(packed: DataFrame, folder: str, shards: int) -> DataFrame:
         order = np.argsort(keys)
         # Pairs lie in the shard of their history, whose sorted keys a lookup searches.
         save_array(folder, f"pairs-{shard}", keys[order])
-        save_array(folder, f"pair-counts-{shard}", np.minimum(n[order], (1 << 32) - 1).astype("<u4"))
+        save_array(folder, f"pair-counts-{shard}", _stored_counts(n[order]))
         first, _ = runs_of(h)
         of = lambda x: np.add.reduceat(x.astype(np.int64), first)
         as_history = np.stack([of(n), of(n == 1), of(n == 2), of(n > 2), np.zeros(len(first), np.int64)], axis=1)
@@ -111,7 +116,7 @@ def _build_pairs(packed: DataFrame, folder: str, shards: int) -> DataFrame:
         keys, values = keys[order], values[order]
         cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
         rows = [
-            (s, keys[a:b].tobytes(), b"", b"", values[a:b].astype("<u4").tobytes())
+            (s, keys[a:b].tobytes(), b"", b"", values[a:b].astype("<u8").tobytes())
             for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())) if b > a
         ]
         pair_kinds = np.bincount(np.minimum(n, 5), minlength=6)[1:5]
@@ -133,12 +138,12 @@ def _build_words(packed: DataFrame, folder: str) -> DataFrame:
             pairs = joined(table, "counts", "<u8").reshape(-1, 4).sum(axis=0)
             out |= {f"pairs_{i + 1}": int(x) for i, x in enumerate(pairs)}
         else:
-            keys, values = joined(table, "keys", "<u8"), joined(table, "counts", "<u4").reshape(-1, _WORD_FIELDS)
+            keys, values = joined(table, "keys", "<u8"), joined(table, "counts", "<u8").reshape(-1, _WORD_FIELDS)
             order = np.argsort(keys, kind="stable")
             first, _ = runs_of(keys[order])
             keys, values = keys[order][first], np.add.reduceat(values[order].astype(np.int64), first, axis=0)
             save_array(folder, f"words-{shard}", keys)
-            save_array(folder, f"word-counts-{shard}", np.minimum(values, (1 << 32) - 1).astype("<u4"))
+            save_array(folder, f"word-counts-{shard}", _stored_counts(values))
             histories = values[:, 4]
             kinds = np.bincount(np.minimum(histories, 5), minlength=6)
             out |= {"tokens": int(values[:, 0].sum()), "texts": int(values[keys == START, 0].sum()), "words": int((histories > 0).sum())}

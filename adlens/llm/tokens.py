@@ -3,7 +3,8 @@
 Byte-level vocabularies split a text into pieces before merging, and no piece
 crosses from a character that is not white space to one that is. A text can
 therefore be encoded run by run, and runs that were seen before come from a
-memo. Texts with white space other than spaces and newlines are encoded whole.
+memo. Texts with white space other than spaces and newlines are encoded whole. A special token's
+string in a text is that token, as the tokenizer file says.
 """
 
 from __future__ import annotations
@@ -34,7 +35,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._memo: dict[str, bytes] = {}
 

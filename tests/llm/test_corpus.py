@@ -3,12 +3,14 @@
 All texts are made up for the tests.
 """
 
+import gzip
 import random
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from adlens.llm import archives, decontamination, fingerprints, language, language_model, near_duplicates, packing, repeated_passages, token_store, toxicity
 from adlens.llm.text import hashed_words
@@ -48,7 +50,7 @@ def none(spark):
 
 
 def _ids(text):
-    plain = encoder(default_tokenizer())._tokenizer.encode(text or "", add_special_tokens=False).ids
+    plain = Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
     return np.array([*plain, 0], "<u4").tobytes()
 
 
@@ -256,3 +258,23 @@ def test_one_insult_among_many_rare_words_decides():
     model = toxicity.fit_ratios(words, np.array([40, 1, 1, 0, 0, 50]), np.array([0, 0, 0, 1, 1, 60]))
     insult, once, _, other, _, common, unknown = model.ratios(np.array([9, 1, 2, 3, 4, 5, 77], np.uint64))
     assert insult > 3 * max(once, abs(common)) and once > 0 > other and unknown == 0
+
+
+def test_runs_are_encoded_like_whole_texts():
+    texts = ["a <|endoftext|>b  <|endoftext|>\n c", "<|endoftext|>", " \n<|endoftext|>  x", "no\tspecial  one\n\n"]
+    assert encoder(default_tokenizer()).encode(texts) == [_ids(t) for t in texts]
+
+
+def test_a_bad_archive_header_loses_only_its_record(spark):
+    good = _arc(1, [("http://a/1 with space", b"one"), ("http://a/2", b"two"), ("http://a/3", b"three")])
+    packed = gzip.compress(_arc(2, [("http://a/4", b"four")]))
+    broken = good.replace(next(x for x in good.split(b"\n") if x.startswith(b"http://a/2")), b"http://a/2 no header")
+    folder = archives.arc_to_warc(spark.createDataFrame([(broken,), (packed,)], "content binary"), F.col("target_uri"))
+    found = {r.target_uri: bytes(r.payload) for r in archives.read_warc(spark, folder).where("record_type != 'warcinfo'").collect()}
+    assert found == {"http://a/1 with space": b"one", "http://a/3": b"three", "http://a/4": b"four"}
+    assert [r.error[:16] for r in archives.unreadable_records(spark, folder).collect()] == ["no record header"]
+
+
+def test_counts_beyond_32_bits_stay_whole():
+    assert language_model._stored_counts(np.array([1, 5 << 32])).tolist() == [1, 5 << 32]
+    assert language_model._stored_counts(np.array([1, 7])).dtype == np.uint32
