@@ -105,7 +105,7 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
                     own = order[a:b]
                     used, doc = np.unique(docs[own], return_inverse=True)
                     places = doc.astype("<u4"), starts[own].astype("<u4"), counts[own].astype("<u2")
-                    rows.append((s, *(c.tobytes() for c in (pieces[own], hashes[own], ids[used], keys[used])), *map(_planes, places)))
+                    rows.append((s, pieces[own].tobytes(), hashes[own].tobytes(), _planes(ids[used]), keys[used].tobytes(), *map(_planes, places)))
             held.clear()
             return _batch(rows, _STRETCHES)
 
@@ -138,7 +138,7 @@ def _match_stretches(sent: DataFrame) -> DataFrame:
         sizes = [len(x.as_py()) // 8 for x in table.column("doc_ids")]
         base = np.repeat(np.cumsum([0, *sizes[:-1]]), [len(x.as_py()) // 8 for x in table.column("pieces")])
         doc = _from_planes(table, "docs", "<u4") + base
-        ids, keys = joined(table, "doc_ids", "<i8")[doc], joined(table, "row_keys", "<i8")[doc]
+        ids, keys = _from_planes(table, "doc_ids", "<i8")[doc], joined(table, "row_keys", "<i8")[doc]
         starts, counts = _from_planes(table, "starts", "<u4"), _from_planes(table, "lengths", "<u2")
         # Only pieces that occur more than once matter; most do not.
         order = np.argsort(pieces)
@@ -216,7 +216,7 @@ def _send_contexts(docs: DataFrame, folder: str, parts: int) -> DataFrame:
             for s in np.unique(shard).tolist():
                 own = np.flatnonzero(shard == s)
                 text = b"".join(data[b : b + c + MIN_BYTES - 1].tobytes() + bytes([_SEPARATOR]) for b, c in zip(begins[own].tolist(), counts[own].tolist()))
-                out.append((int(s), *(x[own].astype("<i8").tobytes() for x in (ids, keys, starts, counts)), text))
+                out.append((int(s), *(_planes(x[own]) for x in (ids, keys, starts, counts)), text))
             yield _batch(out, _CONTEXTS)
 
     return docs.where("doc_id is not null").mapInArrow(send, _CONTEXTS)
@@ -275,7 +275,7 @@ def shared_prefixes(text: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndarr
 def _compare_contexts(sent: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         text = joined(table, "bytes", "u1")
-        ids, keys, starts, counts = (joined(table, c, "<i8") for c in ("doc_ids", "row_keys", "starts", "lengths"))
+        ids, keys, starts, counts = (_from_planes(table, c, "<i8") for c in ("doc_ids", "row_keys", "starts", "lengths"))
         sizes = counts + MIN_BYTES
         begins = np.cumsum(sizes) - sizes
         order, parted = shared_prefixes(text)

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import gzip
 import random
 import re
+from functools import cache
 
 import numpy as np
 import pytest
@@ -49,8 +50,13 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@cache
+def _tokenizer():
+    return Tokenizer.from_file(default_tokenizer())
+
+
 def _ids(text):
-    plain = Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids
+    plain = _tokenizer().encode(text or "", add_special_tokens=False).ids
     return np.array([*plain, 0], "<u4").tobytes()
 
 
