@@ -8,11 +8,13 @@ arguments is an error.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
-from adlens.plans import geo, ingest, profiles, reports
+from adlens.operators.profiles import profile_cells
+from adlens.plans import daily, geo, ingest, profiles, reports
 from adlens.session import read_table
 from adlens.sources import sinks
 from adlens.sources.logs import ingest_to_parquet
@@ -45,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     out.add_argument("--jdbc-url", help="replace the report's table in this database")
     out.add_argument("--out", help="write Parquet here instead")
     j.add_argument("--jdbc-user")
-    j.add_argument("--jdbc-password")
+    j.add_argument("--jdbc-password-env", default="JDBC_PASSWORD", help="environment variable that holds the password")
 
     j = jobs.add_parser("report-sql", help="the location report through SQL, shown on the console")
     j.add_argument("input_dir")
@@ -79,10 +81,14 @@ def _parser() -> argparse.ArgumentParser:
     j.add_argument("input_dir")
     j.add_argument("out")
 
-    j = jobs.add_parser("cells", help="export profile cells of one snapshot (partitioned by snapshot)")
-    j.add_argument("input_dir")
+    j = jobs.add_parser("cells", help="export written profiles as cells of one snapshot (partitioned by snapshot)")
+    j.add_argument("profiles", help="where the profiles job wrote them")
     j.add_argument("out")
     j.add_argument("snapshot")
+
+    j = jobs.add_parser("daily", help="everything from a day's text files; goes on from the last run under root")
+    for name in ("log", "app_dict", "stopwords", "replies", "root", "snapshot"):
+        j.add_argument(name)
     return p
 
 
@@ -95,7 +101,9 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif args.job == "report":
         report = _REPORTS[args.name](spark, args.input_dir)
         if args.jdbc_url:
-            props = {k: v for k, v in {"user": args.jdbc_user, "password": args.jdbc_password}.items() if v}
+            # From the environment, because arguments show in the list of processes.
+            password = os.environ.get(args.jdbc_password_env)
+            props = {k: v for k, v in {"user": args.jdbc_user, "password": password}.items() if v}
             sinks.write_jdbc(report, args.jdbc_url, sinks.REPORT_TABLES[args.name], props)
         else:
             report.write.mode("overwrite").parquet(args.out)
@@ -120,8 +128,12 @@ def run(argv: list[str], spark: SparkSession | None = None) -> None:
     elif args.job == "profiles":
         profiles.user_profiles(spark, args.input_dir).write.mode("errorifexists").parquet(args.out)
     elif args.job == "cells":
-        cells = profiles.profile_cells(spark, args.input_dir, args.snapshot)
+        cells = profile_cells(spark.read.parquet(args.profiles), args.snapshot)
         sinks.write_partitions(cells, args.out, "qualifier")
+    elif args.job == "daily":
+        inputs = daily.text_inputs(spark, args.log, args.app_dict, args.stopwords, args.replies)
+        for row in daily.run_day(spark, inputs, args.root, args.snapshot).collect():
+            print(row.output, row.n_rows)
 
 
 def main() -> None:

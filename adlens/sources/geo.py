@@ -47,18 +47,37 @@ def _objects(values: Column) -> Column:
     return F.filter(values, lambda v: _is(v, "OBJECT"))
 
 
+def _parsed_bodies(responses: DataFrame) -> DataFrame:
+    """``responses`` with ``_body``, the parsed body, without those whose body is not one JSON value.
+
+    The parser stops at the end of the first value and ignores what follows. So a body is
+    parsed as the first of two list elements. The second is a hash of the body, which no body can
+    hold: only if nothing in the body ended the list early do both come out.
+    """
+    mark = F.xxhash64("body").cast("string")
+    listed = F.concat(F.lit("["), "body", F.lit(',"'), mark, F.lit('"]'))
+    conf, name = responses.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name, None)
+    # JSON allows repeated keys. The setting is read here, when the column is made.
+    conf.set(name, "true")
+    try:
+        elements = F.try_variant_get(F.try_parse_json(listed), "$", "array<variant>")
+        whole = (F.size(elements) == 2) & (_string(F.get(elements, F.lit(1))) == mark)
+        return responses.select(*responses.columns, F.explode(F.when(whole, F.slice(elements, 1, 1))).alias("_body"))
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)
+
+
 def valid_replies(responses: DataFrame) -> DataFrame:
     """Replies whose ``status`` is a non-zero whole number and whose
     ``regeocode`` is an object with at least one field.
 
     Adds ``regeo``, that object as a variant. Malformed bodies and failed replies
-    are skipped, never raised; a body that repeats a key is malformed. Each body
+    are skipped, never raised; of a repeated key the last value counts. Each body
     is parsed once: the parsed value comes out of an ``explode``, which the
     optimizer does not inline into the validity filter.
     """
-    # As the only element of a list, a body with anything after its object is no JSON.
-    elements = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))), "$", "array<variant>")
-    parsed = responses.select(*responses.columns, F.explode(F.when(F.size(elements) == 1, elements)).alias("_body"))
+    parsed = _parsed_bodies(responses)
     status, regeo = _at(F.col("_body"), "$.status"), _at(F.col("_body"), "$.regeocode")
     number = _is(status, "STRING") | _is(status, "BIGINT")
     status_ok = number & F.coalesce(F.try_variant_get(status, "$", "string").rlike(_NONZERO_WHOLE), F.lit(False))

@@ -3,8 +3,10 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adlens import cli
+from adlens.plans import daily
 from adlens.sources import sinks
 
 
@@ -22,6 +24,25 @@ def test_report_to_parquet(spark, data_root, scratch):
     assert {r.ispname for r in rows} <= {"电信", "移动", "联通", "其他"}
 
 
+def test_report_to_a_database_replaces_its_table(spark, data_root, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda self, url, table, mode=None, properties=None: calls.append((url, table, properties)))
+    monkeypatch.setattr(DataFrameWriter, "mode", lambda self, mode: calls.append(mode) or self)
+    monkeypatch.setenv("REPORT_DB", "made up for the test")
+    cli.run(["report", "os", f"{data_root}/sf0.001", "--jdbc-url", "jdbc:x", "--jdbc-user", "u", "--jdbc-password-env", "REPORT_DB"], spark)
+    assert calls == ["overwrite", ("jdbc:x", "ClientRpt", {"user": "u", "password": "made up for the test"})]
+
+
+def test_daily_run_from_text_files(spark, data_root, scratch, capsys):
+    tables = {"log": "adlog_lines", "app_dict": "app_dict_lines", "stopwords": "stopword_lines", "replies": "geo_reply_lines"}
+    for name, table in tables.items():
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").select("value").coalesce(1).write.text(f"{scratch}/{name}")
+    for day in ("1", "2"):
+        cli.run(["daily", *[f"{scratch}/{name}" for name in tables], f"{scratch}/days", day], spark)
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == 2 * len(daily.OUTPUTS) and lines[: len(lines) // 2] == lines[len(lines) // 2 :]
+
+
 def test_ingest_round_trip(spark, data_root, scratch):
     src = os.path.join(scratch, "raw")
     spark.read.parquet(f"{data_root}/odd/adlog_lines.parquet").write.text(src)
@@ -62,7 +83,8 @@ def test_publish_partitions_hands_every_row_to_a_writer(spark, scratch):
 
 def test_cells_rerun_replaces_only_its_snapshot(spark, data_root, scratch):
     out = os.path.join(scratch, "cells")
-    d = f"{data_root}/sf0.001"
+    d = os.path.join(scratch, "profiles")
+    cli.run(["profiles", f"{data_root}/sf0.001", d], spark)
     cli.run(["cells", d, out, "2026-05-07"], spark)
     cli.run(["cells", d, out, "2026-05-08"], spark)
     from adlens.plans.profiles import read_profile_cells

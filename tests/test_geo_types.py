@@ -13,7 +13,7 @@ def _rows(spark, *bodies):
 
 def test_only_one_json_object_is_a_reply(spark):
     good = _reply('{"pois": []}')
-    bodies = [good, good + " trailing", good + good, good + "," + good, good.replace('"', "'"), _reply('"{\\"pois\\": []}"'), _reply("{}"), _reply("[]"), good[:-3], None, "[]", "5"]
+    bodies = [good, good + " trailing", good + good, good + "," + good, good.replace('"', "'"), _reply('"{\\"pois\\": []}"'), _reply("{}"), _reply("[]"), good[:-3], None, "[]", "5", good + "]", good + '] "x', good + ', 1] 2']
     assert [r.request_id for r in reply_summary(_rows(spark, *bodies)).collect()] == [0]
 
 
@@ -39,3 +39,10 @@ def test_pois_are_objects(spark):
     pois = '["{\\"name\\": \\"no\\"}", {"name": "a", "businessarea": [], "type": null}, [], {"name": "[b]"}]'
     found = flatten_pois(_rows(spark, _reply(f'{{"pois": {pois}}}'))).orderBy("position").collect()
     assert [tuple(r) for r in found] == [(0, 1, "a", "[]", None), (0, 3, "[b]", None, None)]
+
+
+def test_the_last_of_repeated_keys_counts(spark):
+    bodies = ['{"status": "0", "status": "1", "regeocode": {"pois": [], "pois": [{"name": "a", "name": "b"}]}}', '{"status": "1", "regeocode": {"a": 1}, "regeocode": []}']
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    assert [(r.request_id, r.name) for r in flatten_pois(_rows(spark, *bodies)).collect()] == [(0, "b")]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == before
