@@ -53,7 +53,8 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
     """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang")
     share = rows.groupBy("lang").agg((F.lit(texts_per_language) / F.count(F.lit(1))).alias("share"))
-    chosen = rows.join(share, "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # One row per language, of which there are few; without the hint every labelled text would be shuffled by language.
+    chosen = rows.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, dict[int, float]] = {}
