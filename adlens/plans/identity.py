@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.functions.identifiers import ID_COLUMNS
+from adlens.operators import attribution
 from adlens.operators import audience as A
 from adlens.operators import identity as I
 from adlens.operators import profiles as PR
@@ -82,3 +83,9 @@ def trusted_identities(spark: SparkSession, data_dir: str, least: int = 3) -> Da
     """Every identifier with its user, linked through identifiers that are no junk; junk has no user."""
     log = _ids(spark, data_dir)
     return T.trusted_identities(log, write_version(T.junk_identifiers(log, least), "junk-identifiers"))
+
+
+def click_attribution(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Every click with the impression that led to it, if its user saw one in the ``days`` before."""
+    users = write_version(trusted_identities(spark, data_dir), "trusted-identities")
+    return attribution.attribute_clicks(ad_log(spark, data_dir), users, days)
