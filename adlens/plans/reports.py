@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.apps import resolve_app_names as _resolve, with_resolved_app_name
+from adlens.operators.chance import KNOWN, click_chances
 from adlens.operators.buckets import (
     bucket_dimensions as _buckets,
     carrier_bucket,
@@ -199,3 +200,9 @@ def bucket_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_app_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's app name with placeholders replaced from the dictionary."""
     return _resolve(ad_log(spark, data_dir), app_dict(spark, data_dir))
+
+
+def click_chance(spark: SparkSession, data_dir: str, since: str = "2026-05-07 00:00:00") -> DataFrame:
+    """The chance of a click for every impression and click from ``since`` on, learned from those before."""
+    log = ad_log(spark, data_dir).select("sessionid", "requestdate", "requestmode", "iseffective", *KNOWN)
+    return click_chances(log, since)
