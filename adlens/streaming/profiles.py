@@ -20,11 +20,10 @@ from adlens.operators.components import connected_components
 from adlens.operators.identity import identity_edges
 from adlens.operators.joins import split_join
 from adlens.operators.profiles import anchor_tag_weights
-from adlens.operators.tags import Tagger
+from adlens.operators.tags import Tagger, standard_taggers
 from adlens.plans.common import app_dict, stopwords
 from adlens.plans.geo import refreshed_area_cache
 from adlens.plans.tagging import TAG_INPUTS
-from adlens.operators import tags as T
 from adlens.schema import AD_LOG_SCHEMA
 from adlens.session import scratch_path, table_path
 from adlens.sources.published import latest_version, publish, version_folder
@@ -115,7 +114,7 @@ def start_profiles(
 def stream_user_profiles(spark: SparkSession, data_dir: str, log_path: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Stream the ad log (or the log files at ``log_path``) into user profiles until caught up; return the profiles."""
     root = scratch_path(spark, "stream_user_profiles")
-    taggers = T.standard_taggers(app_dict(spark, data_dir), refreshed_area_cache(spark, data_dir))
+    taggers = standard_taggers(app_dict(spark, data_dir), refreshed_area_cache(spark, data_dir))
     query = start_profiles(
         spark, log_path or table_path(data_dir, "adlog"), taggers, stopwords(spark, data_dir),
         f"{root}/profiles", f"{root}/checkpoint", files_per_batch,
