@@ -49,6 +49,6 @@ def mapped_array(folder: str, name: str) -> np.ndarray | None:
     if store.get_file_info(file).type == fs.FileType.NotFound:
         return None
     if isinstance(store, fs.LocalFileSystem):
-        return np.load(file, mmap_mode="r")
+        return np.load(file, mmap_mode="r").view(np.ndarray)
     with store.open_input_file(file) as held:
         return np.load(io.BytesIO(held.read()))

@@ -4,10 +4,11 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 a smaller doc_id. The smallest hash among a string's 16-byte pieces names the shard
 in which all its copies meet. Neighbouring strings mostly have the same smallest
 piece, so they travel as one stretch: a hash of its bytes settles stretches that
-are equal as a whole. The others, where a copy begins or ends, are compared byte by
-byte through a Burrows-Wheeler transform of the shard: extending its intervals
-backwards, one byte more for all of them at a time, finds the common prefixes of
-neighbouring suffixes in rising order, up to 50 bytes and no further.
+are equal as a whole. Of the others, where a copy begins or ends, strings whose hash
+only one document has are left out. The rest is compared byte by byte through a
+Burrows-Wheeler transform of the shard: extending its intervals backwards, one byte
+more for all of them at a time, finds the common prefixes of neighbouring suffixes in
+rising order, up to 50 bytes and no further.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ PIECE_BYTES = 16
 STRETCHES_AT_ONCE = 400_000
 SHARDS_PER_PARTITION = 16  # a shard is sorted in memory, so it is smaller than a partition
 LONGEST_STRETCH = 256  # a repeated word or line makes long stretches; in parts they equal each other
+_PLACES_AT_ONCE = 1 << 15  # few enough for a processor's cache
 _SEPARATOR = 0xFF  # no byte of UTF-8
 
 _STRETCHES = "shard int, pieces binary, hashes binary, doc_ids binary, row_keys binary, docs binary, starts binary, lengths binary"
@@ -56,31 +58,49 @@ def _from_planes(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join([r.tobytes() for r in rows]), kind)
 
 
+def _piece_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the PIECE_BYTES bytes from each place on, from the two 64-bit words that they are."""
+    out = np.empty(len(data) - PIECE_BYTES + 1, np.uint64)
+    words = np.ndarray(len(data) - 7, "<u8", np.ascontiguousarray(data), strides=(1,))
+    for a in range(0, len(out), _PLACES_AT_ONCE):
+        h = out[a : a + _PLACES_AT_ONCE]
+        np.multiply(words[a : a + len(h)], np.uint64(0x9E3779B97F4A7C15), out=h)
+        h ^= h >> np.uint64(32)
+        h += words[a + 8 : a + 8 + len(h)]
+        h *= np.uint64(0xD6E8FEB86659FD93)
+        h ^= h >> np.uint64(32)
+        h *= np.uint64(0xD6E8FEB86659FD93)
+    return out
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(piece, text, start, strings): neighbouring 50-byte strings of a text with the same smallest piece."""
     empty = np.zeros(0, np.int64)
     n = len(data) - MIN_BYTES + 1
     if n <= 0:
         return empty.view(np.uint64), empty, empty, empty
-    at = np.arange(len(data) - PIECE_BYTES + 1)
-    least = mix(range_hashes(data, at, at + PIECE_BYTES))
+    least = _piece_hashes(data)
     width, wanted = 1, MIN_BYTES - PIECE_BYTES + 1
     while 2 * width <= wanted:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     least = np.minimum(least[: n], least[wanted - width : wanted - width + n])
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:n]
-    whole = np.arange(n) + MIN_BYTES <= offsets[text + 1]
     new = np.ones(n, bool)
-    new[1:] = (least[1:] != least[:-1]) | (text[1:] != text[:-1]) | (whole[1:] != whole[:-1])
+    np.not_equal(least[1:], least[:-1], out=new[1:])
+    # No string lies in two texts, so stretches also end at the last whole string of a text.
+    for edge in (offsets, offsets[1:] - MIN_BYTES + 1):
+        new[edge[(edge >= 0) & (edge < n)]] = True
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, n))
-    first, count = first[whole[first]], count[whole[first]]
+    text = np.searchsorted(offsets, first, "right") - 1
+    whole = first + MIN_BYTES <= offsets[text + 1]
+    first, count = first[whole], count[whole]
     parts = -(-count // LONGEST_STRETCH)
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first, count = np.repeat(first, parts) + part * LONGEST_STRETCH, np.repeat(count, parts) - part * LONGEST_STRETCH
     count = np.minimum(count, LONGEST_STRETCH)
-    return least[first], text[first], first - offsets[text[first]], count
+    text = np.searchsorted(offsets, first, "right") - 1
+    return least[first], text, first - offsets[text], count
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -272,12 +292,38 @@ def shared_prefixes(text: np.ndarray, length: int = MIN_BYTES) -> tuple[np.ndarr
     return order, parted
 
 
+def maybe_shared(text: np.ndarray, ids: np.ndarray, begins: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(context, begin, strings): neighbouring strings of a context whose hashes another document has too.
+
+    Context i holds the ``counts[i]`` strings that start at ``text[begins[i]]`` and after it.
+    """
+    context = np.repeat(np.arange(len(counts)), counts)
+    at = np.arange(len(context)) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+    hashes = range_hashes(text, at, at + MIN_BYTES)
+    order = np.argsort(hashes)
+    first, times = runs_of(hashes[order])
+    shared = np.zeros(len(order), bool)
+    if len(first):
+        owner = ids[context[order]]
+        shared[order] = np.repeat(np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first), times)
+    own = np.flatnonzero(shared)
+    new = np.ones(len(own), bool)
+    new[1:] = (np.diff(own) != 1) | (context[own[1:]] != context[own[:-1]])
+    runs = np.flatnonzero(new)
+    return context[own[runs]], at[own[runs]], np.diff(np.append(runs, len(own)))
+
+
 def _compare_contexts(sent: DataFrame) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         text = joined(table, "bytes", "u1")
         ids, keys, starts, counts = (_from_planes(table, c, "<i8") for c in ("doc_ids", "row_keys", "starts", "lengths"))
+        begins = np.cumsum(counts + MIN_BYTES) - counts - MIN_BYTES
+        kept, at, counts = maybe_shared(text, ids, begins, counts)
+        ids, keys, starts = ids[kept], keys[kept], starts[kept] + at - begins[kept]
         sizes = counts + MIN_BYTES
         begins = np.cumsum(sizes) - sizes
+        text = text[np.arange(sizes.sum()) + np.repeat(at - begins, sizes)]
+        text[begins + sizes - 1] = _SEPARATOR
         order, parted = shared_prefixes(text)
         context = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         within = np.arange(len(text), dtype=np.int32) - begins.astype(np.int32)[context]

@@ -284,3 +284,16 @@ def test_a_bad_archive_header_loses_only_its_record(spark):
 def test_counts_beyond_32_bits_stay_whole():
     assert language_model._stored_counts(np.array([1, 5 << 32])).tolist() == [1, 5 << 32]
     assert language_model._stored_counts(np.array([1, 7])).dtype == np.uint32
+
+
+def test_strings_that_one_document_has_are_not_compared():
+    # Made-up texts: all share 16 bytes, but only the first and the last share 50.
+    common, shared = b"sixteen bytes...", bytes(range(97, 121)) * 3
+    texts = [b"A" * 40 + common + shared, b"B" * 60 + common + b"C" * 60, b"D" * 30 + common + shared]
+    begins = np.cumsum([0, *[len(t) + 1 for t in texts[:-1]]])
+    text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)
+    counts = np.array([len(t) - 49 for t in texts])
+    context, begin, strings = repeated_passages.maybe_shared(text, np.array([7, 8, 9]), begins, counts)
+    assert context.tolist() == [0, 2]
+    assert (begin - begins[context]).tolist() == [40, 30]
+    assert strings.tolist() == [len(common + shared) - 49] * 2
