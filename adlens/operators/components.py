@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from adlens.operators.joins import split_join
 from adlens.session import checkpoint_dir
@@ -131,10 +132,23 @@ def connected_components(
     """
     checkpoint_dir(edges.sparkSession)
     edges = _checkpointed(edges.select(src, dst))
-    stars = component_edges(edges, src, dst, max_rounds)
     ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(F.col(vertex_id).alias("id")))
     all_ids = ends.where(F.col("id").isNotNull()).distinct()
-    labelled = all_ids.join(stars, F.col("id") == F.col("hi"), "left")
-    return labelled.select("id", F.coalesce(F.col("lo"), F.col("id")).alias("component"))
+    if not isinstance(all_ids.schema["id"].dataType, StringType):
+        stars = component_edges(edges, src, dst, max_rounds)
+        labelled = all_ids.join(stars, F.col("id") == F.col("hi"), "left")
+        return labelled.select("id", F.coalesce(F.col("lo"), F.col("id")).alias("component"))
+
+    # Rounds over numbers move a fraction of the bytes and aggregate without sorting. The
+    # numbers are stored, so all rounds see the same ones.
+    numbered = _checkpointed(all_ids.select("id", F.monotonically_increasing_id().alias("number")))
+    links = edges.select(F.col(src).alias("from"), F.col(dst).alias("to")).where("from != to")
+    for end in ("from", "to"):
+        numbers = numbered.select(F.col("id").alias("_id"), F.col("number").alias(f"{end}_number"))
+        links = split_join(links, numbers, end, "_id").drop(end, "_id")
+    stars = component_edges(links, "from_number", "to_number", max_rounds)
+    grouped = split_join(numbered, stars, "number", "hi", "left").select("id", F.coalesce("lo", "number").alias("group"))
+    smallest = grouped.groupBy(F.col("group").alias("of")).agg(F.min("id").alias("component"))
+    return split_join(grouped, smallest, "group", "of").select("id", "component")

@@ -101,3 +101,13 @@ def test_edges_are_read_once(spark, tmp_path):
     found = connected_components(spark.read.parquet(path))
     assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (5, 1), (3, 3)}
     assert not found.inputFiles() and "parquet" not in found._jdf.queryExecution().toString()
+
+
+def test_rounds_over_text_ids_link_numbers(spark, monkeypatch):
+    from adlens.operators import components
+
+    seen, rounds = [], components.component_edges
+    monkeypatch.setattr(components, "component_edges", lambda e, src, *rest: seen.append(dict(e.dtypes)[src]) or rounds(e, src, *rest))
+    edges = spark.createDataFrame([("c", "b"), ("b", "a"), ("d", "d"), ("e", None)], "src string, dst string")
+    found = {tuple(r) for r in components.connected_components(edges).collect()}
+    assert found == {("a", "a"), ("b", "a"), ("c", "a"), ("d", "d"), ("e", "e")} and seen == ["bigint"]
