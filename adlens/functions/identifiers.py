@@ -43,6 +43,11 @@ def all_ids() -> Column:
     return F.array_compact(F.array(*[_labelled(c, p) for c, p, _ in ID_KINDS]))
 
 
+def anchor_id() -> Column:
+    """The first element of ``all_ids()``, or null; identifiers after it are not looked at."""
+    return F.coalesce(*[_labelled(c, p) for c, p, _ in ID_KINDS])
+
+
 def primary_id() -> Column:
     """The highest-priority non-blank identifier with its long prefix, or null."""
     return F.coalesce(*[_labelled(c, p) for c, _, p in ID_KINDS])

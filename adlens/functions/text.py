@@ -13,9 +13,10 @@ def non_blank(c: Column) -> Column:
 
     White space follows the JVM's definition: tab, line breaks, U+001C-U+001F
     and Unicode space/line/paragraph separators except the no-break spaces
-    (U+00A0, U+2007, U+202F). ``trim`` would miss tabs and U+3000.
+    (U+00A0, U+2007, U+202F). ``trim`` would miss tabs and U+3000. Most values begin
+    with a visible ASCII character, which settles them without a pattern match.
     """
-    return F.coalesce(c.rlike(r"\P{javaWhitespace}"), F.lit(False))
+    return F.coalesce(F.ascii(c).between(0x21, 0x7E) | c.rlike(r"\P{javaWhitespace}"), F.lit(False))
 
 
 def split_all(c: Column, sep: str) -> Column:

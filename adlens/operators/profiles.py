@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.identifiers import anchor_id
+from adlens.functions.once import evaluate_once
 from adlens.operators.identity import identified_rows
 from adlens.operators.joins import split_join
 from adlens.operators.tags import Tagger, apply_taggers
@@ -29,7 +31,7 @@ def anchor_tag_weights(
     log: DataFrame, taggers: list[Tagger], stopwords: DataFrame
 ) -> DataFrame:
     """(anchor, tag, weight): tag occurrences summed per anchor over identified rows."""
-    rows = identified_rows(log, *log.columns).drop("ids")
+    rows = evaluate_once(log, log.columns, anchor=anchor_id()).where(F.col("anchor").isNotNull())
     tags = apply_taggers(rows, taggers, keys=["anchor"], stopwords=stopwords)
     return tags.groupBy("anchor", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
@@ -39,17 +41,24 @@ def _to_profiles(per_anchor: DataFrame, components: DataFrame, cols: list[str])
     return split_join(per_anchor, comp, "anchor", "_cid").select("profile_id", *cols)
 
 
+def profile_tags(anchor_weights: DataFrame, components: DataFrame) -> DataFrame:
+    """(profile_id, tag, weight) of each anchor; a profile with several anchors can have a tag more than once."""
+    return _to_profiles(anchor_weights, components, ["tag", "weight"])
+
+
 def merge_tags(anchor_weights: DataFrame, components: DataFrame) -> DataFrame:
     """(profile_id, tag, weight): weights summed per profile, always merged."""
-    joined = _to_profiles(anchor_weights, components, ["tag", "weight"])
-    return joined.groupBy("profile_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
+    return profile_tags(anchor_weights, components).groupBy("profile_id", "tag").agg(F.sum("weight").cast("long").alias("weight"))
 
 
-def user_profiles(merged: DataFrame, components: DataFrame) -> DataFrame:
-    """Merged tags plus every identifier of the profile at weight 0 (weights add on a clash)."""
+def user_profiles(tags: DataFrame, components: DataFrame) -> DataFrame:
+    """The profiles' tags plus every identifier of the profile at weight 0 (weights add on a clash).
+
+    ``tags`` (profile_id, tag, weight) need not be merged: one sum covers tags and identifiers.
+    """
     ids = components.select("profile_id", F.col("id").alias("tag"), F.lit(0).cast("long").alias("weight"))
     return (
-        merged.unionByName(ids)
+        tags.unionByName(ids)
         .groupBy("profile_id", "tag")
         .agg(F.sum("weight").cast("long").alias("weight"))
     )

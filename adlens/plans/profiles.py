@@ -30,7 +30,7 @@ class ProfileInputs:
         return PR.merge_tags(self.anchor_weights, self.components)
 
     def profiles(self) -> DataFrame:
-        return PR.user_profiles(self.merged(), self.components)
+        return PR.user_profiles(PR.profile_tags(self.anchor_weights, self.components), self.components)
 
 
 def merge_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,10 @@ def test_expensive_expressions_stay_out_of_filters(spark, data_root):
     for df in [ingest.ingest_log(spark, d), geo.filter_bbox(spark, d), identity.identity_edges(spark, d)]:
         filters = [line for line in _plan(df).splitlines() if line.strip(" +-:*").startswith("Filter")]
         assert not any(k in f for f in filters for k in ("split(", "regexp_extract", "RLIKE"))
+
+
+def test_profiles_sum_tags_and_identifiers_once(spark, data_root):
+    from adlens.plans import profiles
+
+    sums = [line for line in _plan(profiles.user_profiles(spark, f"{data_root}/sf0.001")).splitlines() if "keys=[profile_id" in line]
+    assert len(sums) == 2  # before and after one shuffle
