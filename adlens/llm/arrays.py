@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
+from adlens.llm.text import release_memory
+
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each hash; shards are ranges, so their sorted arrays follow one another."""
@@ -41,6 +43,12 @@ def save_array(folder: str, name: str, array: np.ndarray) -> None:
     store.move(part, f"{path}/{name}.npy")
 
 
+def release_arrays() -> None:
+    """Unmap all arrays and give freed memory back; workers live on, and what they map counts against the next stage."""
+    mapped_array.cache_clear()
+    release_memory()
+
+
 @lru_cache(maxsize=100_000)
 def mapped_array(folder: str, name: str) -> np.ndarray | None:
     """The array of a file, memory-mapped where the folder is on a file system the worker sees."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.names import free_name
-from adlens.llm.arrays import joined, mapped_array, save_array, shard_of
+from adlens.llm.arrays import joined, mapped_array, release_arrays, save_array, shard_of
 from adlens.llm.text import blocks, hashed_words, mix
 from adlens.operators.components import component_edges
 from adlens.operators.joins import split_join
@@ -280,6 +280,8 @@ def _confirmed(pairs: DataFrame, folder: str) -> DataFrame:
                         values += len(held[i])
                 keep.append(alike(held[pair[0]], held[pair[1]]))
             yield batch.filter(pa.array(keep, pa.bool_()))
+        held.clear()
+        release_arrays()
 
     return pairs.mapInArrow(compare, "a long, b long")
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm.arrays import joined, mapped_array, runs_of, save_array, shard_of
+from adlens.llm.arrays import joined, mapped_array, release_arrays, runs_of, save_array, shard_of
 from adlens.llm.near_duplicates import row_key
 from adlens.llm.text import blocks, mix, range_hashes
 from adlens.session import read_table, scratch_path
@@ -238,6 +238,7 @@ def _send_contexts(docs: DataFrame, folder: str, parts: int) -> DataFrame:
                 text = b"".join(data[b : b + c + MIN_BYTES - 1].tobytes() + bytes([_SEPARATOR]) for b, c in zip(begins[own].tolist(), counts[own].tolist()))
                 out.append((int(s), *(_planes(x[own]) for x in (ids, keys, starts, counts)), text))
             yield _batch(out, _CONTEXTS)
+        release_arrays()
 
     return docs.where("doc_id is not null").mapInArrow(send, _CONTEXTS)
 
@@ -390,6 +391,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
                 spans.append(int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if len(own) else 0)
             columns = [pa.array(texts, pa.binary()), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
             yield pa.RecordBatch.from_arrays([rows.column("row"), *columns], ["row", "text", "n_bytes", "n_removed", "n_spans"])
+        release_arrays()
 
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
     rows = docs.select(others, F.col("doc_id").cast("long").alias("doc_id"), "text").select("row", "doc_id", row_key().alias("row_key"), "text")
