@@ -147,8 +147,8 @@ def pack(
             columns = zip(*pieces) if pieces else [[] for _ in names]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-        for rows, _, _ in blocks(batches):
-            encoded = encoder(path).encode(rows.column("text").to_pylist())
+        for rows, data, offsets in blocks(batches):
+            encoded = encoder(path).encode_block(data, offsets)
             yield batch([p for d, ids in zip(rows.column("doc_id").to_pylist(), encoded) for p in packer.add(d, ids)])
         yield batch(list(packer.finish()))
 

@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adlens.llm import archives, decontamination, fingerprints, language, language_model, near_duplicates, packing, repeated_passages, token_store, toxicity
+from adlens.llm import archives, decontamination, fingerprints, language, language_model, near_duplicates, packing, repeated_passages, token_store, tokens, toxicity
 from adlens.llm.text import hashed_words
-from adlens.llm.tokens import default_tokenizer, encoder
+from adlens.llm.tokens import TextEncoder, default_tokenizer, encoder
 from adlens.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, n_removed int"
@@ -271,6 +271,25 @@ def test_runs_are_encoded_like_whole_texts():
     assert encoder(default_tokenizer()).encode(texts) == [_ids(t) for t in texts]
 
 
+def test_words_are_encoded_once_whatever_signs_follow_them():
+    # Made-up words; each is looked up apart from the signs and digits behind it.
+    found = TextEncoder(default_tokenizer())
+    texts = ["zorble, zorble. it's zorble3 don't-zorble", None, "l'été zorble\u00a0zorble", "", " zorble--\n zorble"]
+    assert found.encode(texts) == [_ids(t or "") for t in texts]
+    assert {r for r in found._memo if "zorble" in r and "\u00a0" not in r} == {"zorble", " zorble", "\n zorble", "-zorble"}
+
+
+def test_frequent_runs_outlive_a_full_memo(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_ENTRIES", 3)
+    found = TextEncoder(default_tokenizer())
+    encoded = []
+    whole = found._encode_whole
+    monkeypatch.setattr(found, "_encode_whole", lambda runs: encoded.extend(runs) or whole(runs))
+    for text in ("often a b c", "often d e f", "often g h i", "often"):
+        assert found.encode([text]) == [_ids(text)]
+    assert encoded.count("often") == 1
+
+
 def test_a_bad_archive_header_loses_only_its_record(spark):
     good = _arc(1, [("http://a/1 with space", b"one"), ("http://a/2", b"two"), ("http://a/3", b"three")])
     packed = gzip.compress(_arc(2, [("http://a/4", b"four")]))
