@@ -28,6 +28,7 @@ from adlens.session import read_table, scratch_path
 MIN_BYTES = 50
 PIECE_BYTES = 16
 STRETCHES_AT_ONCE = 400_000
+SENT_AT_ONCE = 1 << 18  # bytes of text; each takes about 50 bytes of memory while its stretches are found
 SHARDS_PER_PARTITION = 16  # a shard is sorted in memory, so it is smaller than a partition
 LONGEST_STRETCH = 256  # a repeated word or line makes long stretches; in parts they equal each other
 _PLACES_AT_ONCE = 1 << 15  # few enough for a processor's cache
@@ -113,8 +114,8 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
         docs_held = 0
 
         def flush() -> pa.RecordBatch:
-            pieces, hashes, docs, starts, counts = (np.concatenate(x) for x in list(zip(*held))[:5])
-            ids, keys = (np.concatenate(x) for x in list(zip(*held))[5:])
+            pieces, hashes, docs, starts, counts, ids, keys = map(np.concatenate, zip(*held))
+            held.clear()
             # The smallest of many hashes is nearly always low, so it is spread again before shards, which are ranges, are cut.
             shard = shard_of(mix(pieces), shards)
             order = np.argsort(shard, kind="stable")
@@ -124,17 +125,16 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
                 if b > a:
                     own = order[a:b]
                     used, doc = np.unique(docs[own], return_inverse=True)
-                    places = doc.astype("<u4"), starts[own].astype("<u4"), counts[own].astype("<u2")
+                    places = doc.astype("<u4"), starts[own], counts[own]
                     rows.append((s, pieces[own].tobytes(), hashes[own].tobytes(), _planes(ids[used]), keys[used].tobytes(), *map(_planes, places)))
-            held.clear()
             return _batch(rows, _STRETCHES)
 
-        for rows, data, offsets in blocks(batches, max_bytes=1 << 20):
+        for rows, data, offsets in blocks(batches, max_bytes=SENT_AT_ONCE):
             pieces, text, starts, counts = stretches(data, offsets)
             begin = starts + offsets[text]
             hashes = range_hashes(data, begin, begin + counts + MIN_BYTES - 1)
             ids, keys = (rows.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "row_key"))
-            held.append([pieces, hashes, text + docs_held, starts, counts, ids, keys])
+            held.append([pieces, hashes, (text + docs_held).astype("<u4"), starts.astype("<u4"), counts.astype("<u2"), ids, keys])
             docs_held += len(ids)
             if sum(len(h[0]) for h in held) >= STRETCHES_AT_ONCE:
                 yield flush()
