@@ -6,6 +6,8 @@ sketch values: sets whose smallest values mostly agree share such a run. Each
 document is compared with the most central document of its lists, which joins even
 a huge group of copies by one comparison per document. Pairs that are still in
 different groups are then compared if they share one of their rarest sketch values.
+Where very many sets share one, as in a large family of edited copies, they are first
+compared with a central set, and only those that differ from it alike meet each other.
 Comparisons look full shingle sets up in shared files: the smallest values of the
 union estimate the similarity, and whole sets confirm it. Pairs are compared where
 they meet and never stored.
@@ -32,9 +34,11 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH = 64
 LISTED = 32
+LONG_LIST = 100
 USES_PER_PART = 500
 UNION_SKETCH = 256
 VALUES_HELD = 4_000_000
+VALUES_SENT = 1_000_000
 # Of a union's 256 smallest values, a similarity of 0.8 shows less than 0.65 about once in a billion pairs.
 _ESTIMATE_SLACK = 0.15
 
@@ -183,28 +187,158 @@ def _rarest_values(sets: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_between_groups(rarest: DataFrame) -> DataFrame:
-    """(a, b): pairs of close sizes in different groups so far that share a listed value, each pair once.
+def _listed_values(rarest: DataFrame, long: bool) -> DataFrame:
+    """(set_id, n, group_id, values, at, uses) of each value that several sets list; ``long``: more than LONG_LIST."""
+    one = rarest.select("set_id", "n", "group_id", F.col("listed.value").alias("values"), F.explode("listed.value").alias("at"))
+    lengths = one.groupBy(F.col("at").alias("counted")).agg(F.count(F.lit(1)).alias("uses"))
+    wanted = lengths.where(F.col("uses") > LONG_LIST if long else F.col("uses").between(2, LONG_LIST))
+    return split_join(one, wanted, "at", "counted").drop("counted")
+
 
-    A pair meets at the smallest value that both list. The list of a frequent
-    value is cut into parts of USES_PER_PART sets, and each part meets the whole list
-    in a task of its own.
+def _meetings(left: DataFrame, right: DataFrame, condition) -> DataFrame:
+    """(a, b): pairs of sets of ``left`` and ``right`` (set_id, values, at, uses) that list the same value.
+
+    A pair meets once, at the smallest common one of ``values``; where these are only a part
+    of what a set lists and have none in common, it meets at each value that both list. ``condition`` names columns of the left
+    side with _a and of the right with _b. The list of a frequent value is cut into parts
+    of USES_PER_PART sets, and each part meets the whole list in a task of its own.
     """
-    tasks = int(rarest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    one = rarest.select("set_id", "n", "group_id", F.col("listed.value").alias("values"), F.explode("listed").alias("v"))
-    parts = F.ceil(F.col("v.uses") / USES_PER_PART).cast("int")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = F.ceil(F.col("uses") / USES_PER_PART).cast("int")
 
-    def side(name: str, part) -> DataFrame:
-        own = one.select(*[F.col(c).alias(f"{c}_{name}") for c in ("set_id", "n", "group_id", "values")], F.col("v.value").alias(f"at_{name}"), part.alias(f"part_{name}"))
+    def side(df: DataFrame, name: str, part) -> DataFrame:
+        own = df.select(*[F.col(c).alias(f"{c}_{name}") for c in df.columns], part.alias(f"part_{name}"))
         return own.repartition(tasks, f"at_{name}", f"part_{name}")
 
-    left = side("a", F.pmod(F.xxhash64("set_id"), parts).cast("int"))
-    right = side("b", F.explode(F.sequence(F.lit(0), parts - 1)))
-    met = left.join(right, (F.col("at_a") == F.col("at_b")) & (F.col("part_a") == F.col("part_b"))).where(
-        (F.col("group_id_a") < F.col("group_id_b")) & _close_sizes("n_a", "n_b")
+    a = side(left, "a", F.pmod(F.xxhash64("set_id"), parts).cast("int"))
+    b = side(right, "b", F.explode(F.sequence(F.lit(0), parts - 1)))
+    once = F.coalesce(F.array_min(F.array_intersect("values_a", "values_b")) == F.col("at_a"), F.lit(True))
+    met = a.join(b, (F.col("at_a") == F.col("at_b")) & (F.col("part_a") == F.col("part_b"))).where(condition & _close_sizes("n_a", "n_b") & once)
+    return met.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+
+
+def _pairs_between_groups(rarest: DataFrame) -> DataFrame:
+    """(a, b): pairs of close sizes in different groups so far that share a value that few sets list, each pair once."""
+    few = _stored(_listed_values(rarest, long=False), "short-lists")
+    return _meetings(few, few, F.col("group_id_a") < F.col("group_id_b"))
+
+
+def _with_centres(listed: DataFrame, first: DataFrame) -> DataFrame:
+    """(set_id, n, group_id, centre): each set with the centre of every list that it is in.
+
+    The centre is the set that most sets of the list were first compared with.
+    """
+    nearest = split_join(listed.select("at", "set_id"), first, "set_id", "a", "left").select("at", F.coalesce("b", "set_id").alias("centre"))
+    counted = nearest.groupBy("at", "centre").agg(F.count(F.lit(1)).alias("sets"))
+    centres = counted.groupBy(F.col("at").alias("centred")).agg(F.max(F.struct("sets", "centre")).getField("centre").alias("centre"))
+    return split_join(listed, centres, "at", "centred").select("set_id", "n", "group_id", "centre").distinct()
+
+
+def _differences(centred: DataFrame, folder: str) -> DataFrame:
+    """``centred`` with centre_n, the size of the centre, and keys: the shingles that only one of set and centre has.
+
+    A key is a hash of shingle and centre.
+    """
+    shards = int(centred.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, sets in _with_full_sets(batches, folder, shards, "set_id", "centre"):
+            first, sizes, keys, held = 0, [], [], 0
+
+            def sent() -> pa.RecordBatch:
+                rows = batch.slice(first, len(keys))
+                ends = pa.array(np.cumsum([0, *map(len, keys)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64)))
+                return pa.RecordBatch.from_arrays([*rows.columns, pa.array(sizes, pa.int64()), lists], [*rows.schema.names, "centre_n", "keys"])
+
+            centres = mix(batch.column("centre").to_numpy(zero_copy_only=False).view(np.uint64))
+            for (x, y), centre in zip(sets, centres):
+                sizes.append(len(y))
+                keys.append(mix(np.setxor1d(x, y, True) ^ centre))
+                held += len(keys[-1])
+                if held > VALUES_SENT:
+                    yield sent()
+                    first, sizes, keys, held = first + len(keys), [], [], 0
+            if keys:
+                yield sent()
+
+    return centred.mapInArrow(differ, "set_id long, n long, group_id long, centre long, centre_n long, keys array<long>")
+
+
+def _recentred(differences: DataFrame) -> DataFrame:
+    """(set_id, n, group_id, centre) with the centre that differs least from all sets of the former one together.
+
+    Small sketches do not tell the original of a family from copies that were edited
+    elsewhere. Taking a set for the centre changes each sum of differences by a count for
+    every shingle in which the two differ: sets without that difference gain one, the others lose one.
+    """
+    each = differences.select("set_id", "centre", F.explode("keys").alias("key"))
+    uses = each.groupBy(F.col("key").alias("used")).agg(F.count(F.lit(1)).alias("uses"))
+    sums = split_join(each, uses, "key", "used").groupBy("set_id", "centre").agg(F.sum("uses").alias("uses"), F.count(F.lit(1)).alias("differs"))
+    members = differences.groupBy(F.col("centre").alias("of")).agg(F.count(F.lit(1)).alias("sets"))
+    gains = split_join(sums, members, "centre", "of").select("centre", "set_id", (2 * F.col("uses") - F.col("differs") * F.col("sets")).alias("gain"))
+    best = gains.where("gain > 0").groupBy(F.col("centre").alias("former")).agg(F.max(F.struct("gain", "set_id")).getField("set_id").alias("better"))
+    return split_join(differences.drop("keys", "centre_n"), best, "centre", "former", "left").select(
+        "set_id", "n", "group_id", F.coalesce("better", "centre").alias("centre")
+    )
+
+
+def _pairs_apart(differences: DataFrame) -> DataFrame:
+    """(a, b): pairs of sets with the same centre that may be similar, unless both are similar to the centre.
+
+    Two sets differ from each other by what only one of them differs in from the
+    centre. Similar sets differ in little, so if one of them is not similar to the centre, they
+    must share differences from it: ``needed`` or more. Each set lists its rarest ones, as many
+    as it takes to share one of them. Differences that no other set has count, but are not listed.
+    """
+    ratio = (100 - SIMILARITY_PERCENT) / (100 + SIMILARITY_PERCENT)  # of both sizes: how much similar sets differ at most
+    largest = 1 + 100 / SIMILARITY_PERCENT  # both sizes together, as a multiple of one
+    needed = lambda x: F.greatest(F.lit(1), F.ceil(x - 1e-6)).cast("int")
+    each = differences.select("set_id", "n", "group_id", "centre", "centre_n", F.size("keys").alias("differs"), F.explode("keys").alias("key"))
+    uses = each.groupBy(F.col("key").alias("used")).agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
+    ranked = (
+        split_join(each, uses, "key", "used")
+        .groupBy("set_id", "n", "group_id", "centre", "centre_n", "differs")
+        .agg(F.array_sort(F.collect_list(F.struct("uses", "key"))).alias("shared"))
+        .withColumn("apart", ~_similar_to_centre("differs"))
     )
-    once = F.array_min(F.array_intersect("values_a", "values_b")) == F.col("at_a")
-    return met.where(once).select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b"))
+    ranked = _stored(ranked, "shared-differences")
+    from_any = needed((F.col("differs") + ratio * (F.col("centre_n") - F.col("n"))) / 2)
+    # Of two sets that are both apart, the one that differs less from the centre is on the left.
+    from_farther = F.when(F.col("apart"), needed(F.col("differs") - ratio * largest * F.col("n") / 2)).otherwise(1)
+
+    def listing(df: DataFrame, least) -> DataFrame:
+        rarest = df.where(F.size("shared") >= least).withColumn("listed", F.slice("shared", F.lit(1), F.size("shared") - least + 1))
+        distance = F.when(F.col("apart"), F.col("differs")).otherwise(-1).alias("distance")
+        return rarest.select(
+            "set_id", "n", "group_id", "differs", distance, F.size("shared").alias("shares"), F.slice("listed.key", 1, LISTED).alias("values"), F.explode("listed").alias("v")
+        ).select("*", F.col("v.key").alias("at"), F.col("v.uses").alias("uses")).drop("v")
+
+    left = listing(ranked, F.greatest(from_any, from_farther))
+    right = listing(ranked.where("apart"), needed(F.col("differs") - ratio * largest * F.col("n")))
+    enough = 2 * F.least("shares_a", "shares_b") >= F.col("differs_a") + F.col("differs_b") - ratio * (F.col("n_a") + F.col("n_b")) - 1e-6
+    ordered = F.struct("distance_a", "set_id_a") < F.struct("distance_b", "set_id_b")
+    pairs = _meetings(left, right, (F.col("group_id_a") != F.col("group_id_b")) & ordered & enough)
+    return pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a", "b").distinct()
+
+
+def _similar_to_centre(differs: str):
+    return (100 + SIMILARITY_PERCENT) * F.col(differs) <= (100 - SIMILARITY_PERCENT) * (F.col("n") + F.col("centre_n"))
+
+
+def _links_between_groups(rarest: DataFrame, first: DataFrame, sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """(a, b): links that join the groups so far, found among sets that share a listed value."""
+    centred = _stored(_with_centres(_listed_values(rarest, long=True), first), "sets-with-centres")
+    wanted = rarest.select(F.col("set_id").alias("wanted")).unionByName(centred.select(F.col("centre").alias("wanted")).distinct())
+    folder = _save_full_sets(wanted, sets, docs, width)
+    links = _stored(_confirmed(_pairs_between_groups(rarest), folder), "links-between-groups")
+    if centred.isEmpty():
+        return links
+    centred = _recentred(_stored(_differences(centred, folder), "first-differences")).distinct()
+    differences = _stored(_differences(centred, folder), "differences")
+    to_centres = differences.withColumn("differs", F.size("keys")).where(_similar_to_centre("differs") & (F.col("set_id") != F.col("centre")))
+    apart = _stored(_confirmed(_pairs_apart(differences), folder), "links-apart")
+    return links.unionByName(apart).unionByName(to_centres.select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
 
 
 def _save_full_sets(wanted: DataFrame, sets: DataFrame, docs: DataFrame, width: int) -> str:
@@ -261,27 +395,37 @@ def alike(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * common >= SIMILARITY_PERCENT * (len(x) + len(y) - common)
 
 
+def _with_full_sets(
+    batches: Iterator[pa.RecordBatch], folder: str, shards: int, a: str, b: str
+) -> Iterator[tuple[pa.RecordBatch, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+    """Each batch with its rows' pairs of full sets, looked up in ``folder`` by the ids in columns ``a`` and ``b``."""
+    held: dict[int, np.ndarray] = {}
+
+    def pairs(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        values = sum(map(len, held.values()))
+        for pair in zip(batch.column(a).to_pylist(), batch.column(b).to_pylist()):
+            if values > VALUES_HELD:
+                held.clear()
+                values = 0
+            for i in pair:
+                if i not in held:
+                    held[i] = _full_set(folder, shards, i)
+                    values += len(held[i])
+            yield held[pair[0]], held[pair[1]]
+
+    for batch in batches:
+        yield batch, pairs(batch)
+    held.clear()
+    release_arrays()
+
+
 def _confirmed(pairs: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) whose full sets, looked up in ``folder``, are similar enough."""
     shards = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, np.ndarray] = {}
-        values = 0
-        for batch in batches:
-            keep = []
-            for pair in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
-                if values > VALUES_HELD:
-                    held.clear()
-                    values = 0
-                for i in pair:
-                    if i not in held:
-                        held[i] = _full_set(folder, shards, i)
-                        values += len(held[i])
-                keep.append(alike(held[pair[0]], held[pair[1]]))
-            yield batch.filter(pa.array(keep, pa.bool_()))
-        held.clear()
-        release_arrays()
+        for batch, sets in _with_full_sets(batches, folder, shards, "a", "b"):
+            yield batch.filter(pa.array([alike(x, y) for x, y in sets], pa.bool_()))
 
     return pairs.mapInArrow(compare, "a long, b long")
 
@@ -315,8 +459,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     as_groups = lambda e: component_edges(e, "a", "b").select(F.col("hi").alias("member"), F.col("lo").alias("group_id"))
     groups = as_groups(links)
     rarest = _stored(_rarest_values(sets, groups), "rarest-values")
-    folder = _save_full_sets(rarest.select(F.col("set_id").alias("wanted")), sets, docs, shingle_words)
-    more = _stored(_confirmed(_pairs_between_groups(rarest), folder), "links-between-groups")
+    more = _links_between_groups(rarest, first, sets, docs, shingle_words)
     if not more.isEmpty():
         groups = as_groups(groups.select(F.col("member").alias("a"), F.col("group_id").alias("b")).unionByName(more))
     grouped = split_join(sets.select("set_id", "lowest"), groups, "set_id", "member", "left").select(

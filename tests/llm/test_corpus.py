@@ -135,6 +135,28 @@ def test_small_set_within_a_larger_one_meets_it(spark, larger):
     assert [tuple(r) for r in pairs.collect()] == [(1, 2)]
 
 
+def test_edited_copies_of_one_text_do_not_all_meet(spark, none, monkeypatch):
+    # Made-up edits: most copies resemble neither the original nor each other enough, each tenth one the copy before it.
+    original, rows = _text(70, 120).split(" "), []
+    for i in range(300):
+        words, rng = list(original), random.Random(i)
+        for at in rng.sample(range(120), 2 if i % 3 == 0 else 8):
+            words[at] = f"edit{i}x{at}"
+        if i % 10 == 9:
+            words = [*rows[-1][1].split(" ")[:-1], f"end{i}"]
+        rows.append((i, " ".join(words), "en", i))
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, folder):
+        compared.append(pairs.count())
+        return confirmed(pairs, folder)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, none.schema), 4).collect()
+    assert sorted(_key((r.doc_id, r.n_shingles, r.component_id)) for r in found) == _linked(rows, 4)
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_strings_spread_evenly_over_shards(spark):
     rows = spark.createDataFrame([(i, _text(i, 2000)) for i in range(20)], "doc_id long, text string")
     sent = repeated_passages._send_stretches(repeated_passages._keyed(rows), 64)
