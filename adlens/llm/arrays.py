@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyarrow import fs
 
 from adlens.llm.text import release_memory
+from adlens.session import file_store
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -27,13 +28,9 @@ def joined(table: pa.Table, column: str, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
 
 
-def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and not folder.startswith("file://") else folder)
-
-
 def save_array(folder: str, name: str, array: np.ndarray) -> None:
     """Write one array file; a repeated task replaces it by an equal one."""
-    store, path = _store(folder)
+    store, path = file_store(folder)
     store.create_dir(path, recursive=True)
     held = io.BytesIO()
     np.save(held, array)
@@ -52,7 +49,7 @@ def release_arrays() -> None:
 @lru_cache(maxsize=100_000)
 def mapped_array(folder: str, name: str) -> np.ndarray | None:
     """The array of a file, memory-mapped where the folder is on a file system the worker sees."""
-    store, path = _store(folder)
+    store, path = file_store(folder)
     file = f"{path}/{name}.npy"
     if store.get_file_info(file).type == fs.FileType.NotFound:
         return None

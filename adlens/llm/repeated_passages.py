@@ -117,7 +117,10 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
             pieces, hashes, docs, starts, counts, ids, keys = map(np.concatenate, zip(*held))
             held.clear()
             # The smallest of many hashes is nearly always low, so it is spread again before shards, which are ranges, are cut.
-            shard = shard_of(mix(pieces), shards)
+            pieces = mix(pieces)
+            shard = shard_of(pieces, shards)
+            # Half of each hash tells a shard's pieces apart; two that are taken for one are only compared needlessly.
+            pieces = pieces.astype("<u4")
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = []
@@ -154,9 +157,9 @@ def _match_stretches(sent: DataFrame) -> DataFrame:
     """Stretches that an earlier document has whole (repeat), and one of each kind that may be shared in part (compare)."""
 
     def match(table: pa.Table) -> pa.Table:
-        pieces, hashes = joined(table, "pieces", "<u8"), joined(table, "hashes", "<u8")
+        pieces, hashes = joined(table, "pieces", "<u4"), joined(table, "hashes", "<u8")
         sizes = [len(x.as_py()) // 8 for x in table.column("doc_ids")]
-        base = np.repeat(np.cumsum([0, *sizes[:-1]]), [len(x.as_py()) // 8 for x in table.column("pieces")])
+        base = np.repeat(np.cumsum([0, *sizes[:-1]]), [len(x.as_py()) // 4 for x in table.column("pieces")])
         doc = _from_planes(table, "docs", "<u4") + base
         ids, keys = _from_planes(table, "doc_ids", "<i8")[doc], joined(table, "row_keys", "<i8")[doc]
         starts, counts = _from_planes(table, "starts", "<u4"), _from_planes(table, "lengths", "<u2")
@@ -166,7 +169,7 @@ def _match_stretches(sent: DataFrame) -> DataFrame:
         several = order[np.repeat(times > 1, times)]
         several = several[np.lexsort((ids[several], hashes[several], pieces[several]))]
         p, h, i = pieces[several], hashes[several], ids[several]
-        first, times = runs_of(mix(p) + h)
+        first, times = runs_of(mix(p.astype(np.uint64)) + h)
         earliest = np.repeat(i[first], times)
         repeat = i > earliest
         # What is left of a piece needs a closer look where documents hold it in different stretches.

@@ -1,8 +1,8 @@
 """Turn a raw document collection into packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, data_dir) and works on all that the one before it
-kept; its result is written as Parquet and read again. All but the last return
-the columns of ``documents``.
+kept; its result is written as Parquet and read again, and its intermediate tables
+are removed. All but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from adlens.llm.language import UNKNOWN, identify, learn_profiles
 from adlens.llm.near_duplicates import without_near_duplicates
 from adlens.llm.packing import pack
 from adlens.llm.repeated_passages import remove_repeats
-from adlens.session import read_table, scratch_path
+from adlens.session import passing_scratch, read_table, scratch_path
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -69,6 +69,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
         path = scratch_path(spark, name.replace(" ", "-"))
-        stage(spark, docs, data_dir).write.parquet(path)
+        with passing_scratch():
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -1,10 +1,12 @@
 """The corpus pipeline and its stages on made-up documents with odd rows and clashing column names."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline as pipeline
+from adlens.session import checkpoint_dir
 
 _WORDS = ["".join(random.Random(i).choices("abcdefghijklmnop", k=3 + i % 5)) for i in range(300)]
 COLUMNS = "doc_id long, text string, lang string, n_chars int, score double, Lang_Pred string, _row_key string, rows int"
@@ -64,3 +66,11 @@ def test_benchmark_passages_go(spark, docs, data_dir):
 
 def test_the_whole_pipeline(spark, data_dir):
     assert {r.doc_id for r in pipeline.run(spark, data_dir).select("doc_id").distinct().collect()} == {1, 3, 4, 9}
+
+
+def test_stages_leave_only_their_results(spark, data_dir):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:")) / "adlens"
+    before = set(folder.glob("*"))
+    assert pipeline.run(spark, data_dir).count()
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.glob("*")) - before}
+    assert left == {name.replace(" ", "-") for name, _ in pipeline.STAGES}
