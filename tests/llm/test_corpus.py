@@ -338,3 +338,20 @@ def test_strings_that_one_document_has_are_not_compared():
     assert context.tolist() == [0, 2]
     assert (begin - begins[context]).tolist() == [40, 30]
     assert strings.tolist() == [len(common + shared) - 49] * 2
+
+
+def test_new_words_reach_the_tokenizer_together(monkeypatch):
+    # Made-up words, all different; runs with white space at the end or none before them stand alone.
+    found, given = TextEncoder(default_tokenizer()), []
+    ids = found._ids
+    monkeypatch.setattr(found, "_ids", lambda texts: given.extend(texts) or ids(texts))
+    text = "first" + "".join(f" {a}orb{b}é" for a in "bcdfgklmnp" for b in "aeiouklmst") + "\n\nIt's  so \n"
+    assert found.encode([text]) == [_ids(text)]
+    assert len(given) < 10
+
+
+def test_ids_that_cross_two_runs_are_not_used(monkeypatch):
+    found = TextEncoder(default_tokenizer())
+    # With widths that do not fit the text, no id can be given to a run.
+    monkeypatch.setattr(found, "_widths", found._widths + 1)
+    assert found.encode([" one two\n three"]) == [_ids(" one two\n three")]
