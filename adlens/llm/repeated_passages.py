@@ -3,7 +3,8 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document with
 a smaller doc_id. The smallest hash among a string's 16-byte pieces names the shard
 in which all its copies meet. Neighbouring strings mostly have the same smallest
-piece, so they travel as one stretch: a hash of its bytes settles stretches that
+piece, so they travel as one stretch, unless its piece occurs nowhere else: most do,
+and a first pass over bare pieces tells which. A hash of its bytes settles stretches that
 are equal as a whole. Of the others, where a copy begins or ends, strings whose hash
 only one document has are left out. The rest is compared byte by byte through a
 Burrows-Wheeler transform of the shard: extending its intervals backwards, one byte
@@ -28,12 +29,14 @@ from adlens.session import read_table, scratch_path
 MIN_BYTES = 50
 PIECE_BYTES = 16
 STRETCHES_AT_ONCE = 400_000
+PIECES_AT_ONCE = 2_000_000
 SENT_AT_ONCE = 1 << 18  # bytes of text; each takes about 50 bytes of memory while its stretches are found
 SHARDS_PER_PARTITION = 16  # a shard is sorted in memory, so it is smaller than a partition
 LONGEST_STRETCH = 256  # a repeated word or line makes long stretches; in parts they equal each other
 _PLACES_AT_ONCE = 1 << 15  # few enough for a processor's cache
 _SEPARATOR = 0xFF  # no byte of UTF-8
 
+_PIECES = "part int, pieces binary"
 _STRETCHES = "shard int, pieces binary, hashes binary, doc_ids binary, row_keys binary, docs binary, starts binary, lengths binary"
 _FOUND = "row_key long, start int, length int, kind int"
 _CONTEXTS = "shard int, doc_ids binary, row_keys binary, starts binary, lengths binary, bytes binary"
@@ -108,7 +111,61 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").select("doc_id", row_key().alias("row_key"), "text")
 
 
-def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
+def _numbered(pieces: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """(shard, number in it) of each piece."""
+    # The smallest of many hashes is nearly always low, so it is spread again before shards, which are ranges, are cut.
+    pieces = mix(pieces)
+    # Half of each hash tells a shard's pieces apart; two that are taken for one are only compared needlessly.
+    return shard_of(pieces, shards), pieces.astype("<u4")
+
+
+def _save_common_pieces(docs: DataFrame, folder: str, parts: int) -> None:
+    """Write the pieces that several stretches have as sorted arrays, one for each of ``parts`` ranges of shards."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def flush() -> pa.RecordBatch:
+            part, numbers = _numbered(np.concatenate(held), parts)
+            held.clear()
+            numbers = np.sort(part << np.uint64(32) | numbers)
+            # Two of a kind say as much as many.
+            more = np.zeros(len(numbers), bool)
+            more[2:] = numbers[2:] == numbers[:-2]
+            numbers = numbers[~more]
+            part = numbers >> np.uint64(32)
+            first, times = runs_of(part)
+            return _batch([(int(part[a]), _planes(numbers[a : a + n].astype("<u4"))) for a, n in zip(first.tolist(), times.tolist())], _PIECES)
+
+        for _, data, offsets in blocks(batches, max_bytes=SENT_AT_ONCE):
+            held.append(stretches(data, offsets)[0])
+            if sum(map(len, held)) >= PIECES_AT_ONCE:
+                yield flush()
+        if held:
+            yield flush()
+
+    def save(table: pa.Table) -> pa.Table:
+        pieces = np.sort(_from_planes(table, "pieces", "<u4"))
+        first, times = runs_of(pieces)
+        common = pieces[first[times > 1]]
+        save_array(folder, f"pieces-{table.column('part')[0].as_py()}", common)
+        return pa.table({"n": pa.array([len(common)], pa.int64())})
+
+    sent = docs.where("doc_id is not null").mapInArrow(send, _PIECES)
+    sent.groupBy("part").applyInArrow(save, "n long").agg(F.sum("n")).collect()
+
+
+def _is_common(folder: str, shard: int, pieces: np.ndarray) -> np.ndarray:
+    """Whether several stretches have each of a shard's pieces."""
+    known = mapped_array(folder, f"pieces-{shard // SHARDS_PER_PARTITION}")
+    if known is None or not len(known):
+        return np.zeros(len(pieces), bool)
+    return known[np.minimum(np.searchsorted(known, pieces), len(known) - 1)] == pieces
+
+
+def _send_stretches(docs: DataFrame, shards: int, common: str | None = None) -> DataFrame:
+    """All stretches, or those whose piece is in the folder ``common``, for the shards of their pieces."""
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
         docs_held = 0
@@ -116,17 +173,15 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
         def flush() -> pa.RecordBatch:
             pieces, hashes, docs, starts, counts, ids, keys = map(np.concatenate, zip(*held))
             held.clear()
-            # The smallest of many hashes is nearly always low, so it is spread again before shards, which are ranges, are cut.
-            pieces = mix(pieces)
-            shard = shard_of(pieces, shards)
-            # Half of each hash tells a shard's pieces apart; two that are taken for one are only compared needlessly.
-            pieces = pieces.astype("<u4")
+            shard, pieces = _numbered(pieces, shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = []
             for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                if b > a:
-                    own = order[a:b]
+                own = order[a:b]
+                if common is not None and len(own):
+                    own = own[_is_common(common, s, pieces[own])]
+                if len(own):
                     used, doc = np.unique(docs[own], return_inverse=True)
                     places = doc.astype("<u4"), starts[own], counts[own]
                     rows.append((s, pieces[own].tobytes(), hashes[own].tobytes(), _planes(ids[used]), keys[used].tobytes(), *map(_planes, places)))
@@ -144,6 +199,7 @@ def _send_stretches(docs: DataFrame, shards: int) -> DataFrame:
                 docs_held = 0
         if held:
             yield flush()
+        release_arrays()
 
     return docs.where("doc_id is not null").mapInArrow(send, _STRETCHES)
 
@@ -163,7 +219,7 @@ def _match_stretches(sent: DataFrame) -> DataFrame:
         doc = _from_planes(table, "docs", "<u4") + base
         ids, keys = _from_planes(table, "doc_ids", "<i8")[doc], joined(table, "row_keys", "<i8")[doc]
         starts, counts = _from_planes(table, "starts", "<u4"), _from_planes(table, "lengths", "<u2")
-        # Only pieces that occur more than once matter; most do not.
+        # Only pieces that occur more than once matter.
         order = np.argsort(pieces)
         first, times = runs_of(pieces[order])
         several = order[np.repeat(times > 1, times)]
@@ -371,8 +427,9 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = SHARDS_PER_PARTITION * parts
     keyed = _keyed(docs)
-    stretch_folder, border_folder = scratch_path(spark, "stretches"), scratch_path(spark, "borders")
-    _save_found(_match_stretches(_send_stretches(keyed, shards)), stretch_folder, parts)
+    piece_folder, stretch_folder, border_folder = (scratch_path(spark, n) for n in ("pieces", "stretches", "borders"))
+    _save_common_pieces(keyed, piece_folder, parts)
+    _save_found(_match_stretches(_send_stretches(keyed, shards, piece_folder)), stretch_folder, parts)
     _save_found(_compare_contexts(_send_contexts(keyed, stretch_folder, parts)), border_folder, parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

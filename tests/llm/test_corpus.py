@@ -355,3 +355,14 @@ def test_ids_that_cross_two_runs_are_not_used(monkeypatch):
     # With widths that do not fit the text, no id can be given to a run.
     monkeypatch.setattr(found, "_widths", found._widths + 1)
     assert found.encode([" one two\n three"]) == [_ids(" one two\n three")]
+
+
+def test_only_stretches_that_may_repeat_are_sent(spark):
+    parts, shared = 4, _text(4000, 30)
+    rows = [(i, _text(4001 + i, 300) + (f" {shared} " if i in (3, 17) else "")) for i in range(30)]
+    keyed = repeated_passages._keyed(spark.createDataFrame(rows, "doc_id long, text string"))
+    folder = scratch_path(spark, "pieces")
+    repeated_passages._save_common_pieces(keyed, folder, parts)
+    shards = parts * repeated_passages.SHARDS_PER_PARTITION
+    sizes = [sum(len(r.pieces) // 4 for r in repeated_passages._send_stretches(keyed, shards, *f).collect()) for f in ([], [folder])]
+    assert 0 < sizes[1] < sizes[0] / 10
