@@ -3,8 +3,8 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document with
 a smaller doc_id. The smallest hash among a string's 16-byte pieces names the shard
 in which all its copies meet. Neighbouring strings mostly have the same smallest
-piece, so they travel as one stretch, unless its piece occurs nowhere else: most do,
-and a first pass over bare pieces tells which. A hash of its bytes settles stretches that
+piece, so they travel as one stretch. Most repeat nothing and stay: a first pass over the
+smallest 32-byte pieces, which few texts share by chance, tells which. A hash of its bytes settles stretches that
 are equal as a whole. Of the others, where a copy begins or ends, strings whose hash
 only one document has are left out. The rest is compared byte by byte through a
 Burrows-Wheeler transform of the shard: extending its intervals backwards, one byte
@@ -28,6 +28,7 @@ from adlens.session import read_table, scratch_path
 
 MIN_BYTES = 50
 PIECE_BYTES = 16
+LONG_PIECE_BYTES = 32
 STRETCHES_AT_ONCE = 400_000
 PIECES_AT_ONCE = 2_000_000
 SENT_AT_ONCE = 1 << 18  # bytes of text; each takes about 50 bytes of memory while its stretches are found
@@ -77,14 +78,17 @@ def _piece_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, offsets: np.ndarray, piece_bytes: int = PIECE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(piece, text, start, strings): neighbouring 50-byte strings of a text with the same smallest piece."""
     empty = np.zeros(0, np.int64)
     n = len(data) - MIN_BYTES + 1
     if n <= 0:
         return empty.view(np.uint64), empty, empty, empty
     least = _piece_hashes(data)
-    width, wanted = 1, MIN_BYTES - PIECE_BYTES + 1
+    if piece_bytes > PIECE_BYTES:
+        more = piece_bytes - PIECE_BYTES
+        least = mix(least[:-more] * np.uint64(0x9E3779B97F4A7C15) + least[more:])
+    width, wanted = 1, MIN_BYTES - piece_bytes + 1
     while 2 * width <= wanted:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
@@ -120,7 +124,7 @@ def _numbered(pieces: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _save_common_pieces(docs: DataFrame, folder: str, parts: int) -> None:
-    """Write the pieces that several stretches have as sorted arrays, one for each of ``parts`` ranges of shards."""
+    """Write the long pieces that occur more than once as sorted arrays, one for each of ``parts`` ranges of hashes."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -138,7 +142,7 @@ def _save_common_pieces(docs: DataFrame, folder: str, parts: int) -> None:
             return _batch([(int(part[a]), _planes(numbers[a : a + n].astype("<u4"))) for a, n in zip(first.tolist(), times.tolist())], _PIECES)
 
         for _, data, offsets in blocks(batches, max_bytes=SENT_AT_ONCE):
-            held.append(stretches(data, offsets)[0])
+            held.append(stretches(data, offsets, LONG_PIECE_BYTES)[0])
             if sum(map(len, held)) >= PIECES_AT_ONCE:
                 yield flush()
         if held:
@@ -155,33 +159,46 @@ def _save_common_pieces(docs: DataFrame, folder: str, parts: int) -> None:
     sent.groupBy("part").applyInArrow(save, "n long").agg(F.sum("n")).collect()
 
 
-def _is_common(folder: str, shard: int, pieces: np.ndarray) -> np.ndarray:
-    """Whether several stretches have each of a shard's pieces."""
-    known = mapped_array(folder, f"pieces-{shard // SHARDS_PER_PARTITION}")
-    if known is None or not len(known):
-        return np.zeros(len(pieces), bool)
-    return known[np.minimum(np.searchsorted(known, pieces), len(known) - 1)] == pieces
+def _may_repeat(folder: str, parts: int, long_pieces: np.ndarray, strings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether each stretch has a string whose long piece occurs more than once.
+
+    ``strings`` says how many neighbouring strings have each long piece, ``counts`` how many each stretch has of the same strings.
+    """
+    part, numbers = _numbered(long_pieces, parts)
+    order = np.argsort(part, kind="stable")
+    common = np.zeros(len(part), bool)
+    for a, n in zip(*(x.tolist() for x in runs_of(part[order]))):
+        own = order[a : a + n]
+        known = mapped_array(folder, f"pieces-{part[own[0]]}")
+        if known is not None and len(known):
+            common[own] = known[np.minimum(np.searchsorted(known, numbers[own]), len(known) - 1)] == numbers[own]
+    before = np.concatenate([[0], np.cumsum(common)])
+    long_ends, ends = np.cumsum(strings), np.cumsum(counts)
+    return before[np.searchsorted(long_ends, ends - 1, "right") + 1] > before[np.searchsorted(long_ends, ends - counts, "right")]
 
 
 def _send_stretches(docs: DataFrame, shards: int, common: str | None = None) -> DataFrame:
-    """All stretches, or those whose piece is in the folder ``common``, for the shards of their pieces."""
+    """All stretches, or those that may repeat by the long pieces in the folder ``common``, for the shards of their pieces."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
+        long_held: list[tuple[np.ndarray, np.ndarray]] = []
         docs_held = 0
 
         def flush() -> pa.RecordBatch:
             pieces, hashes, docs, starts, counts, ids, keys = map(np.concatenate, zip(*held))
             held.clear()
+            if common is not None:
+                own = _may_repeat(common, shards // SHARDS_PER_PARTITION, *map(np.concatenate, zip(*long_held)), counts.astype(np.int64))
+                long_held.clear()
+                pieces, hashes, docs, starts, counts = (x[own] for x in (pieces, hashes, docs, starts, counts))
             shard, pieces = _numbered(pieces, shards)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(shards + 1))
             rows = []
             for s, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
-                own = order[a:b]
-                if common is not None and len(own):
-                    own = own[_is_common(common, s, pieces[own])]
-                if len(own):
+                if b > a:
+                    own = order[a:b]
                     used, doc = np.unique(docs[own], return_inverse=True)
                     places = doc.astype("<u4"), starts[own], counts[own]
                     rows.append((s, pieces[own].tobytes(), hashes[own].tobytes(), _planes(ids[used]), keys[used].tobytes(), *map(_planes, places)))
@@ -189,6 +206,8 @@ def _send_stretches(docs: DataFrame, shards: int, common: str | None = None) ->
 
         for rows, data, offsets in blocks(batches, max_bytes=SENT_AT_ONCE):
             pieces, text, starts, counts = stretches(data, offsets)
+            if common is not None:
+                long_held.append(stretches(data, offsets, LONG_PIECE_BYTES)[::3])
             begin = starts + offsets[text]
             hashes = range_hashes(data, begin, begin + counts + MIN_BYTES - 1)
             ids, keys = (rows.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("doc_id", "row_key"))

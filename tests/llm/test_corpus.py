@@ -366,3 +366,12 @@ def test_only_stretches_that_may_repeat_are_sent(spark):
     shards = parts * repeated_passages.SHARDS_PER_PARTITION
     sizes = [sum(len(r.pieces) // 4 for r in repeated_passages._send_stretches(keyed, shards, *f).collect()) for f in ([], [folder])]
     assert 0 < sizes[1] < sizes[0] / 10
+
+
+def test_texts_that_share_short_pieces_alone_are_not_sent(spark):
+    # Made-up texts: all hold the same 24 bytes, and no two share 50.
+    rows = [(i, f"{_text(5000 + i, 40)}<the same short piece...>{_text(6000 + i, 40)}") for i in range(20)]
+    keyed = repeated_passages._keyed(spark.createDataFrame(rows, "doc_id long, text string"))
+    folder = scratch_path(spark, "pieces")
+    repeated_passages._save_common_pieces(keyed, folder, 2)
+    assert repeated_passages._send_stretches(keyed, 2 * repeated_passages.SHARDS_PER_PARTITION, folder).count() == 0
