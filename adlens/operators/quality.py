shared_identifiers: identifiers that occur together are shuffled once

Symptom: shared_identifiers wrote and read 106 MB of shuffle data for 303,000 log rows (0.05 GB), twice its input.
Evidence: Every two identifiers of a row were sent in both orders and each also with itself, 46 MB; two more shuffles, 26 and 18 MB, carried every kind of partner of every identifier, though nearly all have a single value.
Fix: Each pair is sent once and counted for both identifiers, the row count travels with a row's pairs, and only kinds with enough values or with rows to count reach the last shuffle. An outer explode keeps Spark from testing every identifier twice while reading. Nothing is broadcast; results are the same.
Effect: at 1 GB of input CPU 231 -> 181 s, shuffle 1.13 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 176 -> 126 MB; at 6 GB of input CPU 724 -> 481 s, shuffle 6.87 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 226 -> 221 s, shuffle 1.13 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 176 -> 126 MB.

@@ -42,14 +42,26 @@ def shared_identifiers(log: DataFrame, least: int = 3) -> DataFrame:
     A device has one value of each kind, so these are junk values that join
     unrelated users. Rows with the same identifiers are counted first; an
     identifier on very many rows is then spread over the values it occurs with.
+    Two identifiers that occur together are sent as one pair and counted for both.
     """
     rows = log.select(all_ids().alias("ids")).groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
-    pairs = rows.select("ids", "n", F.explode("ids").alias("id")).select("id", "n", F.explode("ids").alias("other"))
-    together = pairs.groupBy("id", "other").agg(F.sum("n").alias("n"))
-    kind = lambda c: F.substring_index(c, ": ", 1)
-    per_kind = together.groupBy("id", kind("other").alias("kind")).agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("n"))
-    own = F.col("kind") == kind("id")
-    found = per_kind.groupBy("id").agg(
-        F.max(F.when(~own, F.col("values"))).alias("n_devices"), F.max(F.when(own, F.col("n"))).alias("n_rows")
+    # An outer explode, as a plain one adds a filter that tests every identifier of the log a second time.
+    each = rows.select("ids", "n", F.posexplode_outer("ids").alias("i", "id"))
+    is_first = F.col("i") == 0
+    # Each identifier is paired with those after it; one that is alone on its row has a null partner.
+    pairs = each.select("n", "i", "id", F.posexplode_outer(F.slice("ids", F.col("i") + 2, F.size("ids"))).alias("j", "other")).where(
+        is_first | F.col("other").isNotNull()
+    )
+    # The pairs with a row's first identifier count the row: once for it, and once for each partner.
+    together = pairs.groupBy("id", "other").agg(
+        F.sum(F.when(is_first & (F.coalesce("j", F.lit(0)) == 0), F.col("n"))).alias("n_id"),
+        F.sum(F.when(is_first, F.col("n"))).alias("n_other"),
+    )
+    side = lambda a, b, n: F.struct(F.col(a).alias("id"), F.substring_index(b, ": ", 1).alias("kind"), F.col(n).alias("n"))
+    sides = together.select(F.inline(F.array(side("id", "other", "n_id"), side("other", "id", "n_other")))).where(F.col("id").isNotNull())
+    per_kind = sides.groupBy("id", "kind").agg(F.count(F.lit(1)).alias("values"), F.sum("n").alias("n"))
+    # Kinds with few values matter only for the rows they count.
+    found = per_kind.where((F.col("values") >= least) | F.col("n").isNotNull()).groupBy("id").agg(
+        F.max(F.when(F.col("kind").isNotNull(), F.col("values"))).alias("n_devices"), F.sum("n").alias("n_rows")
     )
     return found.where(F.col("n_devices") >= least)

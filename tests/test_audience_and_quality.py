@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import permutations
+
 from pyspark.sql import functions as F
 
 from adlens.functions.identifiers import ID_COLUMNS
@@ -59,6 +62,42 @@ def test_an_identifier_with_many_partners_is_shared(spark):
     assert [tuple(r) for r in shared_identifiers(_log(spark, *rows, rows[0])).collect()] == [("IM: 0", 3, 4)]
 
 
+def test_shared_identifiers_of_odd_rows(spark):
+    """Repeated, lone, blank and missing identifiers are counted as if every row were looked at by itself."""
+    kinds = {"imei": "IM", "mac": "MC", "idfa": "ID", "imeimd5": "IMM"}
+    values = [None, "", " ", "0", "1", "a: b"]
+    rows = [{k: values[(i * (3 + 2 * c) + i // 7) % 6] for c, k in enumerate(kinds)} for i in range(60)]
+    rows += [{"imei": "0"}, {"imei": "0"}, {"mac": "alone"}, {}] + [{"imei": "0", "idfa": str(i % 9)} for i in range(20)]
+    ids = [[f"{p}: {r[k]}" for k, p in kinds.items() if (r.get(k) or "").strip()] for r in rows]
+    partners = defaultdict(set)
+    for row in ids:
+        for a, b in permutations(row, 2):
+            partners[a, b.split(": ")[0]].add(b)
+    for least in (0, 1, 2, 3, 4):
+        devices = {a: max(len(v) for (x, _), v in partners.items() if x == a) for a, _ in partners}
+        expected = {(a, n, sum(a in row for row in ids)) for a, n in devices.items() if n >= least}
+        assert {tuple(r) for r in shared_identifiers(_log(spark, *rows), least).collect()} == expected
+
+
+def _records_sent(plan) -> list[int]:
+    """Records that each shuffle of an executed plan wrote, the last shuffle first."""
+    name = plan.nodeName()
+    if name.startswith("AdaptiveSparkPlan"):
+        return _records_sent(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _records_sent(plan.plan())
+    own = [plan.metrics().apply("shuffleRecordsWritten").value()] if name == "Exchange" else []
+    return own + [n for i in range(plan.children().size()) for n in _records_sent(plan.children().apply(i))]
+
+
+def test_identifiers_that_occur_together_are_sent_as_one_pair(spark):
+    """Rows of five identifiers have ten pairs each; of the kinds, those that are no sign of junk go on only to count rows."""
+    found = shared_identifiers(_log(spark, *[{k: f"{k}{i}" for k in ID_COLUMNS[:4]} | {"idfa": "0"} for i in range(40)]))
+    assert [tuple(r) for r in found.collect()] == [("ID: 0", 40, 40)]
+    per_id, _, pairs, rows = _records_sent(found._jdf.queryExecution().executedPlan())
+    assert (rows, pairs) == (40, 40 * 10) and per_id <= 40 * 4 + 4
+
+
 def test_number_faults_are_counted_per_column(spark):
     def line(**values):
         return ",".join(values.get(n, "0") for n in _FIELDS)
